@@ -349,3 +349,8 @@ from (select m.team_id,{_CODE_COUNTS}
       group by m.team_id) c
 left join teams t on t.id = c.team_id
 """
+
+# The matches table as declared: what a full scan of it returns.
+MATCHES_SQL = """
+select id, team_id, match_date, goals_for, goals_against, opponent from matches
+"""

@@ -163,50 +163,83 @@ from d
 )
 
 
-def _weighted_attendance(
-    attendance: DataFrame,
+def attendance_partials(attendance: DataFrame) -> DataFrame:
+    """Per attendance row, the additive pieces of the training means.
+
+    Each value is rounded to two decimals first, as the page shows it. Sums
+    of these columns over any set of rows give that set's means, so they can
+    be combined across rows, groups and stream batches.
+    """
+    att = F.col("attended")
+
+    def present(c: F.Column) -> F.Column:
+        return F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+
+    return attendance.select(
+        "training_id",
+        "player_id",
+        F.lit(1).cast("bigint").alias("rows"),
+        round2(att * F.lit(100.0)).alias("att_pct_sum"),
+        round2(att).alias("att_sum"),
+        present(att).alias("att_n"),
+        att.alias("att_max"),
+        round2("rpe").alias("rpe_sum"),
+        present(F.col("rpe")).alias("rpe_n"),
+        round2("attitude").alias("attitude_sum"),
+        present(F.col("attitude")).alias("attitude_n"),
+    )
+
+
+PARTIAL_SUMS = ("rows", "att_pct_sum", "att_sum", "att_n", "rpe_sum", "rpe_n", "attitude_sum", "attitude_n")
+
+
+def combine_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds up attendance partials per key (null keys form their own group)."""
+    return partials.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in PARTIAL_SUMS], F.max("att_max").alias("att_max")
+    )
+
+
+def callup_counts(callups: DataFrame) -> DataFrame:
+    """Call-ups per (match, player); null keys form their own groups, as null equals null."""
+    return callups.groupBy("match_id", "player_id").agg(F.count(F.lit(1)).alias("callups"))
+
+
+def weighted_partials(
+    partials: DataFrame,
     trainings: DataFrame,
     matches: DataFrame,
-    callups: DataFrame,
+    counts: DataFrame,
 ) -> DataFrame:
-    """Attendance rows with their outcome and weight: the number of detail rows each stands for."""
+    """Attendance partials with the next-match outcome and their weight.
+
+    The weight is the number of detail rows an attendance row stands for:
+    its call-ups for (next match, player), or 1 without one.
+    """
     results = _session_results(trainings, matches)
-    callup_counts = callups.groupBy("match_id", "player_id").agg(F.count(F.lit(1)).alias("__n"))
-    rows = attendance.join(results, "training_id", "left")
-    weighted = join_nullsafe(rows, callup_counts, ["match_id", "player_id"], "left")
+    rows = partials.join(results, "training_id", "left")
+    weighted = join_nullsafe(rows, counts, ["match_id", "player_id"], "left")
     return weighted.select(
         "player_id",
-        "attended",
-        "rpe",
-        "attitude",
         _draw_if_missing("outcome").alias("outcome"),
-        F.coalesce(F.col("__n"), F.lit(1)).alias("__w"),
+        F.coalesce(F.col("callups"), F.lit(1)).alias("__w"),
+        *PARTIAL_SUMS,
+        "att_max",
     )
 
 
-def _weighted_means(df: DataFrame, keys: list[str], scale: str) -> DataFrame:
-    """Means of the two-decimal rounded attendance, exertion and attitude, weighted by ``__w``."""
-
-    def wsum(x: F.Column) -> F.Column:
-        return F.sum(F.col("__w") * x)
+def means_from_partials(df: DataFrame, keys: list[str], scale: str) -> DataFrame:
+    """Weighted means of the rounded attendance, exertion and attitude per key.
 
-    def wcount(x: F.Column) -> F.Column:
-        return F.sum(F.when(x.isNotNull(), F.col("__w")))
-
-    att = F.col("attended")
+    With ``scale='auto'`` the attendance is a percentage when the largest
+    attendance value over all groups is at most 1.
+    """
     agg = df.groupBy(*keys).agg(
-        F.sum("__w").alias("rows"),
-        wsum(round2(att * F.lit(100.0))).alias("__att_pct_sum"),
-        wsum(round2(att)).alias("__att_sum"),
-        wcount(att).alias("__att_n"),
-        F.max(att).alias("__max"),
-        wsum(round2("rpe")).alias("__rpe_sum"),
-        wcount(F.col("rpe")).alias("__rpe_n"),
-        wsum(round2("attitude")).alias("__attitude_sum"),
-        wcount(F.col("attitude")).alias("__attitude_n"),
+        *[F.sum(F.col("__w") * F.col(c)).alias(c) for c in PARTIAL_SUMS],
+        F.max("att_max").alias("att_max"),
     )
     if scale == "auto":
-        agg = join_scalar(agg, agg.agg(F.max("__max").alias("__global_max")))
+        agg = join_scalar(agg, agg.agg(F.max("att_max").alias("__global_max")))
         percent = F.col("__global_max") <= F.lit(1.0)
     elif scale == "fraction":
         percent = F.lit(True)
@@ -221,11 +254,19 @@ def _weighted_means(df: DataFrame, keys: list[str], scale: str) -> DataFrame:
     return agg.select(
         *keys,
         F.col("rows").cast("bigint").alias("rows"),
-        F.when(percent, mean("__att_pct_sum", "__att_n"))
-        .otherwise(mean("__att_sum", "__att_n"))
+        F.when(percent, mean("att_pct_sum", "att_n"))
+        .otherwise(mean("att_sum", "att_n"))
         .alias("avg_attended_pct"),
-        mean("__rpe_sum", "__rpe_n").alias("avg_rpe"),
-        mean("__attitude_sum", "__attitude_n").alias("avg_attitude"),
+        mean("rpe_sum", "rpe_n").alias("avg_rpe"),
+        mean("attitude_sum", "attitude_n").alias("avg_attitude"),
+    )
+
+
+def _weighted_attendance(
+    attendance: DataFrame, trainings: DataFrame, matches: DataFrame, callups: DataFrame
+) -> DataFrame:
+    return weighted_partials(
+        attendance_partials(attendance), trainings, matches, callup_counts(callups)
     )
 
 
@@ -245,7 +286,7 @@ def training_by_outcome(
     change these means.
     """
     weighted = _weighted_attendance(attendance, trainings, matches, callups)
-    return _weighted_means(weighted, ["outcome"], scale).select(
+    return means_from_partials(weighted, ["outcome"], scale).select(
         "outcome", "avg_attended_pct", "avg_rpe", "avg_attitude"
     )
 
@@ -276,7 +317,7 @@ def player_training_by_outcome(
     decided over all detail rows, and dropped afterwards.
     """
     weighted = _weighted_attendance(attendance, trainings, matches, callups)
-    means = _weighted_means(weighted, ["player_id", "outcome"], scale).where(
+    means = means_from_partials(weighted, ["player_id", "outcome"], scale).where(
         F.col("player_id").isNotNull()
     )
     return means.join(

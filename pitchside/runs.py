@@ -7,14 +7,19 @@ schemas and returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.plans import display
+from pitchside.plans import dashboard, display
 from pitchside.plans import matches as M
 from pitchside.plans import players as P
 from pitchside.plans import season as S
 from pitchside.plans import training as T
+from pitchside.sources import catalog as catalog_src
+from pitchside.sources import sink, snapshot
 from pitchside.sources.catalog import read_table
+from pitchside.streaming import reports as streams
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -200,3 +205,79 @@ def player_match_minutes_display(spark: SparkSession, root: str) -> DataFrame:
 
 def season_kpis_display(spark: SparkSession, root: str) -> DataFrame:
     return display.season_kpis_display(season_kpis(spark, root))
+
+
+# Jobs that write: they keep their state in the cluster's shared checkpoint folder.
+
+
+def shared_folder(spark: SparkSession, job: str, root: str) -> str:
+    """``<spark.checkpoint.dir>/pitchside/<job>/<source key>``: where a job keeps its files.
+
+    The folder is keyed by the source folder, so runs over different sources
+    never share state.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/pitchside/{job}/{key}"
+
+
+def load_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_src.load_catalog(spark, root)[1]
+
+
+def write_report(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the player season table as CSV and reads it back with its declared types."""
+    stats = player_season_stats(spark, root)
+    schema = stats.schema
+    path = f"{shared_folder(spark, 'write_report', root)}/player_season_stats"
+    sink.write_report(stats, path, "csv")
+    return sink.read_report(spark, path, schema, "csv")
+
+
+def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    folder = shared_folder(spark, "snapshot_refresh", root)
+    return snapshot.snapshot_status(spark, snapshot.refresh(spark, root, folder))
+
+
+def season_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
+    out = shared_folder(spark, "season_dashboard_run", root)
+    return dashboard.season_dashboard_run(spark, root, out).status(spark)
+
+
+# Streaming jobs: each keeps its checkpoints and state in the shared folder.
+
+
+def stream_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_outcome_summary(
+        spark, root, shared_folder(spark, "stream_outcome_summary", root)
+    )
+
+
+def stream_player_action_counts(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_player_action_counts(
+        spark, root, shared_folder(spark, "stream_player_action_counts", root)
+    )
+
+
+def stream_team_totals(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_team_totals(spark, root, shared_folder(spark, "stream_team_totals", root))
+
+
+def stream_player_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_player_season_stats(
+        spark, root, shared_folder(spark, "stream_player_season_stats", root)
+    )
+
+
+def stream_training_next_match(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_training_next_match(
+        spark, root, shared_folder(spark, "stream_training_next_match", root)
+    )
+
+
+def stream_training_by_outcome(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_training_by_outcome(
+        spark, root, shared_folder(spark, "stream_training_by_outcome", root)
+    )

@@ -39,7 +39,7 @@ def spark() -> SparkSession:
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine; a cluster names a shared folder instead.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitchside-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchside-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
