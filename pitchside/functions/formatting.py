@@ -43,12 +43,18 @@ def format_percent(c: Column | str) -> Column:
 def round2(c: Column | str) -> Column:
     """A number rounded to two decimals as the page prints it, back as a double.
 
-    Null and NaN give null.
+    Null and NaN give null. When ``y = x * 100`` is a whole number below 2**52
+    in double arithmetic, the exact product is within a quarter of it, so
+    ``y`` is the exact two-decimal rounding and ``y / 100`` the double nearest
+    to it: no text formatting is needed. Other values go through
+    ``format_number``.
     """
     x = nan_to_null(_col(c).cast("double"))
-    return F.when(
-        x.isNotNull(),
-        F.call_function("format_number", x, F.lit("0.00")).cast("double"),
+    y = x * F.lit(100.0)
+    return (
+        F.when(x.isNull(), F.lit(None).cast("double"))
+        .when((y == F.rint(y)) & (F.abs(y) < F.lit(float(2**52))), y / F.lit(100.0))
+        .otherwise(F.call_function("format_number", x, F.lit("0.00")).cast("double"))
     )
 
 

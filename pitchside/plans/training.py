@@ -111,7 +111,9 @@ def training_outcome_detail(
         "left",
     )
     if scale == "auto":
-        named = join_scalar(named, attendance.agg(F.max("attended").alias("__max")))
+        named = join_scalar(
+            named, largest_attended(attendance).withColumnRenamed("__global_max", "__max")
+        )
     else:
         named = named.withColumn("__max", F.lit(None).cast("double"))
     return named.select(
@@ -224,22 +226,23 @@ def weighted_partials(
         _draw_if_missing("outcome").alias("outcome"),
         F.coalesce(F.col("callups"), F.lit(1)).alias("__w"),
         *PARTIAL_SUMS,
-        "att_max",
     )
 
 
-def means_from_partials(df: DataFrame, keys: list[str], scale: str) -> DataFrame:
+def means_from_partials(
+    df: DataFrame, keys: list[str], scale: str, largest: DataFrame | None = None
+) -> DataFrame:
     """Weighted means of the rounded attendance, exertion and attitude per key.
 
-    With ``scale='auto'`` the attendance is a percentage when the largest
-    attendance value over all groups is at most 1.
+    With ``scale='auto'`` the attendance is a percentage when ``largest``, a
+    one-row frame with column ``__global_max`` holding the largest attendance
+    value of all rows, is at most 1.
     """
-    agg = df.groupBy(*keys).agg(
-        *[F.sum(F.col("__w") * F.col(c)).alias(c) for c in PARTIAL_SUMS],
-        F.max("att_max").alias("att_max"),
-    )
+    agg = df.groupBy(*keys).agg(*[F.sum(F.col("__w") * F.col(c)).alias(c) for c in PARTIAL_SUMS])
     if scale == "auto":
-        agg = join_scalar(agg, agg.agg(F.max("att_max").alias("__global_max")))
+        if largest is None:
+            raise ValueError("scale='auto' needs the largest attendance value")
+        agg = join_scalar(agg, largest)
         percent = F.col("__global_max") <= F.lit(1.0)
     elif scale == "fraction":
         percent = F.lit(True)
@@ -262,6 +265,11 @@ def means_from_partials(df: DataFrame, keys: list[str], scale: str) -> DataFrame
     )
 
 
+def largest_attended(attendance: DataFrame) -> DataFrame:
+    """One row: the largest attendance value (a one-column scan and a partial max)."""
+    return attendance.agg(F.max("attended").alias("__global_max"))
+
+
 def _weighted_attendance(
     attendance: DataFrame, trainings: DataFrame, matches: DataFrame, callups: DataFrame
 ) -> DataFrame:
@@ -286,7 +294,7 @@ def training_by_outcome(
     change these means.
     """
     weighted = _weighted_attendance(attendance, trainings, matches, callups)
-    return means_from_partials(weighted, ["outcome"], scale).select(
+    return means_from_partials(weighted, ["outcome"], scale, largest_attended(attendance)).select(
         "outcome", "avg_attended_pct", "avg_rpe", "avg_attitude"
     )
 
@@ -317,7 +325,9 @@ def player_training_by_outcome(
     decided over all detail rows, and dropped afterwards.
     """
     weighted = _weighted_attendance(attendance, trainings, matches, callups)
-    means = means_from_partials(weighted, ["player_id", "outcome"], scale).where(
+    means = means_from_partials(
+        weighted, ["player_id", "outcome"], scale, largest_attended(attendance)
+    ).where(
         F.col("player_id").isNotNull()
     )
     return means.join(

@@ -205,12 +205,14 @@ def stream_training_by_outcome(
             logs["matches"].land(scores),
         ]
     )
+    current_partials = logs["partials"].current(spark, ["training_id", "player_id"], partials.schema)
     weighted = T.weighted_partials(
-        logs["partials"].current(spark, ["training_id", "player_id"], partials.schema),
+        current_partials,
         logs["sessions"].rows(spark, sessions.schema),
         logs["matches"].rows(spark, scores.schema),
         logs["counts"].current(spark, ["match_id", "player_id"], counts.schema),
     )
-    return T.means_from_partials(weighted, ["outcome"], "auto").select(
+    largest = current_partials.agg(F.max("att_max").alias("__global_max"))
+    return T.means_from_partials(weighted, ["outcome"], "auto", largest).select(
         "outcome", "avg_attended_pct", "avg_rpe", "avg_attitude"
     )
