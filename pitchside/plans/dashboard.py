@@ -11,6 +11,7 @@ output. A table that cannot be loaded fails exactly the outputs that read it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,18 +112,32 @@ class DashboardRun:
         return spark.createDataFrame(self.written, "output string, rows bigint")
 
 
-def season_dashboard_run(spark: SparkSession, source_root: str, out_root: str) -> DashboardRun:
-    """Builds and publishes every output under ``out_root``; see the module docstring."""
+def season_dashboard_run(
+    spark: SparkSession, source_root: str, out_root: str, parallel_outputs: int = 4
+) -> DashboardRun:
+    """Builds and publishes every output under ``out_root``; see the module docstring.
+
+    Outputs are independent Spark jobs, so up to ``parallel_outputs`` of them
+    are submitted at once and share the cluster.
+    """
     catalog = load_tables(spark, source_root)
     run = DashboardRun()
+    todo = []
     for name, (needs, build) in OUTPUTS.items():
         missing = [t for t in needs if t not in catalog.tables]
         if missing:
             run.errors[name] = f"output {name!r} needs table {missing[0]!r}: " + catalog.errors.get(
                 missing[0], "not loaded"
             )
-            continue
-        path, rows = publish(build(catalog), out_root, name)
-        run.written.append((name, rows))
-        run.paths[name] = path
+        else:
+            todo.append((name, build))
+
+    def one(item):
+        name, build = item
+        return name, publish(build(catalog), out_root, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
+        for name, (path, rows) in pool.map(one, todo):
+            run.written.append((name, rows))
+            run.paths[name] = path
     return run

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +52,23 @@ def latest_snapshot(spark: SparkSession, root: str) -> tuple[str, float] | None:
     return (rows[0]["path"], rows[0]["taken_at"]) if rows else None
 
 
-def take_snapshot(spark: SparkSession, source_root: str, root: str, now: float) -> str:
-    """Copies all eight tables into a new snapshot folder and marks it complete."""
+def take_snapshot(
+    spark: SparkSession, source_root: str, root: str, now: float, parallel_tables: int = 4
+) -> str:
+    """Copies all eight tables into a new snapshot folder and marks it complete.
+
+    The table copies are independent jobs, submitted up to ``parallel_tables`` at once.
+    """
     name = f"{int(now * 1000)}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/snapshot={name}"
-    for table in SEASON_TABLES:
+
+    def copy(table: str) -> None:
         read_table(spark, source_root, table).write.mode("errorifexists").parquet(
             table_path(path, table)
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        list(pool.map(copy, SEASON_TABLES))
     spark.createDataFrame([(name, path, now)], _LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).json(_log(root))
