@@ -37,12 +37,10 @@ def read_stream(
     """
     path = table_path(root, table)
     static = spark.read.parquet(path)
-    files = static.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
     reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if single_file:
+    if not _is_folder(spark, path):
         parent = path.rstrip("/").rsplit("/", 1)[0]
         stream = reader.option("pathGlobFilter", f"{table}.parquet").parquet(parent)
     else:
@@ -51,6 +49,13 @@ def read_stream(
     return conform(stream, table, schema) if schema is not None else stream
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (one metadata call to the file system)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jvm_path).isDirectory()
+
+
 class Changelog:
     """A folder of per-batch output of one streaming query, with its checkpoint."""
 
