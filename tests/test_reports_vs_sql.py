@@ -1,4 +1,4 @@
-"""Each report against its reference SQL in DuckDB over the same tables.
+"""Each report against the DuckDB SQL that states it, over the same tables.
 
 Runs on the sf0.01 tables and on the odd tables, which carry nulls, repeated
 rows and repeated keys.
