@@ -354,3 +354,46 @@ left join teams t on t.id = c.team_id
 MATCHES_SQL = """
 select id, team_id, match_date, goals_for, goals_against, opponent from matches
 """
+
+
+def opponent_key(c: str = "opponent") -> F.Column:
+    """Opponent text compared without case or spacing differences."""
+    return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
+
+
+def opponent_results(matches: DataFrame) -> DataFrame:
+    """Per opponent (names compared without case or spacing differences): results and goals.
+
+    Matches with a null or blank opponent are left out; a missing score counts
+    as a draw, as everywhere else; goal sums skip missing scores (0 if none).
+    """
+    keyed = matches.select(
+        opponent_key().alias("opponent"),
+        classify_outcome("goals_for", "goals_against", MATCH_LABELS).alias("outcome"),
+        "goals_for",
+        "goals_against",
+    ).where(F.col("opponent").isNotNull() & (F.col("opponent") != F.lit("")))
+    win, loss, draw = MATCH_LABELS
+    return keyed.groupBy("opponent").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("outcome") == F.lit(win)).alias("won"),
+        F.count_if(F.col("outcome") == F.lit(loss)).alias("lost"),
+        F.count_if(F.col("outcome") == F.lit(draw)).alias("drawn"),
+        sum0("goals_for").cast("bigint").alias("goals_for"),
+        sum0("goals_against").cast("bigint").alias("goals_against"),
+    )
+
+
+OPPONENT_RESULTS_SQL = r"""
+select opponent, count(*) as matches,
+       count(*) filter (where goals_for > goals_against) as won,
+       count(*) filter (where goals_for < goals_against) as lost,
+       count(*) - count(*) filter (where goals_for > goals_against)
+                - count(*) filter (where goals_for < goals_against) as drawn,
+       cast(coalesce(sum(goals_for), 0) as bigint) as goals_for,
+       cast(coalesce(sum(goals_against), 0) as bigint) as goals_against
+from (select lower(trim(regexp_replace(opponent, '\s+', ' ', 'g'))) as opponent,
+             goals_for, goals_against from matches)
+where opponent is not null and opponent <> ''
+group by opponent
+"""

@@ -231,57 +231,128 @@ left join matches m on m.id = s.match_id
 """
 
 
-def player_match_log(
-    callups: DataFrame, match_minutes: DataFrame, match_actions: DataFrame
-) -> DataFrame:
-    """Per (player, match) pair found in any of the three tables: call-ups, rating, minutes, events.
-
-    The three tables are aggregated to pair grain and combined with a
-    union and one more aggregate instead of two full outer joins, so every
-    step is a partial-then-final aggregation on the pair key.
+def pair_facts(callups: DataFrame, match_minutes: DataFrame, match_actions: DataFrame) -> DataFrame:
+    """Per (player, match) pair found in any of the three tables, the additive facts.
+
+    Columns: called_up, rating_sum, rated, stints, minutes and the five event
+    counts, each summed over the pair's rows (null where the pair has no row
+    in that table). The three tables are aggregated to pair grain and
+    combined with a union and one more aggregate instead of two full outer
+    joins, so every step is a partial-then-final aggregation on the pair key.
     """
     keys = ["player_id", "match_id"]
-    zero = F.lit(None).cast("bigint")
+    none_long = F.lit(None).cast("bigint")
+    none_double = F.lit(None).cast("double")
     c = grouped(
         callups,
         keys,
         F.count(F.lit(1)).alias("called_up"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rated"),
-    ).select(*keys, "called_up", "rating_sum", "rated", F.lit(None).cast("bigint").alias("minutes"),
-             *[zero.alias(m) for m in ACTION_MEASURES])
-    m = grouped(match_minutes, keys, F.sum("minutes").cast("bigint").alias("minutes")).select(
+    ).select(
+        *keys,
+        "called_up",
+        "rating_sum",
+        "rated",
+        none_long.alias("stints"),
+        none_long.alias("minutes"),
+        *[none_long.alias(m) for m in ACTION_MEASURES],
+    )
+    m = grouped(
+        match_minutes,
+        keys,
+        F.count(F.lit(1)).alias("stints"),
+        F.sum("minutes").cast("bigint").alias("minutes"),
+    ).select(
         *keys,
-        zero.alias("called_up"),
-        F.lit(None).cast("double").alias("rating_sum"),
-        zero.alias("rated"),
+        none_long.alias("called_up"),
+        none_double.alias("rating_sum"),
+        none_long.alias("rated"),
+        "stints",
         "minutes",
-        *[zero.alias(x) for x in ACTION_MEASURES],
+        *[none_long.alias(x) for x in ACTION_MEASURES],
     )
     # Every pair with an event row appears, even if none of its codes is counted.
     a = grouped(match_actions, keys, *action_count_columns()).select(
         *keys,
-        zero.alias("called_up"),
-        F.lit(None).cast("double").alias("rating_sum"),
-        zero.alias("rated"),
-        zero.alias("minutes"),
+        none_long.alias("called_up"),
+        none_double.alias("rating_sum"),
+        none_long.alias("rated"),
+        none_long.alias("stints"),
+        none_long.alias("minutes"),
         *ACTION_MEASURES,
     )
-    combined = c.unionByName(m).unionByName(a)
-    return combined.groupBy(*keys).agg(
-        sum0("called_up").cast("bigint").alias("called_up"),
-        F.when(F.sum("rated") > 0, F.sum("rating_sum") / F.sum("rated")).alias("rating"),
+    facts = ["called_up", "rating_sum", "rated", "stints", "minutes", *ACTION_MEASURES]
+    return (
+        c.unionByName(m)
+        .unionByName(a)
+        .groupBy(*keys)
+        .agg(*[F.sum(x).alias(x) for x in facts])
+    )
+
+
+def player_match_log(
+    callups: DataFrame, match_minutes: DataFrame, match_actions: DataFrame
+) -> DataFrame:
+    """Per (player, match) pair found in any of the three tables: call-ups, rating, minutes, events."""
+    return pair_facts(callups, match_minutes, match_actions).select(
+        "player_id",
+        "match_id",
+        fill_zero("called_up").cast("bigint").alias("called_up"),
+        F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("rating"),
+        fill_zero("minutes").cast("bigint").alias("minutes"),
+        *[fill_zero(x).cast("bigint").alias(x) for x in ACTION_MEASURES],
+    )
+
+
+def player_form_by_month(
+    callups: DataFrame, match_minutes: DataFrame, match_actions: DataFrame, matches: DataFrame
+) -> DataFrame:
+    """Per player and calendar month of the match date: the month's form.
+
+    Facts are booked to the month of their match (matches with a null or
+    unknown date are left out). matches_played counts matches with a stint,
+    whatever the minutes; minutes and the event counts are sums (0 if none);
+    callups counts call-up rows and avg_rating is their mean rating (null if
+    none). The pair facts are of (player, match) grain, so the join to
+    matches is against the match table's own grain.
+    """
+    months = matches.where(F.col("match_date").isNotNull()).select(
+        F.col("id").alias("match_id"), F.trunc("match_date", "month").alias("month")
+    )
+    booked = pair_facts(callups, match_minutes, match_actions).join(months, "match_id", "inner")
+    return booked.groupBy("player_id", "month").agg(
+        F.count_if(F.col("stints") > 0).alias("matches_played"),
         sum0("minutes").cast("bigint").alias("minutes"),
-        *[sum0(x).cast("bigint").alias(x) for x in ACTION_MEASURES],
-    ).select(
-        *keys,
-        "called_up",
-        "rating",
-        "minutes",
-        *ACTION_MEASURES,
+        sum0("goals").cast("bigint").alias("goals"),
+        sum0("assists").cast("bigint").alias("assists"),
+        sum0("called_up").cast("bigint").alias("callups"),
+        F.when(F.sum("rated") > 0, F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"),
     )
 
 
+PLAYER_FORM_BY_MONTH_SQL = """
+with f as (
+  select player_id, match_id, 1 as stint, minutes, 0 as goal, 0 as assist, 0 as callup, null as rating
+  from match_minutes where player_id is not null and match_id is not null
+  union all
+  select player_id, match_id, 0, null, case when action = 'gol' then 1 else 0 end,
+         case when action = 'asistencia' then 1 else 0 end, 0, null
+  from match_actions where player_id is not null and match_id is not null
+  union all
+  select player_id, match_id, 0, null, 0, 0, 1, rating
+  from callups where player_id is not null and match_id is not null)
+select f.player_id, cast(date_trunc('month', m.match_date) as date) as month,
+       count(distinct case when f.stint = 1 then f.match_id end) as matches_played,
+       cast(coalesce(sum(f.minutes), 0) as bigint) as minutes,
+       cast(sum(f.goal) as bigint) as goals, cast(sum(f.assist) as bigint) as assists,
+       cast(sum(f.callup) as bigint) as callups, avg(f.rating) as avg_rating
+from f join matches m on m.id = f.match_id
+where m.match_date is not null
+group by f.player_id, cast(date_trunc('month', m.match_date) as date)
+"""
+
+
 PLAYER_MATCH_LOG_SQL = f"""
 with k as (select player_id, match_id from callups where player_id is not null and match_id is not null
            union

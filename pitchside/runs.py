@@ -80,6 +80,16 @@ def team_action_counts(spark: SparkSession, root: str) -> DataFrame:
 # Players.
 
 
+def opponent_results(spark: SparkSession, root: str) -> DataFrame:
+    return M.opponent_results(*_t(spark, root, "matches"))
+
+
+def player_form_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return P.player_form_by_month(
+        *_t(spark, root, "callups", "match_minutes", "match_actions", "matches")
+    )
+
+
 def goal_events(spark: SparkSession, root: str) -> DataFrame:
     return P.goal_events(*_t(spark, root, "match_actions"))
 

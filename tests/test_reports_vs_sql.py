@@ -25,6 +25,8 @@ CASES = {
     "match_squad_summary": (runs.match_squad_summary, matches.MATCH_SQUAD_SUMMARY_SQL),
     "match_action_counts": (runs.match_action_counts, matches.MATCH_ACTION_COUNTS_SQL),
     "team_action_counts": (runs.team_action_counts, matches.TEAM_ACTION_COUNTS_SQL),
+    "opponent_results": (runs.opponent_results, matches.OPPONENT_RESULTS_SQL),
+    "player_form_by_month": (runs.player_form_by_month, players.PLAYER_FORM_BY_MONTH_SQL),
     "goal_events": (runs.goal_events, players.GOAL_EVENTS_SQL),
     "player_action_counts": (runs.player_action_counts, players.PLAYER_ACTION_COUNTS_SQL),
     "player_season_stats": (runs.player_season_stats, players.PLAYER_SEASON_STATS_SQL),
