@@ -67,8 +67,3 @@ def callup_summary(callups: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("rating").alias("rating_sum"),
         F.avg("rating").alias("avg_rating"),
     )
-
-
-def one_row(df: DataFrame, *aggs: Column) -> DataFrame:
-    """Whole-table aggregate: always exactly one row."""
-    return df.agg(*aggs)

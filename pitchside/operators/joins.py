@@ -1,6 +1,8 @@
 """Join helpers.
 
-Dimension lookups are plain left equi-joins: adaptive execution picks a
+Dimension lookups in the reports are plain left equi-joins on the
+dimension's key, after the facts are aggregated to that key: adaptive
+execution picks a
 broadcast when the measured size of a side allows it and a sort-merge join
 otherwise, and splits skewed partitions of the large side. The only
 deliberate broadcast is of a one-row scalar, whose size is fixed.
@@ -23,22 +25,6 @@ def join_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(scalar))
 
 
-def join_lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    columns: Sequence[str],
-) -> DataFrame:
-    """Adds ``columns`` of ``dim`` to ``fact`` by key; facts without a match keep nulls.
-
-    ``dim_key`` must be unique in ``dim`` (a table key), so no fact row is
-    repeated.
-    """
-    right = dim.select(F.col(dim_key).alias("__k"), *columns)
-    return fact.join(right, F.col(fact_key) == F.col("__k"), "left").drop("__k")
-
-
 def join_nullsafe(
     left: DataFrame,
     right: DataFrame,

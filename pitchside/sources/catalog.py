@@ -7,7 +7,7 @@ pruning and filter pushdown still reach the scan through the cast projection.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from pitchside.schemas import CATALOG_TABLES, PASSTHROUGH_TABLES, SEASON_TABLES
+from pitchside.schemas import CATALOG_TABLES, SEASON_TABLES
 
 # Source types that convert to the declared type without loss of meaning.
 _WIDENING = {
@@ -162,20 +162,13 @@ def load_catalog(spark: SparkSession, root: str) -> tuple[Catalog, DataFrame]:
     return catalog, catalog_status(spark, catalog)
 
 
-def season_tables(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
-    """The eight season tables, failing on the first one that cannot be read."""
-    return {name: read_table(spark, root, name) for name in SEASON_TABLES}
-
-
 __all__ = [
     "Catalog",
-    "PASSTHROUGH_TABLES",
     "TableLoadError",
     "catalog_status",
     "conform",
     "load_catalog",
     "load_tables",
     "read_table",
-    "season_tables",
     "table_path",
 ]
