@@ -2,10 +2,9 @@
 
 Dimension lookups in the reports are plain left equi-joins on the
 dimension's key, after the facts are aggregated to that key: adaptive
-execution picks a
-broadcast when the measured size of a side allows it and a sort-merge join
-otherwise, and splits skewed partitions of the large side. The only
-deliberate broadcast is of a one-row scalar, whose size is fixed.
+execution picks a broadcast when the measured size of a side allows it and a
+sort-merge join otherwise, and splits skewed partitions of the large side.
+The only deliberate broadcast is of a one-row scalar, whose size is fixed.
 """
 
 from __future__ import annotations
