@@ -8,6 +8,11 @@ with overwrite, so a micro-batch replayed after a failure rewrites the same
 folder with the same rows: together with the query checkpoint, every source
 row counts exactly once. The current value of a key is its row from the
 highest batch.
+
+So that answering does not read every batch of a long-running stream, the
+current view is compacted now and then into ``<folder>/base/upto=<id>``;
+an answer reads the latest base and only the batch folders after it, which
+partition pruning skips to. Old folders are left in place.
 """
 
 from __future__ import annotations
@@ -96,18 +101,57 @@ class Changelog:
         except AnalysisException:
             return None
 
+    def _latest_base(self, spark: SparkSession) -> int | None:
+        try:
+            rows = (
+                spark.read.schema("upto long")
+                .json(f"{self.path}/_bases")
+                .agg(F.max("upto").alias("upto"))
+                .collect()
+            )
+        except AnalysisException:
+            return None
+        return rows[0]["upto"] if rows else None
+
     def current(self, spark: SparkSession, keys: Sequence[str], schema: T.StructType) -> DataFrame:
         """The latest row of every key."""
-        df = self._read(spark, "changes", schema)
-        if df is None:
+        changes = self._read(spark, "changes", schema)
+        if changes is None:
             return spark.createDataFrame([], schema)
+        upto = self._latest_base(spark)
+        if upto is not None:
+            base = spark.read.schema(schema).parquet(f"{self.path}/base/upto={upto}")
+            changes = changes.where(F.col("batch") > F.lit(upto)).unionByName(
+                base.withColumn("batch", F.lit(upto).cast("bigint"))
+            )
         values = [f.name for f in schema.fields if f.name not in keys]
         return (
-            df.groupBy(*keys)
+            changes.groupBy(*keys)
             .agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
             .select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
         )
 
+    def compact(
+        self, spark: SparkSession, keys: Sequence[str], schema: T.StructType, every: int = 50
+    ) -> None:
+        """Writes the current view as a new base once ``every`` batches have
+        been written since the latest base. Call it while the stream is stopped."""
+        changes = self._read(spark, "changes", schema)
+        if changes is None:
+            return
+        found = changes.agg(F.max("batch").alias("b")).collect()[0]["b"]
+        if found is None:
+            return
+        last_batch = int(found)
+        upto = self._latest_base(spark)
+        if last_batch - (upto if upto is not None else -1) < every:
+            return
+        view = self.current(spark, keys, schema)
+        view.write.mode("overwrite").parquet(f"{self.path}/base/upto={last_batch}")
+        spark.createDataFrame([(last_batch,)], "upto long").coalesce(1).write.mode(
+            "append"
+        ).json(f"{self.path}/_bases")
+
     def rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All landed rows."""
         df = self._read(spark, "rows", schema)

@@ -33,6 +33,14 @@ from pitchside.schemas import MATCH_LABELS
 from pitchside.sources.catalog import read_table
 from pitchside.streaming.changelog import Changelog, read_stream, run_to_end
 
+# Batches between compactions of a changelog's current view.
+COMPACT_EVERY = 50
+
+
+def _current(spark: SparkSession, log: Changelog, keys: list[str], schema) -> DataFrame:
+    log.compact(spark, keys, schema, COMPACT_EVERY)
+    return log.current(spark, keys, schema)
+
 
 def stream_outcome_summary(
     spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None
@@ -48,7 +56,7 @@ def stream_outcome_summary(
     )
     log = Changelog(state, "outcome_counts")
     run_to_end([log.track(counts)])
-    return log.current(spark, ["outcome"], counts.schema)
+    return _current(spark, log, ["outcome"], counts.schema)
 
 
 def stream_player_action_counts(
@@ -64,7 +72,7 @@ def stream_player_action_counts(
     )
     log = Changelog(state, "player_action_counts")
     run_to_end([log.track(counts)])
-    return log.current(spark, ["player_id"], counts.schema)
+    return _current(spark, log, ["player_id"], counts.schema)
 
 
 def stream_team_totals(
@@ -85,7 +93,7 @@ def stream_team_totals(
     run_to_end([log.track(totals)])
     teams = read_table(spark, source, "teams")
     return (
-        log.current(spark, ["team_id"], totals.schema)
+        _current(spark, log, ["team_id"], totals.schema)
         .join(teams.select(F.col("id").alias("team_id"), "name"), "team_id", "left")
         .select(
             "team_id",
@@ -135,7 +143,7 @@ def stream_player_season_stats(
         "matches": (Changelog(state, "match_ids"), match_ids, ["id"]),
     }
     run_to_end([log.track(df) for log, df, _ in logs.values()])
-    cur = {k: log.current(spark, keys, df.schema) for k, (log, df, keys) in logs.items()}
+    cur = {k: _current(spark, log, keys, df.schema) for k, (log, df, keys) in logs.items()}
 
     minutes_part = cur["minutes"].groupBy("player_id").agg(
         sum0("minutes").cast("bigint").alias("total_minutes"),
@@ -169,7 +177,7 @@ def stream_training_next_match(
     return asof_forward(
         session_log.rows(spark, sessions.schema),
         "training_date",
-        date_log.current(spark, ["match_date"], first_by_date.schema),
+        _current(spark, date_log, ["match_date"], first_by_date.schema),
         "match_date",
         "id",
         "match_id",
@@ -205,12 +213,14 @@ def stream_training_by_outcome(
             logs["matches"].land(scores),
         ]
     )
-    current_partials = logs["partials"].current(spark, ["training_id", "player_id"], partials.schema)
+    current_partials = _current(
+        spark, logs["partials"], ["training_id", "player_id"], partials.schema
+    )
     weighted = T.weighted_partials(
         current_partials,
         logs["sessions"].rows(spark, sessions.schema),
         logs["matches"].rows(spark, scores.schema),
-        logs["counts"].current(spark, ["match_id", "player_id"], counts.schema),
+        _current(spark, logs["counts"], ["match_id", "player_id"], counts.schema),
     )
     largest = current_partials.agg(F.max("att_max").alias("__global_max"))
     return T.means_from_partials(weighted, ["outcome"], "auto", largest).select(

@@ -79,3 +79,34 @@ def test_late_earlier_match_revises_a_pairing(spark, tmp_path):
     ).parquet(f"{src}/matches.parquet")
     second = streams.stream_training_next_match(spark, src, state)
     assert [(r.training_id, r.match_id) for r in second.collect()] == [(1, 30)]
+
+
+def test_compacted_changelog_gives_the_same_answer(spark, data_dir, tmp_path):
+    from pitchside.operators.aggregates import action_count_columns, counted_actions
+    from pitchside.streaming.changelog import Changelog, read_stream, run_to_end
+
+    source = f"{data_dir}/sf0.001"
+    target = str(tmp_path / "src")
+    log = Changelog(str(tmp_path / "state"), "counts")
+
+    def counts():
+        actions = read_stream(spark, target, "match_actions", max_files_per_trigger=1)
+        return (
+            counted_actions(actions)
+            .where(F.col("player_id").isNotNull())
+            .groupBy("player_id")
+            .agg(*action_count_columns())
+        )
+
+    _split(spark, source, target, 0)
+    first = counts()
+    run_to_end([log.track(first)])
+    before = rows_of(log.current(spark, ["player_id"], first.schema))
+    log.compact(spark, ["player_id"], first.schema, every=1)
+    assert same_rows(rows_of(log.current(spark, ["player_id"], first.schema)), before) is None
+    # Batches after the base are read on top of it.
+    _split(spark, source, target, 1)
+    _split(spark, source, target, 2)
+    run_to_end([log.track(counts())])
+    final = rows_of(log.current(spark, ["player_id"], first.schema))
+    assert same_rows(final, rows_of(runs.player_action_counts(spark, source))) is None
