@@ -6,10 +6,15 @@ and the season figures. Each output is published as a new version that
 becomes current only when fully written (``pitchside.sources.sink.publish``),
 so a rerun replaces each output whole and a stopped run leaves no partial
 output. A table that cannot be loaded fails exactly the outputs that read it.
+
+The player season table and the training means feed two outputs each; each is
+computed once and checkpointed to the shared checkpoint folder
+(``DataFrame.checkpoint``), so neither rescans the fact tables.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -24,19 +29,53 @@ from pitchside.plans import training as T
 from pitchside.sources.catalog import Catalog, load_tables
 from pitchside.sources.sink import publish
 
-Builder = Callable[[Catalog], DataFrame]
 
+class Inputs:
+    """The loaded tables plus results shared by several outputs, built once on first use."""
+
+    def __init__(self, catalog: Catalog):
+        self.catalog = catalog
+        self._lock = threading.Lock()
+        self._key_locks: dict[str, threading.Lock] = {}
+        self._shared: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.catalog[name]
+
+    def require(self, *names: str) -> list[DataFrame]:
+        return self.catalog.require(*names)
+
+    def shared(self, key: str, build: Callable[[Catalog], DataFrame]) -> DataFrame:
+        """``build(catalog)`` computed once and checkpointed; later calls reuse it."""
+        with self._lock:
+            key_lock = self._key_locks.setdefault(key, threading.Lock())
+        with key_lock:
+            if key not in self._shared:
+                self._shared[key] = build(self.catalog).checkpoint()
+            return self._shared[key]
+
+
+Builder = Callable[[Inputs], DataFrame]
 
-def _stats(c: Catalog) -> DataFrame:
+
+def _build_stats(c: Catalog) -> DataFrame:
     return P.player_season_stats(
         *c.require("players", "match_minutes", "match_actions", "callups", "matches")
     )
 
 
-def _training(c: Catalog) -> DataFrame:
+def _build_training(c: Catalog) -> DataFrame:
     return T.training_by_outcome(*c.require("attendance", "trainings", "matches", "callups", "players"))
 
 
+def _stats(c: Inputs) -> DataFrame:
+    return c.shared("player_season_stats", _build_stats)
+
+
+def _training(c: Inputs) -> DataFrame:
+    return c.shared("training_by_outcome", _build_training)
+
+
 # Output name -> (tables it reads, how to build it).
 OUTPUTS: dict[str, tuple[tuple[str, ...], Builder]] = {
     "outcome_summary": (
@@ -132,9 +171,11 @@ def season_dashboard_run(
         else:
             todo.append((name, build))
 
+    inputs = Inputs(catalog)
+
     def one(item):
         name, build = item
-        return name, publish(build(catalog), out_root, name)
+        return name, publish(build(inputs), out_root, name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
         for name, (path, rows) in pool.map(one, todo):
