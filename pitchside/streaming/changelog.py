@@ -54,13 +54,30 @@ def read_stream(
     return conform(stream, table, schema) if schema is not None else stream
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (one metadata call to the file system)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jvm_path, fs = _fs(spark, path)
     return fs.getFileStatus(jvm_path).isDirectory()
 
 
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the ``batch=<id>`` folders under ``path`` (one listing call)."""
+    jvm_path, fs = _fs(spark, path)
+    if not fs.exists(jvm_path):
+        return []
+    ids = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            ids.append(int(name[len("batch="):]))
+    return sorted(ids)
+
+
 class Changelog:
     """A folder of per-batch output of one streaming query, with its checkpoint."""
 
@@ -114,11 +131,23 @@ class Changelog:
         return rows[0]["upto"] if rows else None
 
     def current(self, spark: SparkSession, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-        """The latest row of every key."""
+        """The latest row of every key.
+
+        A key appears at most once per batch and once in a base, so when only
+        one batch or only a base is to be read, its rows are the answer.
+        """
+        upto = self._latest_base(spark)
+        newer = [b for b in _batch_ids(spark, f"{self.path}/changes") if upto is None or b > upto]
+        names = [f.name for f in schema.fields]
+        if upto is not None and not newer:
+            return spark.read.schema(schema).parquet(f"{self.path}/base/upto={upto}")
+        if upto is None and len(newer) == 1:
+            return spark.read.schema(schema).parquet(f"{self.path}/changes/batch={newer[0]}").select(
+                *names
+            )
         changes = self._read(spark, "changes", schema)
         if changes is None:
             return spark.createDataFrame([], schema)
-        upto = self._latest_base(spark)
         if upto is not None:
             base = spark.read.schema(schema).parquet(f"{self.path}/base/upto={upto}")
             changes = changes.where(F.col("batch") > F.lit(upto)).unionByName(
