@@ -133,3 +133,13 @@ def test_dashboard_rerun_replaces_each_output(spark, tmp_path):
     assert sink.read_current(spark, out, "training_outcome_detail").where(
         F.col("outcome").isNull()
     ).count() == 0
+
+
+def test_command_line_writes_a_job_result(spark, season_dir, tmp_path):
+    from pitchside.__main__ import jobs, main
+
+    assert {"player_season_stats", "season_dashboard_run", "stream_team_totals"} <= set(jobs())
+    out = str(tmp_path / "teams")
+    assert main(["team_totals", season_dir, out, "--format", "csv"]) == 0
+    back = spark.read.option("header", True).csv(out)
+    assert sorted(r.matches for r in back.collect()) == ["1", "1", "2"]
