@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitchside.functions import (
@@ -86,3 +88,23 @@ def test_expressions_stay_in_the_jvm(spark):
     df = spark.range(10).select(F.col("id").cast("double").alias("x"))
     plan = df.select(format_fixed2("x"), round2("x"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.floats(min_value=-1e9, max_value=1e9, allow_nan=False),
+            st.integers(min_value=-10**6, max_value=10**6).map(lambda i: i / 1000),
+            st.integers(min_value=0, max_value=4000).map(lambda i: i / 8),
+        ),
+        min_size=1,
+        max_size=300,
+    )
+)
+def test_formatting_property(spark, xs):
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    for r in df.select("x", format_fixed2("x").alias("f"), round2("x").alias("r")).collect():
+        assert r.f == f"{r.x:.2f}"
+        assert r.r == float(f"{r.x:.2f}")

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pitchside.operators.asof import asof_forward
 from pitchside.operators.topk import top_k_with_ties
@@ -101,3 +103,26 @@ def test_top_k_with_ties_equals_rank(spark, k):
 def test_top_k_of_nothing(spark):
     df = spark.createDataFrame([], "id long, v long")
     assert top_k_with_ties(df, "v", 10).count() == 0
+
+
+_day = st.one_of(st.none(), st.integers(min_value=0, max_value=400))
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(_day, min_size=0, max_size=60),
+    st.lists(st.tuples(st.integers(min_value=1, max_value=10**6), _day), min_size=0, max_size=40),
+)
+def test_asof_forward_property(spark, left_days, right_rows):
+    base = dt.date(2023, 6, 1)
+
+    def day(n):
+        return None if n is None else base + dt.timedelta(days=n)
+
+    lefts = [(i, day(n)) for i, n in enumerate(left_days)]
+    rights = [(rid, day(n)) for rid, n in right_rows]
+    left_df = spark.createDataFrame(lefts, "lid long, ld date")
+    right_df = spark.createDataFrame(rights, "rid long, rd date")
+    got = asof_forward(left_df, "ld", right_df, "rd", "rid", "match").collect()
+    assert sorted(r.lid for r in got) == [i for i, _ in lefts]
+    assert {r.lid: r.match for r in got if r.match is not None} == _brute_force(lefts, rights)
