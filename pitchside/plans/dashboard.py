@@ -8,13 +8,15 @@ so a rerun replaces each output whole and a stopped run leaves no partial
 output. A table that cannot be loaded fails exactly the outputs that read it.
 
 The player season table and the training means feed two outputs each; each is
-computed once and checkpointed to the shared checkpoint folder
-(``DataFrame.checkpoint``), so neither rescans the fact tables.
+computed once and written as a work table under the output folder, which both
+outputs read, so neither rescans the fact tables. The run removes its own
+work folder when it ends.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -33,8 +35,10 @@ from pitchside.sources.sink import publish
 class Inputs:
     """The loaded tables plus results shared by several outputs, built once on first use."""
 
-    def __init__(self, catalog: Catalog):
+    def __init__(self, spark: SparkSession, catalog: Catalog, work: str):
+        self.spark = spark
         self.catalog = catalog
+        self.work = work
         self._lock = threading.Lock()
         self._key_locks: dict[str, threading.Lock] = {}
         self._shared: dict[str, DataFrame] = {}
@@ -46,12 +50,14 @@ class Inputs:
         return self.catalog.require(*names)
 
     def shared(self, key: str, build: Callable[[Catalog], DataFrame]) -> DataFrame:
-        """``build(catalog)`` computed once and checkpointed; later calls reuse it."""
+        """``build(catalog)`` computed once into a work table; later calls read it."""
         with self._lock:
             key_lock = self._key_locks.setdefault(key, threading.Lock())
         with key_lock:
             if key not in self._shared:
-                self._shared[key] = build(self.catalog).checkpoint()
+                path = f"{self.work}/{key}"
+                build(self.catalog).write.mode("errorifexists").parquet(path)
+                self._shared[key] = self.spark.read.parquet(path)
             return self._shared[key]
 
 
@@ -171,14 +177,26 @@ def season_dashboard_run(
         else:
             todo.append((name, build))
 
-    inputs = Inputs(catalog)
+    work = f"{out_root.rstrip('/')}/_work/{uuid.uuid4().hex}"
+    inputs = Inputs(spark, catalog, work)
 
     def one(item):
         name, build = item
         return name, publish(build(inputs), out_root, name)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
-        for name, (path, rows) in pool.map(one, todo):
-            run.written.append((name, rows))
-            run.paths[name] = path
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
+            for name, (path, rows) in pool.map(one, todo):
+                run.written.append((name, rows))
+                run.paths[name] = path
+    finally:
+        _remove_own_folder(spark, work)
     return run
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes the work folder this run created (and only that)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path):
+        fs.delete(jvm_path, True)

@@ -119,6 +119,9 @@ def test_dashboard_missing_table_fails_only_its_outputs(spark, tmp_path):
     }
     kpis = sink.read_current(spark, out, "season_kpis").collect()[0]
     assert (kpis.total_matches, kpis.avg_rpe) == (4, 6.5)
+    # The run removes the work tables it wrote for outputs sharing a result.
+    work = tmp_path / "out" / "_work"
+    assert not work.exists() or not any(work.iterdir())
 
 
 def test_dashboard_rerun_replaces_each_output(spark, tmp_path):
