@@ -13,8 +13,9 @@ join key here is a calendar date, so the work is split in two:
    right date takes the first right date of the nearest later month that has
    one; only that table of months uses an unpartitioned window.
 3. Equi-join the left rows to the resolved dates. The resolved table has one
-   row per distinct left date, so adaptive execution broadcasts it when its
-   measured size allows and falls back to a shuffle join otherwise.
+   row per distinct left date; its rows are counted first and it is
+   broadcast when small (``join_checked_broadcast``), so the left side is
+   never shuffled for this join, with a shuffle join beyond the limit.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.operators.joins import join_checked_broadcast
+
 
 def _month(c: str) -> F.Column:
     return F.year(c) * 12 + F.month(c)
@@ -102,8 +105,6 @@ def asof_forward(
         right.select(*by, F.col(right_date).alias("d"), F.col(right_id).alias("rid")),
         by,
     ).withColumnRenamed("rid", out_col)
-    return left.join(
-        mapping.withColumnRenamed("d", left_date),
-        [*by, left_date],
-        how,
+    return join_checked_broadcast(
+        left, mapping.withColumnRenamed("d", left_date), [*by, left_date], how
     )
