@@ -236,59 +236,47 @@ def pair_facts(callups: DataFrame, match_minutes: DataFrame, match_actions: Data
 
     Columns: called_up, rating_sum, rated, stints, minutes and the five event
     counts, each summed over the pair's rows (null where the pair has no row
-    in that table). The three tables are aggregated to pair grain and
-    combined with a union and one more aggregate instead of two full outer
-    joins, so every step is a partial-then-final aggregation on the pair key.
+    in that table). The rows of the three tables are projected onto these
+    columns, unioned and aggregated once, so Spark combines them per map
+    task and shuffles once on the pair key; no outer joins are needed.
     """
     keys = ["player_id", "match_id"]
-    none_long = F.lit(None).cast("bigint")
-    none_double = F.lit(None).cast("double")
-    c = grouped(
-        callups,
-        keys,
-        F.count(F.lit(1)).alias("called_up"),
-        F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("rated"),
-    ).select(
+    long_null = F.lit(None).cast("bigint")
+    double_null = F.lit(None).cast("double")
+    one = F.lit(1).cast("bigint")
+
+    def counted(code: str) -> F.Column:
+        return F.when(F.col("action") == F.lit(code), one).otherwise(F.lit(0).cast("bigint"))
+
+    c = callups.select(
         *keys,
-        "called_up",
-        "rating_sum",
-        "rated",
-        none_long.alias("stints"),
-        none_long.alias("minutes"),
-        *[none_long.alias(m) for m in ACTION_MEASURES],
+        one.alias("called_up"),
+        F.col("rating").alias("rating_sum"),
+        F.when(F.col("rating").isNotNull(), one).otherwise(F.lit(0).cast("bigint")).alias("rated"),
+        long_null.alias("stints"),
+        long_null.alias("minutes"),
+        *[long_null.alias(m) for m in ACTION_MEASURES],
     )
-    m = grouped(
-        match_minutes,
-        keys,
-        F.count(F.lit(1)).alias("stints"),
-        F.sum("minutes").cast("bigint").alias("minutes"),
-    ).select(
+    m = match_minutes.select(
         *keys,
-        none_long.alias("called_up"),
-        none_double.alias("rating_sum"),
-        none_long.alias("rated"),
-        "stints",
-        "minutes",
-        *[none_long.alias(x) for x in ACTION_MEASURES],
+        long_null.alias("called_up"),
+        double_null.alias("rating_sum"),
+        long_null.alias("rated"),
+        one.alias("stints"),
+        F.col("minutes").cast("bigint").alias("minutes"),
+        *[long_null.alias(x) for x in ACTION_MEASURES],
     )
-    # Every pair with an event row appears, even if none of its codes is counted.
-    a = grouped(match_actions, keys, *action_count_columns()).select(
+    a = match_actions.select(
         *keys,
-        none_long.alias("called_up"),
-        none_double.alias("rating_sum"),
-        none_long.alias("rated"),
-        none_long.alias("stints"),
-        none_long.alias("minutes"),
-        *ACTION_MEASURES,
+        long_null.alias("called_up"),
+        double_null.alias("rating_sum"),
+        long_null.alias("rated"),
+        long_null.alias("stints"),
+        long_null.alias("minutes"),
+        *[counted(code).alias(name) for name, code in ACTION_CODES],
     )
     facts = ["called_up", "rating_sum", "rated", "stints", "minutes", *ACTION_MEASURES]
-    return (
-        c.unionByName(m)
-        .unionByName(a)
-        .groupBy(*keys)
-        .agg(*[F.sum(x).alias(x) for x in facts])
-    )
+    return grouped(c.unionByName(m).unionByName(a), keys, *[F.sum(x).alias(x) for x in facts])
 
 
 def player_match_log(
