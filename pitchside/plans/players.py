@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import fill_zero, minutes_share, percent_autoscale
 from pitchside.operators.aggregates import (
-    action_count_columns,
     action_counts,
-    callup_summary,
+    counted_actions,
     grouped,
     sum0,
 )
@@ -77,21 +76,89 @@ group by player_id
 """
 
 
-def minutes_by_player(match_minutes: DataFrame) -> DataFrame:
-    """Per player: minutes over stints with a match id, and distinct matches with a stint.
+PART_COLUMNS = ["callups", "rating_sum", "rated", "total_minutes", "matches_played", *ACTION_MEASURES]
 
-    A match counts as played if any stint row exists for it, whatever its
-    minutes. Spark plans the distinct count as a partial aggregate on
-    (player, match) followed by one on player.
+
+def season_parts(
+    callups: DataFrame, match_minutes: DataFrame, match_actions: DataFrame
+) -> DataFrame:
+    """Per player, the additive pieces of the season table, in one aggregation.
+
+    The rows of the three fact tables are projected onto one shape and
+    aggregated together by player: call-ups (repeats and null match ids
+    count), rating sum and count, minutes over stints with a match id, the
+    distinct matches with a stint (whatever the minutes) and the five event
+    counts. A sum over no rows of a table stays null, so a player without
+    call-ups has a null ``callups``. Spark plans the distinct count as a
+    partial aggregate on (player, match) followed by one on player: two
+    shuffles of map-side-combined rows for all three tables.
     """
+    long_null = F.lit(None).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+
+    def counted(code: str) -> F.Column:
+        return F.when(F.col("action") == F.lit(code), one).otherwise(zero)
+
+    c = callups.select(
+        "player_id",
+        one.alias("callups"),
+        F.col("rating").alias("rating_sum"),
+        F.when(F.col("rating").isNotNull(), one).otherwise(zero).alias("rated"),
+        long_null.alias("minutes"),
+        long_null.alias("played_match"),
+        *[long_null.alias(m) for m in ACTION_MEASURES],
+    )
+    m = match_minutes.where(F.col("match_id").isNotNull()).select(
+        "player_id",
+        long_null.alias("callups"),
+        F.lit(None).cast("double").alias("rating_sum"),
+        long_null.alias("rated"),
+        F.col("minutes").cast("bigint").alias("minutes"),
+        F.col("match_id").alias("played_match"),
+        *[long_null.alias(x) for x in ACTION_MEASURES],
+    )
+    a = counted_actions(match_actions).select(
+        "player_id",
+        long_null.alias("callups"),
+        F.lit(None).cast("double").alias("rating_sum"),
+        long_null.alias("rated"),
+        long_null.alias("minutes"),
+        long_null.alias("played_match"),
+        *[counted(code).alias(name) for name, code in ACTION_CODES],
+    )
     return grouped(
-        match_minutes.where(F.col("match_id").isNotNull()),
+        c.unionByName(m).unionByName(a),
         ["player_id"],
-        sum0("minutes").cast("bigint").alias("total_minutes"),
-        F.count_distinct("match_id").alias("matches_played"),
+        F.sum("callups").alias("callups"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("rated").alias("rated"),
+        F.sum("minutes").alias("total_minutes"),
+        F.count_distinct("played_match").alias("matches_played"),
+        *[F.sum(x).alias(x) for x in ACTION_MEASURES],
     )
 
 
+def combine_parts(*parts: DataFrame) -> DataFrame:
+    """Per-player parts from separate sources (each with some of ``PART_COLUMNS``), added up."""
+    shaped = [
+        p.select(
+            "player_id",
+            *[
+                (F.col(c) if c in p.columns else F.lit(None)).cast(
+                    "double" if c == "rating_sum" else "bigint"
+                ).alias(c)
+                for c in PART_COLUMNS
+            ],
+        )
+        for p in parts
+    ]
+    out = shaped[0]
+    for p in shaped[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("player_id").agg(*[F.sum(c).alias(c) for c in PART_COLUMNS])
+
+
 def player_season_stats(
     players: DataFrame,
     match_minutes: DataFrame,
@@ -111,9 +178,7 @@ def player_season_stats(
     n_matches = matches.agg(F.count_distinct("id").alias("__n_matches"))
     return season_stats_from_parts(
         players,
-        callup_summary(callups.select("player_id", "rating"), ["player_id"]),
-        minutes_by_player(match_minutes),
-        player_action_counts(match_actions),
+        season_parts(callups, match_minutes, match_actions),
         n_matches,
         require_callup=require_callup,
         match_length=match_length,
@@ -122,24 +187,20 @@ def player_season_stats(
 
 def season_stats_from_parts(
     players: DataFrame,
-    callup_part: DataFrame,
-    minutes_part: DataFrame,
-    action_part: DataFrame,
+    parts: DataFrame,
     n_matches: DataFrame,
     require_callup: bool = True,
     match_length: int = MATCH_MINUTES_LENGTH,
 ) -> DataFrame:
-    """Assembles the season table from per-player aggregates and the one-row match count.
+    """Assembles the season table from per-player parts and the one-row match count.
 
-    ``callup_part`` has (player_id, callups, rating_sum, rated); ``minutes_part``
-    (player_id, total_minutes, matches_played); ``action_part`` (player_id and
-    the five counts); ``n_matches`` one row with ``__n_matches``.
+    ``parts`` has player_id and ``PART_COLUMNS`` (see ``season_parts``);
+    ``n_matches`` is one row with ``__n_matches``. The parts come out of
+    their aggregation hash-partitioned by player, so the roster is the only
+    side shuffled for the join.
     """
-    wide = (
-        _roster(players, "name", "alias", "shirt_number", "position")
-        .join(callup_part.select("player_id", "callups", "rating_sum", "rated"), "player_id", "left")
-        .join(minutes_part, "player_id", "left")
-        .join(action_part, "player_id", "left")
+    wide = _roster(players, "name", "alias", "shirt_number", "position").join(
+        parts, "player_id", "left"
     )
     wide = join_scalar(wide, n_matches)
     has_callup = F.col("callups").isNotNull() if require_callup else F.lit(True)

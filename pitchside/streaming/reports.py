@@ -146,15 +146,13 @@ def stream_player_season_stats(
     cur = {k: _current(spark, log, keys, df.schema) for k, (log, df, keys) in logs.items()}
 
     minutes_part = cur["minutes"].groupBy("player_id").agg(
-        sum0("minutes").cast("bigint").alias("total_minutes"),
+        F.sum("minutes").cast("bigint").alias("total_minutes"),
         F.count(F.lit(1)).alias("matches_played"),
     )
     n_matches = cur["matches"].agg(F.count(F.lit(1)).alias("__n_matches"))
     return P.season_stats_from_parts(
         read_table(spark, source, "players"),
-        cur["callups"],
-        minutes_part,
-        cur["events"],
+        P.combine_parts(cur["callups"], minutes_part, cur["events"]),
         n_matches,
     )
 
