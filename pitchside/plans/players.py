@@ -522,20 +522,30 @@ def player_season_globals(
     ``scale='auto'`` the attendance mean is shown as a percentage when its
     largest value over all players is at most 1.
     """
-    minutes = grouped(
-        match_minutes, ["player_id"], sum0("minutes").cast("bigint").alias("minutes_played")
+    # Stints and attendance rows aggregated together by player: one shuffle.
+    double_null = F.lit(None).cast("double")
+    rows = match_minutes.select(
+        "player_id",
+        F.col("minutes").cast("bigint").alias("minutes"),
+        double_null.alias("attended"),
+        double_null.alias("rpe"),
+        double_null.alias("attitude"),
+    ).unionByName(
+        attendance.select(
+            "player_id", F.lit(None).cast("bigint").alias("minutes"), "attended", "rpe", "attitude"
+        )
     )
-    training = grouped(
-        attendance,
+    per_player = grouped(
+        rows,
         ["player_id"],
+        F.sum("minutes").alias("minutes_played"),
         F.avg("attended").alias("attendance_pct"),
         F.avg("rpe").alias("avg_rpe"),
         F.avg("attitude").alias("avg_attitude"),
     )
     filled = (
         _roster(players, "name", "alias", "shirt_number")
-        .join(minutes, "player_id", "left")
-        .join(training, "player_id", "left")
+        .join(per_player, "player_id", "left")
         .select(
             "player_id",
             "name",
