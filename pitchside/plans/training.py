@@ -101,14 +101,15 @@ def training_outcome_detail(
     ``percent_autoscale``), with the largest attendance value deciding 'auto'.
     """
     results = _session_results(trainings, matches)
-    rows = attendance.join(results, "training_id", "left")
-    rated = join_nullsafe(
-        rows, callups.select("match_id", "player_id", "rating"), ["match_id", "player_id"], "left"
-    )
-    named = rated.join(
+    # Names and next matches are joined before the call-ups, so the only
+    # join that can repeat rows comes last and nothing is shuffled after it.
+    rows = attendance.join(
         players.select(F.col("id").alias("player_id"), "name", "alias", "shirt_number"),
         "player_id",
         "left",
+    ).join(results, "training_id", "left")
+    named = join_nullsafe(
+        rows, callups.select("match_id", "player_id", "rating"), ["match_id", "player_id"], "left"
     )
     if scale == "auto":
         named = join_scalar(
