@@ -12,10 +12,13 @@ join key here is a calendar date, so the work is split in two:
    dates in descending order finds the next right date. A month with no later
    right date takes the first right date of the nearest later month that has
    one; only that table of months uses an unpartitioned window.
-3. Equi-join the left rows to the resolved dates. The resolved table has one
-   row per distinct left date; its rows are counted first and it is
-   broadcast when small (``join_checked_broadcast``), so the left side is
-   never shuffled for this join, with a shuffle join beyond the limit.
+3. Equi-join the left rows to the resolved dates. Without ``by`` columns the
+   resolved table has one row per distinct date, and a date column has at
+   most 3,652,059 distinct values (0001-01-01 to 9999-12-31), a bound of
+   under 100 MB whatever the data, so it is broadcast and the left side is
+   not shuffled. With ``by`` columns the table grows with the groups; it is
+   counted first and broadcast only when small (``join_checked_broadcast``),
+   with a shuffle join beyond the limit.
 """
 
 from __future__ import annotations
@@ -105,6 +108,7 @@ def asof_forward(
         right.select(*by, F.col(right_date).alias("d"), F.col(right_id).alias("rid")),
         by,
     ).withColumnRenamed("rid", out_col)
-    return join_checked_broadcast(
-        left, mapping.withColumnRenamed("d", left_date), [*by, left_date], how
-    )
+    mapping = mapping.withColumnRenamed("d", left_date)
+    if not by:
+        return left.join(F.broadcast(mapping), [left_date], how)
+    return join_checked_broadcast(left, mapping, [*by, left_date], how)

@@ -22,8 +22,23 @@ from pitchside.sources.catalog import read_table
 from pitchside.streaming import reports as streams
 
 
-def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
+class _Tables:
+    """The season tables of one folder, each bound once per job call."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._bound: dict[str, DataFrame] = {}
+
+    def __call__(self, *names: str) -> list[DataFrame]:
+        for n in names:
+            if n not in self._bound:
+                self._bound[n] = read_table(self.spark, self.root, n)
+        return [self._bound[n] for n in names]
+
+
+def _t(spark: SparkSession, root: str | _Tables, *names: str) -> list[DataFrame]:
+    tables = root if isinstance(root, _Tables) else _Tables(spark, root)
+    return tables(*names)
 
 
 # Matches and teams.
@@ -174,11 +189,12 @@ def season_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
+    tables = _Tables(spark, root)
     return S.chart_series(
-        outcome_summary(spark, root),
-        player_season_stats(spark, root),
-        team_totals(spark, root),
-        training_by_outcome(spark, root),
+        outcome_summary(spark, tables),
+        player_season_stats(spark, tables),
+        team_totals(spark, tables),
+        training_by_outcome(spark, tables),
     )
 
 

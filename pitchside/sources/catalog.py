@@ -7,6 +7,7 @@ pruning and filter pushdown still reach the scan through the cast projection.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -78,11 +79,40 @@ def conform(df: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Source schemas read from Parquet footers, by path and modification time, so
+# that binding a table again does not read its footers again.
+_FOOTER_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+_FOOTER_LOCK = threading.Lock()
+
+
+def _modified(spark: SparkSession, path: str) -> int | None:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    return int(fs.getFileStatus(jvm_path).getModificationTime())
+
+
+def _source(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet data at ``path`` with the schema its footers declare."""
+    stamp = _modified(spark, path)
+    key = (path, stamp) if stamp is not None else None
+    with _FOOTER_LOCK:
+        known = _FOOTER_SCHEMAS.get(key) if key else None
+    if known is not None:
+        return spark.read.schema(known).parquet(path)
+    df = spark.read.parquet(path)
+    if key:
+        with _FOOTER_LOCK:
+            _FOOTER_SCHEMAS[key] = df.schema
+    return df
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Reads one season table with its declared schema (see ``conform``)."""
     path = table_path(root, table)
     try:
-        df = spark.read.parquet(path)
+        df = _source(spark, path)
     except AnalysisException as exc:
         raise TableLoadError(table, f"cannot read {path}: {exc.getMessage()}") from exc
     schema = SEASON_TABLES.get(table)
