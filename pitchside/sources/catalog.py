@@ -8,6 +8,7 @@ pruning and filter pushdown still reach the scan through the cast projection.
 from __future__ import annotations
 
 import threading
+from collections import OrderedDict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -80,8 +81,10 @@ def conform(df: DataFrame, table: str, schema: T.StructType) -> DataFrame:
 
 
 # Source schemas read from Parquet footers, by path and modification time, so
-# that binding a table again does not read its footers again.
-_FOOTER_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+# that binding a table again does not read its footers again. The most
+# recently used entries are kept, up to _FOOTER_CACHE_SIZE.
+_FOOTER_CACHE_SIZE = 1024
+_FOOTER_SCHEMAS: OrderedDict[tuple[str, int], T.StructType] = OrderedDict()
 _FOOTER_LOCK = threading.Lock()
 
 
@@ -99,12 +102,16 @@ def _source(spark: SparkSession, path: str) -> DataFrame:
     key = (path, stamp) if stamp is not None else None
     with _FOOTER_LOCK:
         known = _FOOTER_SCHEMAS.get(key) if key else None
+        if known is not None:
+            _FOOTER_SCHEMAS.move_to_end(key)
     if known is not None:
         return spark.read.schema(known).parquet(path)
     df = spark.read.parquet(path)
     if key:
         with _FOOTER_LOCK:
             _FOOTER_SCHEMAS[key] = df.schema
+            while len(_FOOTER_SCHEMAS) > _FOOTER_CACHE_SIZE:
+                _FOOTER_SCHEMAS.popitem(last=False)
     return df
 
 
