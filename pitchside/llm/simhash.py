@@ -74,6 +74,11 @@ def _ball(max_distance: int) -> list[tuple[int, int]]:
     return ball
 
 
+def _differing(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Number of differing bits; of a signed number, only the absolute value's bits would count."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _spanning(values: list[int], max_distance: int) -> Iterator[tuple[int, int]]:
     """Links that join whatever the links within ``max_distance`` bits join, one fewer than the values at most."""
     rest = np.array(values, np.int64)
@@ -81,7 +86,7 @@ def _spanning(values: list[int], max_distance: int) -> Iterator[tuple[int, int]]
         edge, rest = [rest[0]], rest[1:]
         while edge and len(rest):
             value = edge.pop()
-            near = np.bitwise_count(rest ^ value) <= max_distance
+            near = _differing(rest, value) <= max_distance
             found, rest = rest[near], rest[~near]
             edge += list(found)
             yield from ((int(value), int(other)) for other in found)
@@ -99,7 +104,7 @@ def _links(max_distance: int):
             sizes = np.diff(np.r_[starts, last])
             two = starts[sizes == 2]
             a, b = values[two], values[two + 1]
-            close = np.bitwise_count(a ^ b) <= max_distance
+            close = _differing(a, b) <= max_distance
             more = [
                 link
                 for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True)

@@ -26,9 +26,12 @@ from pitchside.llm.labelled import logistic, logistic_fit, training_sample
 TRAINING_ROWS = 20_000
 MOST_STEMS = 20_000
 STEM_LETTERS = 4
-# Weight of the prior in documents, and the least evidence in standard deviations.
+# The prior: occurrences shared out as in all documents, and as many more for every
+# stem alike, so that a stem met once or twice stays near 0. Then the least evidence,
+# in standard deviations.
 PRIOR = 1000.0
-LEAST_DEVIATIONS = 2.0
+PRIOR_EACH = 0.5
+LEAST_DEVIATIONS = 3.5
 # What a word without a score of its own adds.
 OTHER_WORD = -0.2
 # Segments of which chance would give a clean text fewer than this are significant.
@@ -121,11 +124,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         .groupBy("stem")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
-    total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    toxic_total, clean_total = (float(x or 0) for x in total)
-    prior = F.lit(PRIOR) * (F.col("toxic") + F.col("clean")) / max(1.0, toxic_total + clean_total)
+    total = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    toxic_total, clean_total, different = (float(x or 0) for x in total)
+    prior = PRIOR_EACH + PRIOR * (F.col("toxic") + F.col("clean")) / max(1.0, toxic_total + clean_total)
     t, c = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(t / (toxic_total + PRIOR - t)) - F.log(c / (clean_total + PRIOR - c))
+    whole = PRIOR + PRIOR_EACH * different
+    odds = F.log(t / (toxic_total + whole - t)) - F.log(c / (clean_total + whole - c))
     scored = (
         counts.where("toxic > 0")
         .select("stem", "clean", odds.alias("odds"), (odds / F.sqrt(1 / t + 1 / c)).alias("deviations"))
