@@ -16,9 +16,9 @@ join key here is a calendar date, so the work is split in two:
    resolved table has one row per distinct date, and a date column has at
    most 3,652,059 distinct values (0001-01-01 to 9999-12-31), a bound of
    under 100 MB whatever the data, so it is broadcast and the left side is
-   not shuffled. With ``by`` columns the table grows with the groups; it is
-   counted first and broadcast only when small (``join_checked_broadcast``),
-   with a shuffle join beyond the limit.
+   not shuffled. Other types have no such bound and are refused. With ``by``
+   columns the table grows with the groups, and adaptive execution chooses the
+   join from its measured size.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from pitchside.operators.joins import join_checked_broadcast
+from pyspark.sql import types as T
 
 
 def _month(c: str) -> F.Column:
@@ -102,6 +101,9 @@ def asof_forward(
     ``by`` columns, when given, must be equal on both sides. ``how='left'``
     keeps left rows without a match (null ``out_col``); ``'inner'`` drops them.
     """
+    for side, column in ((left, left_date), (right, right_date)):
+        if not isinstance(side.schema[column].dataType, T.DateType):
+            raise TypeError(f"{column!r} must be a date, not {side.schema[column].dataType.simpleString()}")
     by = list(by)
     mapping = next_date_map(
         left.select(*by, F.col(left_date).alias("d")),
@@ -111,4 +113,4 @@ def asof_forward(
     mapping = mapping.withColumnRenamed("d", left_date)
     if not by:
         return left.join(F.broadcast(mapping), [left_date], how)
-    return join_checked_broadcast(left, mapping, [*by, left_date], how)
+    return left.join(mapping, [*by, left_date], how)

@@ -44,25 +44,3 @@ def join_nullsafe(
         cond = term if cond is None else cond & term
     out = left.join(renamed, cond, how)
     return out.drop(*[f"__r_{k}" for k in keys])
-
-
-# Largest row count broadcast on a measured check (one row per distinct date,
-# for example, stays far below it).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def join_checked_broadcast(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Joins ``right`` by broadcast when it has at most ``max_rows`` rows, else by shuffle.
-
-    The row count is measured first (a small job over ``right``), so the
-    broadcast never depends on an estimate; beyond the limit the join falls
-    back to a plain shuffle join.
-    """
-    small = right.limit(max_rows + 1).count() <= max_rows
-    return left.join(F.broadcast(right) if small else right, list(on), how)

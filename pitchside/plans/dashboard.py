@@ -2,10 +2,11 @@
 
 Loads the eight season tables, builds every report the page shows and
 writes, for each, the shown table (its display form), plus the chart series
-and the season figures. Each output is published as a new version that
-becomes current only when fully written (``pitchside.sources.sink.publish``),
+and the season figures. Each output replaces the earlier one
+only when fully written (``pitchside.sources.sink.publish``),
 so a rerun replaces each output whole and a stopped run leaves no partial
-output. A table that cannot be loaded fails exactly the outputs that read it.
+output. A table that cannot be loaded fails exactly the outputs that read it; the
+reasons are logged and kept next to the outputs, in ``_errors``.
 
 The player season table and the training means feed two outputs each; each is
 computed once and written as a work table under the output folder, which both
@@ -15,6 +16,7 @@ work folder when it ends.
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from collections.abc import Callable
@@ -28,7 +30,8 @@ from pitchside.plans import matches as M
 from pitchside.plans import players as P
 from pitchside.plans import season as S
 from pitchside.plans import training as T
-from pitchside.sources.catalog import Catalog, load_tables
+from pitchside.sources import snapshot
+from pitchside.sources.catalog import READ_ERRORS, Catalog, TableLoadError, load_tables
 from pitchside.sources.sink import publish
 
 
@@ -145,6 +148,16 @@ OUTPUTS: dict[str, tuple[tuple[str, ...], Builder]] = {
 }
 
 
+# Grouped outputs are written in the order of their keys.
+ORDER: dict[str, tuple[str, ...]] = {
+    "outcome_summary": ("outcome",),
+    "team_totals": ("team_id",),
+    "player_match_minutes": ("player_id", "match_id"),
+}
+
+_log = logging.getLogger(__name__)
+
+
 @dataclass
 class DashboardRun:
     """What a run wrote: (output, rows) per published output, and the failures."""
@@ -180,20 +193,36 @@ def season_dashboard_run(
     work = f"{out_root.rstrip('/')}/_work/{uuid.uuid4().hex}"
     inputs = Inputs(spark, catalog, work)
 
-    def one(item):
+    def one(item: tuple[str, Builder]) -> None:
         name, build = item
-        return name, publish(build(inputs), out_root, name)
+        try:
+            shown = build(inputs)
+            run.paths[name], rows = publish(shown.orderBy(*ORDER[name]) if name in ORDER else shown, out_root, name)
+            run.written.append((name, rows))
+        except (*READ_ERRORS, TableLoadError, OSError) as exc:
+            run.errors[name] = f"output {name!r}: {exc}"
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
-            for name, (path, rows) in pool.map(one, todo):
-                run.written.append((name, rows))
-                run.paths[name] = path
+            list(pool.map(one, todo))
     finally:
         _remove_own_folder(spark, work)
+    for message in run.errors.values():
+        _log.error(message)
+    publish(spark.createDataFrame(list(run.errors.items()), "output string, error string"), out_root, "_errors")
     return run
 
 
+def season_dashboard_from_snapshot(
+    spark: SparkSession, source_root: str, snapshots: str, out_root: str, max_age_seconds: float = snapshot.MAX_AGE_SECONDS
+) -> DashboardRun:
+    """The same outputs from the snapshot in use, so that all show one state of the source.
+
+    A snapshot older than ``max_age_seconds`` is replaced by a new copy first.
+    """
+    return season_dashboard_run(spark, snapshot.refresh(spark, source_root, snapshots, max_age_seconds).path, out_root)
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes the work folder this run created (and only that)."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,7 +7,10 @@ over views named like the tables; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions import classify_outcome
@@ -397,3 +400,103 @@ from (select lower(trim(regexp_replace(opponent, '\s+', ' ', 'g'))) as opponent,
 where opponent is not null and opponent <> ''
 group by opponent
 """
+
+
+def opponent_results_unicode(matches: DataFrame) -> DataFrame:
+    """Results and goals per opponent, names compared without case, spacing or the form of their accents.
+
+    Names come out in lower case with single spaces and composed accents; null
+    names are left out. Rows are added up by stored name first, so only
+    distinct names pass through Python.
+    """
+
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        compose = lambda text: unicodedata.normalize("NFC", text)
+        return names.map(lambda name: compose(" ".join(compose(name).lower().split())))
+
+    win, loss, _ = MATCH_LABELS
+    outcome = classify_outcome("goals_for", "goals_against", MATCH_LABELS)
+    counts = {
+        "matches": F.lit(1),
+        "wins": (outcome == win).cast("int"),
+        "losses": (outcome == loss).cast("int"),
+        "draws": (~outcome.isin(win, loss)).cast("int"),
+        "goals_for": F.col("goals_for"),
+        "goals_against": F.col("goals_against"),
+    }
+    stored = (
+        matches.where(F.col("opponent").isNotNull())
+        .select("opponent", *[value.cast("bigint").alias(name) for name, value in counts.items()])
+        .groupBy("opponent")
+        .agg(*[F.sum(name).alias(name) for name in counts])
+    )
+    return (
+        stored.withColumn("opponent", plain("opponent"))
+        .groupBy("opponent")
+        .agg(*[sum0(name).cast("bigint").alias(name) for name in counts])
+    )
+
+
+def team_streaks(matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per team: its longest winning and unbeaten runs, and the run it is on now.
+
+    Matches run by date, then id; a missing score counts as a draw. A run's
+    length at a match is the match's number less that of the last match that
+    broke such a run.
+    """
+    win, loss, _ = MATCH_LABELS
+    order = Window.partitionBy("team_id").orderBy("match_date", "id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = lambda broken: F.col("number") - F.coalesce(F.max(F.when(broken, F.col("number"))).over(so_far), F.lit(0))
+    numbered = matches.where(F.col("team_id").isNotNull() & F.col("match_date").isNotNull()).select(
+        "team_id",
+        "match_date",
+        "id",
+        classify_outcome("goals_for", "goals_against", MATCH_LABELS).alias("outcome"),
+        F.row_number().over(order).cast("bigint").alias("number"),
+    )
+    runs = numbered.withColumn("changed", ~F.col("outcome").eqNullSafe(F.lag("outcome").over(order))).select(
+        "team_id",
+        "outcome",
+        "number",
+        since(F.col("outcome") != win).alias("wins"),
+        since(F.col("outcome") == loss).alias("unbeaten"),
+        (since(F.col("changed")) + 1).alias("same"),
+    )
+    return (
+        runs.groupBy("team_id")
+        .agg(
+            F.max("wins").alias("longest_win_run"),
+            F.max("unbeaten").alias("longest_unbeaten_run"),
+            F.max_by("outcome", "number").alias("current_outcome"),
+            F.max_by("same", "number").alias("current_run"),
+        )
+        .join(teams.select(F.col("id").alias("team_id"), "name"), "team_id", "left")
+        .select("team_id", "name", "longest_win_run", "longest_unbeaten_run", "current_outcome", "current_run")
+    )
+
+
+TEAM_STREAKS_SQL = """
+with m as (
+  select team_id, case when goals_for > goals_against then 'Ganado'
+                       when goals_for < goals_against then 'Perdido' else 'Empatado' end as outcome,
+         row_number() over (partition by team_id order by match_date, id) as n
+  from matches where team_id is not null and match_date is not null),
+r as (
+  select a.team_id, a.n as first, b.n as last,
+         count(*) filter (where x.outcome <> 'Ganado') as not_won,
+         count(*) filter (where x.outcome = 'Perdido') as lost,
+         count(distinct x.outcome) as kinds
+  from m a join m b on a.team_id = b.team_id and a.n <= b.n
+  join m x on x.team_id = a.team_id and x.n between a.n and b.n
+  group by 1, 2, 3),
+l as (select team_id, max(n) as n, max_by(outcome, n) as outcome from m group by 1)
+select l.team_id, any_value(t.name) as name,
+       coalesce(max(last - first + 1) filter (where not_won = 0), 0) as longest_win_run,
+       coalesce(max(last - first + 1) filter (where lost = 0), 0) as longest_unbeaten_run,
+       any_value(l.outcome) as current_outcome,
+       max(last - first + 1) filter (where kinds = 1 and last = l.n) as current_run
+from l join r using (team_id) left join teams t on t.id = l.team_id
+group by l.team_id
+"""

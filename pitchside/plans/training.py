@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import classify_outcome, percent_autoscale, round2
 from pitchside.operators.aggregates import grouped, sum0
-from pitchside.operators.asof import asof_forward
+from pitchside.operators.asof import asof_forward, next_date_map
 from pitchside.operators.joins import join_nullsafe, join_scalar
 from pitchside.schemas import TRAINING_LABELS
 
@@ -49,11 +49,11 @@ where t.training_date is not null
 
 def trainings_without_next_match(trainings: DataFrame, matches: DataFrame) -> DataFrame:
     """Sessions with no match on the same or a later date, undated sessions included."""
-    pairs = training_next_match(trainings, matches)
-    return (
-        trainings.select(F.col("id").alias("training_id"), "training_date")
-        .join(pairs, "training_id", "left_anti")
-    )
+    latest = matches.agg(F.max("match_date").alias("__latest"))
+    followed = F.coalesce(F.col("training_date") <= F.col("__latest"), F.lit(False))
+    return join_scalar(trainings.select(F.col("id").alias("training_id"), "training_date"), latest).where(
+        ~followed
+    ).select("training_id", "training_date")
 
 
 TRAININGS_WITHOUT_NEXT_MATCH_SQL = """
@@ -65,19 +65,25 @@ where t.training_date is null
 
 
 def _session_results(trainings: DataFrame, matches: DataFrame) -> DataFrame:
-    """(training_id, match_id, outcome) for sessions with a next match."""
+    """(training_id, match_id, outcome) for sessions with a next match.
+
+    Results are joined to the dates, not to the sessions: a season has few
+    match dates, and shuffling every session by its next match would put all
+    of them in a few tasks. Both broadcasts have one row per date at most.
+    """
+    dates = next_date_map(
+        trainings.select(F.col("training_date").alias("d")),
+        matches.select(F.col("match_date").alias("d"), F.col("id").alias("rid")),
+    )
+    results = F.broadcast(dates).join(matches, F.col("rid") == matches["id"]).select(
+        F.col("d").alias("training_date"),
+        F.col("rid").alias("match_id"),
+        classify_outcome("goals_for", "goals_against", TRAINING_LABELS).alias("outcome"),
+    )
     return (
-        training_next_match(trainings, matches)
-        .join(
-            matches.select(F.col("id").alias("match_id"), "goals_for", "goals_against"),
-            "match_id",
-            "left",
-        )
-        .select(
-            "training_id",
-            "match_id",
-            classify_outcome("goals_for", "goals_against", TRAINING_LABELS).alias("outcome"),
-        )
+        trainings.select(F.col("id").alias("training_id"), "training_date")
+        .join(F.broadcast(results), "training_date")
+        .select("training_id", "match_id", "outcome")
     )
 
 
@@ -214,19 +220,27 @@ def weighted_partials(
     matches: DataFrame,
     counts: DataFrame,
 ) -> DataFrame:
-    """Attendance partials with the next-match outcome and their weight.
+    """Attendance partials per next match and player, with its outcome and their weight.
 
     The weight is the number of detail rows an attendance row stands for:
     its call-ups for (next match, player), or 1 without one.
     """
     results = _session_results(trainings, matches)
-    rows = partials.join(results, "training_id", "left")
-    weighted = join_nullsafe(rows, counts, ["match_id", "player_id"], "left")
-    return weighted.select(
-        "player_id",
-        _draw_if_missing("outcome").alias("outcome"),
-        F.coalesce(F.col("callups"), F.lit(1)).alias("__w"),
-        *PARTIAL_SUMS,
+    # Grouping puts nulls together, as the detail rows do, and combines the
+    # many rows of the guest player before they are shuffled.
+    rows = partials.join(results, "training_id", "left").select(
+        "match_id", "player_id", "outcome", F.lit(None).cast("bigint").alias("callups"), *PARTIAL_SUMS
+    )
+    both = rows.unionByName(counts.select("match_id", "player_id", "callups"), allowMissingColumns=True)
+    return (
+        both.groupBy("match_id", "player_id")
+        .agg(
+            F.max("outcome").alias("outcome"),
+            F.coalesce(F.sum("callups"), F.lit(1)).alias("__w"),
+            *[F.sum(c).alias(c) for c in PARTIAL_SUMS],
+        )
+        .where(F.col("rows") > 0)
+        .select("player_id", _draw_if_missing("outcome").alias("outcome"), "__w", *PARTIAL_SUMS)
     )
 
 

@@ -99,6 +99,14 @@ def opponent_results(spark: SparkSession, root: str) -> DataFrame:
     return M.opponent_results(*_t(spark, root, "matches"))
 
 
+def opponent_results_unicode(spark: SparkSession, root: str) -> DataFrame:
+    return M.opponent_results_unicode(*_t(spark, root, "matches"))
+
+
+def team_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return M.team_streaks(*_t(spark, root, "matches", "teams"))
+
+
 def player_form_by_month(spark: SparkSession, root: str) -> DataFrame:
     return P.player_form_by_month(
         *_t(spark, root, "callups", "match_minutes", "match_actions", "matches")
@@ -272,6 +280,13 @@ def season_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.season_dashboard_run(spark, root, out).status(spark)
 
 
+def season_dashboard_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The season page from the snapshot that ``snapshot_refresh`` keeps."""
+    out = shared_folder(spark, "season_dashboard_from_snapshot", root)
+    snapshots = shared_folder(spark, "snapshot_refresh", root)
+    return dashboard.season_dashboard_from_snapshot(spark, root, snapshots, out).status(spark)
+
+
 # Streaming jobs: each keeps its checkpoints and state in the shared folder.
 
 

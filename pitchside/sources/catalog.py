@@ -7,15 +7,15 @@ pruning and filter pushdown still reach the scan through the cast projection.
 
 from __future__ import annotations
 
-import threading
-from collections import OrderedDict
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from pitchside.schemas import CATALOG_TABLES, SEASON_TABLES
 
@@ -39,6 +39,15 @@ _WIDENING = {
 }
 
 
+# What Spark raises for a missing path, and for files that it can't make sense of.
+READ_ERRORS = (PySparkException, Py4JError)
+
+
+def _reason(error: Exception) -> str:
+    """The first line of an error that says something."""
+    return next((line.strip() for line in str(error).splitlines() if line.strip()), type(error).__name__)
+
+
 class TableLoadError(Exception):
     """A source table could not be read with its declared columns and types."""
 
@@ -80,48 +89,13 @@ def conform(df: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# Source schemas read from Parquet footers, by path and modification time, so
-# that binding a table again does not read its footers again. The most
-# recently used entries are kept, up to _FOOTER_CACHE_SIZE.
-_FOOTER_CACHE_SIZE = 1024
-_FOOTER_SCHEMAS: OrderedDict[tuple[str, int], T.StructType] = OrderedDict()
-_FOOTER_LOCK = threading.Lock()
-
-
-def _modified(spark: SparkSession, path: str) -> int | None:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    return int(fs.getFileStatus(jvm_path).getModificationTime())
-
-
-def _source(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet data at ``path`` with the schema its footers declare."""
-    stamp = _modified(spark, path)
-    key = (path, stamp) if stamp is not None else None
-    with _FOOTER_LOCK:
-        known = _FOOTER_SCHEMAS.get(key) if key else None
-        if known is not None:
-            _FOOTER_SCHEMAS.move_to_end(key)
-    if known is not None:
-        return spark.read.schema(known).parquet(path)
-    df = spark.read.parquet(path)
-    if key:
-        with _FOOTER_LOCK:
-            _FOOTER_SCHEMAS[key] = df.schema
-            while len(_FOOTER_SCHEMAS) > _FOOTER_CACHE_SIZE:
-                _FOOTER_SCHEMAS.popitem(last=False)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Reads one season table with its declared schema (see ``conform``)."""
     path = table_path(root, table)
     try:
-        df = _source(spark, path)
-    except AnalysisException as exc:
-        raise TableLoadError(table, f"cannot read {path}: {exc.getMessage()}") from exc
+        df = spark.read.parquet(path)
+    except READ_ERRORS as exc:
+        raise TableLoadError(table, f"cannot read {path}: {_reason(exc)}") from exc
     schema = SEASON_TABLES.get(table)
     if schema is None:
         return df
@@ -159,34 +133,25 @@ def load_tables(
 
 
 def catalog_status(
-    spark: SparkSession, catalog: Catalog, names: Iterable[str] = CATALOG_TABLES
+    spark: SparkSession, catalog: Catalog, names: Iterable[str] = CATALOG_TABLES, parallel_tables: int = 4
 ) -> DataFrame:
     """One row per table: whether it loaded, its row count and the load error.
 
-    The row counts are distributed aggregates over each table, combined lazily
-    by a union of one-row frames.
+    Each table is counted by a job of its own, so files that can't be read
+    fail their table only.
     """
-    schema = "table_name string, loaded boolean, rows bigint, error string"
-    parts: list[DataFrame] = []
-    for name in names:
-        if name in catalog.tables:
-            parts.append(
-                catalog.tables[name]
-                .agg(F.count(F.lit(1)).alias("rows"))
-                .select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(True).alias("loaded"),
-                    F.col("rows"),
-                    F.lit(None).cast("string").alias("error"),
-                )
-            )
-        else:
-            message = catalog.errors.get(name, f"table {name!r}: not loaded")
-            parts.append(spark.createDataFrame([(name, False, None, message)], schema))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def status(name: str) -> tuple[str, bool, int | None, str | None]:
+        try:
+            return name, True, catalog[name].count(), None
+        except TableLoadError as exc:
+            return name, False, None, str(exc)
+        except READ_ERRORS as exc:
+            return name, False, None, str(TableLoadError(name, f"cannot be read: {_reason(exc)}"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        rows = list(pool.map(status, names))
+    return spark.createDataFrame(rows, "table_name string, loaded boolean, rows bigint, error string")
 
 
 def load_catalog(spark: SparkSession, root: str) -> tuple[Catalog, DataFrame]:

@@ -1,11 +1,9 @@
 """Writing finished reports so that other tools can read them.
 
 ``write_report`` writes a folder as Parquet or CSV and replaces its content.
-``publish`` writes a new version of an output and makes it current only once
-the data is fully written, so a stopped run never exposes a partial output:
-each version is its own folder, and an append-only version log names the
-current one. Appending one small file is an atomic commit in Spark's file
-commit protocol, on HDFS and object stores alike.
+``publish`` writes to a folder of its own first and moves it into place once
+the data is fully written, so a stopped run leaves the earlier output as it
+was. The output it replaces is moved aside, out of the folder that readers open.
 """
 
 from __future__ import annotations
@@ -13,10 +11,9 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 # CSV layout: a header row, fields quoted with '"', quotes doubled inside
 # quoted fields, \N for a null so that an empty string survives, and no
@@ -53,52 +50,28 @@ def read_report(
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-_LOG_SCHEMA = "version string, path string, rows bigint, committed_at double"
-
-
-def _log_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}/_versions"
-
-
 def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> tuple[str, int]:
-    """Writes ``df`` as a new version of output ``name`` under ``root`` and makes it current.
+    """Writes ``df`` and makes it the whole content of ``<root>/<name>``.
 
-    Returns the version folder and its row count. Earlier versions stay on
-    disk until a retention job removes them; readers only see the current one.
+    Returns that folder and the number of rows written. What it replaces stays
+    under ``<root>/_replaced`` until a retention job removes it.
     """
-    version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{name}/v={version}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    version = f"{name}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    root = root.rstrip("/")
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
-    writer.save(path)
-    spark = df.sparkSession
-    rows = spark.read.format(fmt).options(**(CSV_READ_OPTIONS if fmt == "csv" else {})).load(path).count()
-    entry = spark.createDataFrame([(version, path, rows, time.time())], _LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").json(_log_path(root, name))
-    return path, rows
+    writer.save(f"{root}/_unfinished/{version}")
 
-
-def current_version(spark: SparkSession, root: str, name: str) -> tuple[str, int] | None:
-    """The folder and row count of the current version of output ``name``, or None."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).json(_log_path(root, name))
-        latest = (
-            log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
-        )
-    except AnalysisException:
-        return None
-    if not latest:
-        return None
-    return latest[0]["path"], latest[0]["rows"]
-
-
-def read_current(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """The current version of output ``name``."""
-    found = current_version(spark, root, name)
-    if found is None:
-        raise FileNotFoundError(f"output {name!r} has no complete version under {root}")
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.options(**CSV_READ_OPTIONS)
-    return reader.load(found[0])
+    spark = df.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    current, aside = path(f"{root}/{name}"), path(f"{root}/_replaced/{version}")
+    files.mkdirs(aside.getParent())
+    had_one = files.exists(current) and files.rename(current, aside)
+    if not files.rename(path(f"{root}/_unfinished/{version}"), current):
+        if had_one:
+            files.rename(aside, current)
+        raise OSError(f"cannot move output {name!r} into place under {root}")
+    return f"{root}/{name}", written.get["rows"]

@@ -128,13 +128,7 @@ def test_asof_forward_property(spark, left_days, right_rows):
     assert {r.lid: r.match for r in got if r.match is not None} == _brute_force(lefts, rights)
 
 
-def test_checked_broadcast_falls_back_to_a_shuffle_join(spark):
-    from pitchside.operators.joins import join_checked_broadcast
-
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "k long, v string")
-    right = spark.createDataFrame([(1, 10), (2, 20)], "k long, w long")
-    small = join_checked_broadcast(left, right, ["k"], "left")
-    big = join_checked_broadcast(left, right, ["k"], "left", max_rows=1)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert sorted(small.collect()) == sorted(big.collect())
-    assert sorted((r.k, r.w) for r in big.collect()) == [(1, 10), (2, 20), (3, None)]
+def test_asof_refuses_timestamps(spark):
+    rows = spark.sql("select timestamp '2024-01-01 10:00:00' as t, 1L as id")
+    with pytest.raises(TypeError, match="must be a date"):
+        asof_forward(rows, "t", rows, "t", "id", "match")

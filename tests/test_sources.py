@@ -117,7 +117,7 @@ def test_dashboard_missing_table_fails_only_its_outputs(spark, tmp_path):
         "player_season_globals": 4,
         "season_kpis": 1,
     }
-    kpis = sink.read_current(spark, out, "season_kpis").collect()[0]
+    kpis = spark.read.parquet(f"{out}/season_kpis").collect()[0]
     assert (kpis.total_matches, kpis.avg_rpe) == (4, 6.5)
     # The run removes the work tables it wrote for outputs sharing a result.
     work = tmp_path / "out" / "_work"
@@ -131,9 +131,9 @@ def test_dashboard_rerun_replaces_each_output(spark, tmp_path):
     golden.write_season(spark, src, matches=golden.MATCHES[:2])
     run = dashboard.season_dashboard_run(spark, src, out)
     assert dict(run.written)["results_by_date"] == 2
-    assert sink.read_current(spark, out, "results_by_date").count() == 2
-    assert dict(run.written)["chart_series"] == sink.read_current(spark, out, "chart_series").count()
-    assert sink.read_current(spark, out, "training_outcome_detail").where(
+    assert spark.read.parquet(f"{out}/results_by_date").count() == 2
+    assert dict(run.written)["chart_series"] == spark.read.parquet(f"{out}/chart_series").count()
+    assert spark.read.parquet(f"{out}/training_outcome_detail").where(
         F.col("outcome").isNull()
     ).count() == 0
 
