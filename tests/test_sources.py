@@ -11,7 +11,7 @@ from pitchside.plans import dashboard
 from pitchside.plans import players as P
 from pitchside.schemas import MATCHES
 from pitchside.sources import sink, snapshot
-from pitchside.sources.catalog import load_catalog, read_table
+from pitchside.sources.catalog import TableLoadError, load_catalog, read_table
 from pitchside.sources.jdbc import scan_jdbc, write_jdbc
 from tests import golden
 from tests.oracle import rows_of, same_rows
@@ -146,3 +146,59 @@ def test_command_line_writes_a_job_result(spark, season_dir, tmp_path):
     assert main(["team_totals", season_dir, out, "--format", "csv"]) == 0
     back = spark.read.option("header", True).csv(out)
     assert sorted(r.matches for r in back.collect()) == ["1", "1", "2"]
+
+
+def _spoil(path: str) -> None:
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("no Parquet file")
+
+
+def test_unreadable_files_fail_their_table_only(spark, tmp_path):
+    root = golden.write_season(spark, str(tmp_path / "s"), skip=("matches",))
+    _spoil(f"{root}/matches.parquet")
+    _spoil(f"{root}/teams.parquet/part-99999.parquet")
+    rows = {r.table_name: r for r in load_catalog(spark, root)[1].collect()}
+    assert len(rows) == 10
+    for name in ("matches", "teams"):
+        assert not rows[name].loaded and rows[name].rows is None and name in rows[name].error
+    assert rows["players"].loaded and rows["players"].rows == 4
+
+    run = dashboard.season_dashboard_run(spark, root, str(tmp_path / "out"))
+    assert dict(run.written)["player_season_globals"] == 4
+    assert {"outcome_summary", "team_totals", "season_kpis"} <= set(run.errors)
+    stored = {r.output for r in spark.read.parquet(str(tmp_path / "out" / "_errors")).collect()}
+    assert stored == set(run.errors)
+
+
+def test_repaired_partition_is_read_with_its_new_schema(spark, tmp_path):
+    path = str(tmp_path / "teams.parquet")
+    spark.createDataFrame([(1,)], "id long").write.parquet(f"{path}/part=1")
+    with pytest.raises(TableLoadError, match="name"):
+        read_table(spark, str(tmp_path), "teams")
+    spark.createDataFrame([(1, "Alpha")], "id long, name string").write.mode("overwrite").parquet(f"{path}/part=1")
+    assert read_table(spark, str(tmp_path), "teams").collect() == [(1, "Alpha")]
+
+
+def test_failed_output_leaves_the_earlier_one(spark, tmp_path):
+    root = str(tmp_path)
+    good = spark.range(5)
+    assert sink.publish(good, root, "numbers") == (f"{root}/numbers", 5)
+    with pytest.raises(Exception, match="made to fail"):
+        sink.publish(good.select(F.expr("if(id > 3, raise_error('made to fail'), id)").alias("id")), root, "numbers")
+    assert spark.read.parquet(f"{root}/numbers").count() == 5
+    sink.publish(good.limit(2), root, "numbers")
+    assert spark.read.parquet(f"{root}/numbers").count() == 2
+
+
+def test_dashboard_from_snapshot_ignores_later_changes(spark, season_dir, tmp_path):
+    folders = season_dir, str(tmp_path / "snapshots"), str(tmp_path / "out")
+    before = dict(dashboard.season_dashboard_from_snapshot(spark, *folders).written)
+    spark.createDataFrame([(10, 1, None, 2, 1, None)], MATCHES).write.mode("overwrite").parquet(
+        f"{season_dir}/matches.parquet"
+    )
+    assert dict(dashboard.season_dashboard_from_snapshot(spark, *folders).written) == before
+    assert before["results_by_date"] == 4 and len(before) == 9
+    renewed = dashboard.season_dashboard_from_snapshot(spark, *folders, max_age_seconds=-1)
+    assert dict(renewed.written)["results_by_date"] == 1
+    minutes = spark.read.parquet(f"{folders[2]}/player_match_minutes")
+    assert minutes.count() == dict(renewed.written)["player_match_minutes"]
