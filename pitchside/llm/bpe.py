@@ -36,10 +36,10 @@ WORDS = regex.compile(
 PARTS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Characters of text encoded at once, and parts remembered before starting afresh.
-SLICE_CHARS = 12 << 20
-REMEMBERED = 600_000
+SLICE_CHARS = 8 << 20
+REMEMBERED = 400_000
 # Tokens or bytes put together at once.
-JOINED = 4 << 20
+JOINED = 1 << 20
 
 # In a row of tokens: past a word's end, and merged into the token before.
 END, GONE = 65535, 65534
@@ -277,7 +277,7 @@ def decode(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:
         pairs = BytePairs(shared.value)
         for batch in batches:
             sizes = [n or 0 for n in pc.list_value_length(batch.column(1)).to_pylist()]
-            for a, b in slices(sizes, JOINED // 4):
+            for a, b in slices(sizes, JOINED):
                 rows = batch.slice(a, b - a)
                 flat = rows.column(1).flatten().to_numpy()
                 texts = pairs.decode(Ragged(flat, np.r_[0, np.cumsum(sizes[a:b], dtype=np.int64)]))
