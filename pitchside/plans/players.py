@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions import fill_zero, minutes_share, percent_autoscale
+from pitchside.functions import classify_outcome, fill_zero, minutes_share, percent_autoscale
 from pitchside.operators.aggregates import (
     action_counts,
     counted_actions,
@@ -21,7 +21,7 @@ from pitchside.operators.aggregates import (
 )
 from pitchside.operators.joins import join_scalar
 from pitchside.operators.topk import top_k_with_ties
-from pitchside.schemas import ACTION_CODES, GOAL_CODE, MATCH_MINUTES_LENGTH
+from pitchside.schemas import ACTION_CODES, GOAL_CODE, MATCH_LABELS, MATCH_MINUTES_LENGTH
 
 ACTION_MEASURES = [name for name, _ in ACTION_CODES]
 
@@ -558,8 +558,10 @@ def player_season_globals(
         )
     )
     if scale == "auto":
-        column_max = filled.agg(F.max("attendance_pct").alias("__max"))
-        filled = join_scalar(filled, column_max)
+        # Taking the other measures along keeps this aggregation the same as
+        # the report's own, so Spark runs it once for both.
+        largest = F.max(F.struct("attendance_pct", "minutes_played", "avg_rpe", "avg_attitude"))
+        filled = join_scalar(filled, filled.agg(largest["attendance_pct"].alias("__max")))
     else:
         filled = filled.withColumn("__max", F.lit(None).cast("double"))
     return filled.select(
@@ -594,3 +596,51 @@ select player_id, name, alias, shirt_number, minutes_played,
        avg_rpe, avg_attitude
 from g
 """
+
+
+def player_pair_results(match_minutes: DataFrame, matches: DataFrame) -> DataFrame:
+    """How the matches ended that two players both played in, for every such pair.
+
+    Players are paired within a match, where there are only as many as a
+    squad has; stints of one player in a match count once.
+    """
+    win, loss, draw = MATCH_LABELS
+    played = (
+        match_minutes.where(F.col("player_id").isNotNull() & F.col("match_id").isNotNull())
+        .select("match_id", "player_id")
+        .distinct()
+    )
+    results = matches.select(
+        F.col("id").alias("match_id"), classify_outcome("goals_for", "goals_against", MATCH_LABELS).alias("outcome")
+    )
+    pairs = (
+        played.withColumnRenamed("player_id", "player_a")
+        .join(results, "match_id")
+        .join(played.withColumnRenamed("player_id", "player_b"), "match_id")
+        .where("player_a < player_b")
+    )
+    return pairs.groupBy("player_a", "player_b").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("outcome") == win).alias("wins"),
+        F.count_if(F.col("outcome") == loss).alias("losses"),
+        F.count_if(F.col("outcome") == draw).alias("draws"),
+    )
+
+
+PLAYER_PAIR_RESULTS_SQL = """
+with s as (select distinct player_id, match_id from match_minutes)
+select a.player_id as player_a, b.player_id as player_b, count(*) as matches,
+       count(*) filter (where m.goals_for > m.goals_against) as wins,
+       count(*) filter (where m.goals_for < m.goals_against) as losses,
+       count(*) filter (where m.goals_for is null or m.goals_against is null
+                           or m.goals_for = m.goals_against) as draws
+from s a join s b on a.match_id = b.match_id and a.player_id < b.player_id
+join matches m on m.id = a.match_id
+group by a.player_id, b.player_id
+"""
+
+# The minutes table in the order of the season page, with each row's place.
+ORDERED_MATCH_MINUTES_SQL = f"""
+select row_number() over (order by player_id, match_id) as position, *
+from ({PLAYER_MATCH_MINUTES_SQL})
+"""

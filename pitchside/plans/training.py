@@ -13,14 +13,17 @@ repeated rows and without a hot key multiplying in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions import classify_outcome, percent_autoscale, round2
 from pitchside.operators.aggregates import grouped, sum0
 from pitchside.operators.asof import asof_forward, next_date_map
 from pitchside.operators.joins import join_nullsafe, join_scalar
-from pitchside.schemas import TRAINING_LABELS
+from pitchside.schemas import GUEST_PLAYER_ID, TRAINING_LABELS
+
+# What a coach notes about a player at a session.
+TRAINING_MEASURES = ("attended", "rpe", "attitude")
 
 
 def training_next_match(trainings: DataFrame, matches: DataFrame) -> DataFrame:
@@ -177,7 +180,7 @@ def attendance_partials(attendance: DataFrame) -> DataFrame:
 
     Each value is rounded to two decimals first, as the page shows it. Sums
     of these columns over any set of rows give that set's means, so they can
-    be combined across rows, groups and stream batches.
+    be combined across rows and groups.
     """
     att = F.col("attended")
 
@@ -191,7 +194,6 @@ def attendance_partials(attendance: DataFrame) -> DataFrame:
         round2(att * F.lit(100.0)).alias("att_pct_sum"),
         round2(att).alias("att_sum"),
         present(att).alias("att_n"),
-        att.alias("att_max"),
         round2("rpe").alias("rpe_sum"),
         present(F.col("rpe")).alias("rpe_n"),
         round2("attitude").alias("attitude_sum"),
@@ -202,23 +204,13 @@ def attendance_partials(attendance: DataFrame) -> DataFrame:
 PARTIAL_SUMS = ("rows", "att_pct_sum", "att_sum", "att_n", "rpe_sum", "rpe_n", "attitude_sum", "attitude_n")
 
 
-def combine_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds up attendance partials per key (null keys form their own group)."""
-    return partials.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in PARTIAL_SUMS], F.max("att_max").alias("att_max")
-    )
-
-
 def callup_counts(callups: DataFrame) -> DataFrame:
     """Call-ups per (match, player); null keys form their own groups, as null equals null."""
     return callups.groupBy("match_id", "player_id").agg(F.count(F.lit(1)).alias("callups"))
 
 
-def weighted_partials(
-    partials: DataFrame,
-    trainings: DataFrame,
-    matches: DataFrame,
-    counts: DataFrame,
+def weighted_attendance(
+    attendance: DataFrame, trainings: DataFrame, matches: DataFrame, callups: DataFrame
 ) -> DataFrame:
     """Attendance partials per next match and player, with its outcome and their weight.
 
@@ -228,10 +220,10 @@ def weighted_partials(
     results = _session_results(trainings, matches)
     # Grouping puts nulls together, as the detail rows do, and combines the
     # many rows of the guest player before they are shuffled.
-    rows = partials.join(results, "training_id", "left").select(
+    rows = attendance_partials(attendance).join(results, "training_id", "left").select(
         "match_id", "player_id", "outcome", F.lit(None).cast("bigint").alias("callups"), *PARTIAL_SUMS
     )
-    both = rows.unionByName(counts.select("match_id", "player_id", "callups"), allowMissingColumns=True)
+    both = rows.unionByName(callup_counts(callups), allowMissingColumns=True)
     return (
         both.groupBy("match_id", "player_id")
         .agg(
@@ -285,14 +277,6 @@ def largest_attended(attendance: DataFrame) -> DataFrame:
     return attendance.agg(F.max("attended").alias("__global_max"))
 
 
-def _weighted_attendance(
-    attendance: DataFrame, trainings: DataFrame, matches: DataFrame, callups: DataFrame
-) -> DataFrame:
-    return weighted_partials(
-        attendance_partials(attendance), trainings, matches, callup_counts(callups)
-    )
-
-
 def training_by_outcome(
     attendance: DataFrame,
     trainings: DataFrame,
@@ -308,7 +292,7 @@ def training_by_outcome(
     repeatedly. ``players`` only names rows in the detail report and does not
     change these means.
     """
-    weighted = _weighted_attendance(attendance, trainings, matches, callups)
+    weighted = weighted_attendance(attendance, trainings, matches, callups)
     return means_from_partials(weighted, ["outcome"], scale, largest_attended(attendance)).select(
         "outcome", "avg_attended_pct", "avg_rpe", "avg_attitude"
     )
@@ -339,7 +323,7 @@ def player_training_by_outcome(
     Rows without a player are grouped too, so that the percent scale is
     decided over all detail rows, and dropped afterwards.
     """
-    weighted = _weighted_attendance(attendance, trainings, matches, callups)
+    weighted = weighted_attendance(attendance, trainings, matches, callups)
     means = means_from_partials(
         weighted, ["player_id", "outcome"], scale, largest_attended(attendance)
     ).where(
@@ -442,3 +426,173 @@ left join attendance a on a.training_id = t.id
 where t.training_date is not null
 group by t.training_date
 """
+
+
+def player_workload_ratio(
+    attendance: DataFrame, trainings: DataFrame, acute_days: int = 7, chronic_days: int = 28
+) -> DataFrame:
+    """Per player and training day: the last week's exertion against the usual week's.
+
+    A day's load is the sum of the exertion the player reported that day. The
+    acute load covers ``acute_days`` calendar days up to and including the
+    day; the chronic load covers ``chronic_days`` and is scaled to the same
+    length. The ratio is null while the player's first training day is too
+    recent to fill the longer span, and where the chronic load is 0.
+    """
+    sessions = trainings.where(F.col("training_date").isNotNull()).select(
+        F.col("id").alias("training_id"), "training_date"
+    )
+    days = (
+        attendance.where(F.col("player_id").isNotNull())
+        .select("training_id", "player_id", "rpe")
+        .join(sessions, "training_id")
+        .groupBy("player_id", "training_date")
+        .agg(sum0("rpe").alias("day_load"))
+    )
+    player = Window.partitionBy("player_id")
+    by_day = player.orderBy(F.unix_date("training_date"))
+    covered = F.date_diff("training_date", F.min("training_date").over(player)) >= chronic_days - 1
+    return days.select(
+        "player_id",
+        "training_date",
+        "day_load",
+        F.sum("day_load").over(by_day.rangeBetween(1 - acute_days, 0)).alias("acute_load"),
+        (F.sum("day_load").over(by_day.rangeBetween(1 - chronic_days, 0)) * acute_days / chronic_days).alias(
+            "chronic_load"
+        ),
+        covered.alias("covered"),
+    ).select(
+        "player_id",
+        "training_date",
+        "day_load",
+        "acute_load",
+        "chronic_load",
+        F.when(F.col("covered") & (F.col("chronic_load") != 0), F.col("acute_load") / F.col("chronic_load")).alias(
+            "ratio"
+        ),
+    )
+
+
+PLAYER_WORKLOAD_RATIO_SQL = """
+with d as (
+  select a.player_id, t.training_date, coalesce(sum(a.rpe), 0) as day_load
+  from attendance a join trainings t on t.id = a.training_id
+  where a.player_id is not null and t.training_date is not null
+  group by a.player_id, t.training_date),
+w as (
+  select d.player_id, d.training_date, d.day_load,
+         sum(e.day_load) filter (where e.training_date > d.training_date - 7) as acute_load,
+         sum(e.day_load) filter (where e.training_date > d.training_date - 28) / 4 as chronic_load,
+         min(e.training_date) as first_date
+  from d join d e on e.player_id = d.player_id and e.training_date <= d.training_date
+  group by d.player_id, d.training_date, d.day_load)
+select player_id, training_date, day_load, acute_load, chronic_load,
+       case when chronic_load <> 0 and training_date - first_date >= 27
+            then acute_load / chronic_load end as ratio
+from w
+"""
+
+
+def team_training_effect(
+    attendance: DataFrame, trainings: DataFrame, callups: DataFrame, matches: DataFrame
+) -> DataFrame:
+    """Per team and training measure: its mean before wins, losses and draws, and its correlation with ratings.
+
+    A session counts towards the next match that the player was called up
+    for (earliest date on or after the session, lowest id on ties). The guest
+    placeholder stands for players of all teams and is left out, so what is
+    sorted together are one player's own sessions and matches.
+    """
+    win, loss, draw = TRAINING_LABELS
+    called = (
+        callups.where((F.col("player_id") != GUEST_PLAYER_ID) & F.col("match_id").isNotNull())
+        .groupBy("player_id", "match_id")
+        .agg(F.avg("rating").alias("rating"))
+        .join(
+            matches.where(F.col("match_date").isNotNull()).select(
+                F.col("id").alias("match_id"),
+                F.col("match_date").alias("date"),
+                "team_id",
+                classify_outcome("goals_for", "goals_against", TRAINING_LABELS).alias("outcome"),
+            ),
+            "match_id",
+        )
+        .select("player_id", "date", "match_id", F.struct("team_id", "outcome", "rating").alias("match"))
+    )
+    trained = (
+        attendance.where(F.col("player_id") != GUEST_PLAYER_ID)
+        .join(
+            trainings.where(F.col("training_date").isNotNull()).select(
+                F.col("id").alias("training_id"), F.col("training_date").alias("date")
+            ),
+            "training_id",
+        )
+        .select("player_id", "date", *TRAINING_MEASURES)
+    )
+    # From the last day back to the first, a session follows its next match.
+    back = Window.partitionBy("player_id").orderBy(F.desc("date"), F.desc_nulls_last("match_id"))
+    following = F.last("match", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (
+        called.unionByName(trained, allowMissingColumns=True)
+        .withColumn("next", following)
+        .where(F.col("match_id").isNull() & F.col("next.team_id").isNotNull())
+        .select("next.*", *TRAINING_MEASURES)
+    )
+
+    def effect(measure: str) -> F.Column:
+        value, rating = F.col(measure), F.col("rating")
+        rated_value, valued_rating = F.when(rating.isNotNull(), value), F.when(value.isNotNull(), rating)
+        varies = (F.min(rated_value) < F.max(rated_value)) & (F.min(valued_rating) < F.max(valued_rating))
+        # corr() fails on constant values, whatever condition it stands under.
+        correlation = F.covar_pop(rated_value, valued_rating) / (
+            F.stddev_pop(rated_value) * F.stddev_pop(valued_rating)
+        )
+        mean = lambda outcome: F.avg(F.when(F.col("outcome") == outcome, value))
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("value_count"),
+            mean(win).alias("avg_before_win"),
+            mean(loss).alias("avg_before_loss"),
+            mean(draw).alias("avg_before_draw"),
+            F.when(varies, correlation).alias("rating_correlation"),
+        )
+
+    return (
+        rows.groupBy("team_id")
+        .agg(F.array(*[effect(measure) for measure in TRAINING_MEASURES]).alias("effects"))
+        .select("team_id", F.inline("effects"))
+    )
+
+
+TEAM_TRAINING_EFFECT_SQL = """
+with c as (
+  select c.player_id, m.id as match_id, m.match_date, m.team_id, avg(c.rating) as rating,
+         case when m.goals_for > m.goals_against then 'win'
+              when m.goals_for < m.goals_against then 'loss' else 'draw' end as outcome
+  from callups c join matches m on m.id = c.match_id
+  where c.player_id <> 100 and m.match_date is not null
+  group by all),
+s as (
+  select a.player_id, t.training_date, a.attended, a.rpe, a.attitude,
+         row_number() over () as row
+  from attendance a join trainings t on t.id = a.training_id
+  where a.player_id <> 100 and t.training_date is not null),
+n as (
+  select s.row, arg_min(c, (c.match_date, c.match_id)) as c
+  from s join c on c.player_id = s.player_id and c.match_date >= s.training_date
+  group by s.row),
+v as (
+  select n.c.team_id as team_id, n.c.outcome as outcome, n.c.rating as rating, x.measure, x.value
+  from n join (select row, 'attended' as measure, attended as value from s
+               union all select row, 'rpe', rpe from s
+               union all select row, 'attitude', attitude from s) x on x.row = n.row
+  where n.c.team_id is not null)
+select team_id, measure, count(value) as value_count,
+       avg(value) filter (where outcome = 'win') as avg_before_win,
+       avg(value) filter (where outcome = 'loss') as avg_before_loss,
+       avg(value) filter (where outcome = 'draw') as avg_before_draw,
+       case when count(distinct value) filter (where rating is not null) > 1
+             and count(distinct rating) filter (where value is not null) > 1
+            then corr(value, rating) end as rating_correlation
+from v group by team_id, measure
+"""

@@ -11,11 +11,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.plans import dashboard, display
+from pitchside.operators.ordering import numbered
+from pitchside.plans import audit, dashboard, display
 from pitchside.plans import matches as M
 from pitchside.plans import players as P
 from pitchside.plans import season as S
 from pitchside.plans import training as T
+from pitchside.schemas import SEASON_TABLES
 from pitchside.sources import catalog as catalog_src
 from pitchside.sources import sink, snapshot
 from pitchside.sources.catalog import read_table
@@ -92,9 +94,6 @@ def team_action_counts(spark: SparkSession, root: str) -> DataFrame:
     return M.team_action_counts(*_t(spark, root, "match_actions", "matches", "teams"))
 
 
-# Players.
-
-
 def opponent_results(spark: SparkSession, root: str) -> DataFrame:
     return M.opponent_results(*_t(spark, root, "matches"))
 
@@ -107,6 +106,9 @@ def team_streaks(spark: SparkSession, root: str) -> DataFrame:
     return M.team_streaks(*_t(spark, root, "matches", "teams"))
 
 
+# Players.
+
+
 def player_form_by_month(spark: SparkSession, root: str) -> DataFrame:
     return P.player_form_by_month(
         *_t(spark, root, "callups", "match_minutes", "match_actions", "matches")
@@ -152,6 +154,10 @@ def player_team_callups(spark: SparkSession, root: str) -> DataFrame:
     return P.player_team_callups(*_t(spark, root, "callups", "matches", "teams"))
 
 
+def player_pair_results(spark: SparkSession, root: str) -> DataFrame:
+    return P.player_pair_results(*_t(spark, root, "match_minutes", "matches"))
+
+
 def player_season_globals(spark: SparkSession, root: str) -> DataFrame:
     return P.player_season_globals(*_t(spark, root, "players", "match_minutes", "attendance"))
 
@@ -189,6 +195,14 @@ def training_load_by_date(spark: SparkSession, root: str) -> DataFrame:
     return T.training_load_by_date(*_t(spark, root, "trainings", "attendance"))
 
 
+def player_workload_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return T.player_workload_ratio(*_t(spark, root, "attendance", "trainings"))
+
+
+def team_training_effect(spark: SparkSession, root: str) -> DataFrame:
+    return T.team_training_effect(*_t(spark, root, "attendance", "trainings", "callups", "matches"))
+
+
 # Season figures and charts.
 
 
@@ -270,6 +284,19 @@ def write_report(spark: SparkSession, root: str) -> DataFrame:
     return sink.read_report(spark, path, schema, "csv")
 
 
+def order_report(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the minutes per player and match in the season page's order, with each row's place."""
+    ordered = numbered(player_match_minutes(spark, root), "player_id", "match_id")
+    path, _ = sink.publish(ordered, shared_folder(spark, "order_report", root), "player_match_minutes")
+    return spark.read.parquet(path)
+
+
+def season_data_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Counts rows that fail a check and sets them aside in the job's folder."""
+    tables = dict(zip(SEASON_TABLES, _t(spark, root, *SEASON_TABLES), strict=True))
+    return audit.season_data_audit(spark, tables, shared_folder(spark, "season_data_audit", root))
+
+
 def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     folder = shared_folder(spark, "snapshot_refresh", root)
     return snapshot.snapshot_status(spark, snapshot.refresh(spark, root, folder))

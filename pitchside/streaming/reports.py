@@ -6,13 +6,14 @@ answers from that state with the same assembly code as the batch report:
 
 * outcome and team counts: one aggregate per label or team;
 * player season table: per-player call-up sums and event counts, per
-  (player, match) minutes, and the set of match ids; the distinct counts are
-  taken when answering, over the per-pair state;
+  (player, match) minutes, and the landed match ids; matches are counted when
+  answering;
 * next match of a session: per-date lowest match id and the landed sessions;
   the as-of join runs over that state when answering, so a match arriving
   after the sessions it follows revises their pairing;
-* training by outcome: attendance partial sums per (session, player) and
-  call-up counts per (match, player), weighted when answering.
+* training by outcome: landed rows, reported on when answering. A player has
+  about one row per session and per match, so state per key would be as large
+  as the tables.
 
 Every function runs its streams until all available input is processed and
 returns the current result as a DataFrame. Calling it again after new files
@@ -134,22 +135,22 @@ def stream_player_season_stats(
         .groupBy("player_id")
         .agg(*action_count_columns())
     )
-    match_ids = matches.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+    match_ids = matches.select("id")
+    match_log = Changelog(state, "matches")
 
     logs = {
         "callups": (Changelog(state, "callup_sums"), callup_sums, ["player_id"]),
         "minutes": (Changelog(state, "pair_minutes"), pair_minutes, ["player_id", "match_id"]),
         "events": (Changelog(state, "event_counts"), event_counts, ["player_id"]),
-        "matches": (Changelog(state, "match_ids"), match_ids, ["id"]),
     }
-    run_to_end([log.track(df) for log, df, _ in logs.values()])
+    run_to_end([match_log.land(match_ids), *[log.track(df) for log, df, _ in logs.values()]])
     cur = {k: _current(spark, log, keys, df.schema) for k, (log, df, keys) in logs.items()}
 
     minutes_part = cur["minutes"].groupBy("player_id").agg(
         F.sum("minutes").cast("bigint").alias("total_minutes"),
         F.count(F.lit(1)).alias("matches_played"),
     )
-    n_matches = cur["matches"].agg(F.count(F.lit(1)).alias("__n_matches"))
+    n_matches = match_log.rows(spark, match_ids.schema).agg(F.count(F.lit(1)).alias("__n_matches"))
     return P.season_stats_from_parts(
         read_table(spark, source, "players"),
         P.combine_parts(cur["callups"], minutes_part, cur["events"]),
@@ -192,35 +193,12 @@ def stream_training_by_outcome(
     matches = read_stream(spark, source, "matches", max_files_per_trigger)
     callups = read_stream(spark, source, "callups", max_files_per_trigger)
 
-    partials = T.combine_partials(T.attendance_partials(attendance), ["training_id", "player_id"])
-    counts = T.callup_counts(callups)
-    sessions = trainings.select("id", "training_date")
-    scores = matches.select("id", "match_date", "goals_for", "goals_against")
-
-    logs = {
-        "partials": Changelog(state, "attendance_partials"),
-        "counts": Changelog(state, "callup_counts"),
-        "sessions": Changelog(state, "sessions"),
-        "matches": Changelog(state, "matches"),
+    rows = {
+        "attendance": attendance,
+        "sessions": trainings.select("id", "training_date"),
+        "matches": matches.select("id", "match_date", "goals_for", "goals_against"),
+        "callups": callups.select("match_id", "player_id"),
     }
-    run_to_end(
-        [
-            logs["partials"].track(partials),
-            logs["counts"].track(counts),
-            logs["sessions"].land(sessions),
-            logs["matches"].land(scores),
-        ]
-    )
-    current_partials = _current(
-        spark, logs["partials"], ["training_id", "player_id"], partials.schema
-    )
-    weighted = T.weighted_partials(
-        current_partials,
-        logs["sessions"].rows(spark, sessions.schema),
-        logs["matches"].rows(spark, scores.schema),
-        _current(spark, logs["counts"], ["match_id", "player_id"], counts.schema),
-    )
-    largest = current_partials.agg(F.max("att_max").alias("__global_max"))
-    return T.means_from_partials(weighted, ["outcome"], "auto", largest).select(
-        "outcome", "avg_attended_pct", "avg_rpe", "avg_attitude"
-    )
+    logs = {name: Changelog(state, name) for name in rows}
+    run_to_end([logs[name].land(df) for name, df in rows.items()])
+    return T.training_by_outcome(*[logs[name].rows(spark, df.schema) for name, df in rows.items()])

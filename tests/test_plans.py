@@ -19,7 +19,8 @@ REPORTS = [
     "uncalled_players_with_minutes", "player_team_callups", "player_season_globals",
     "training_next_match", "trainings_without_next_match", "training_outcome_detail",
     "training_by_outcome", "player_training_by_outcome", "attendance_by_training",
-    "training_load_by_date", "season_kpis", "chart_series", "player_season_stats_display",
+    "training_load_by_date", "player_workload_ratio", "team_training_effect",
+    "player_pair_results", "season_kpis", "chart_series", "player_season_stats_display",
 ]
 
 
@@ -68,6 +69,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<player_id:bigint,action:string>" in text
 
 
+def test_season_globals_scan_attendance_once(spark, data_dir):
+    df = runs.player_season_globals(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("attended:double") == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     root = f"{data_dir}/odd"
     names = ("players", "match_minutes", "match_actions", "callups", "matches")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from pitchside import runs
-from pitchside.plans import display, matches, players, season, training
+from pitchside.plans import audit, display, matches, players, season, training
 from tests.oracle import rows_of, run_sql, same_rows
 
 CASES = {
@@ -58,6 +58,11 @@ CASES = {
     "training_load_by_date": (runs.training_load_by_date, training.TRAINING_LOAD_BY_DATE_SQL),
     "season_kpis": (runs.season_kpis, season.SEASON_KPIS_SQL),
     "chart_series": (runs.chart_series, season.CHART_SERIES_SQL),
+    "player_workload_ratio": (runs.player_workload_ratio, training.PLAYER_WORKLOAD_RATIO_SQL),
+    "team_training_effect": (runs.team_training_effect, training.TEAM_TRAINING_EFFECT_SQL),
+    "player_pair_results": (runs.player_pair_results, players.PLAYER_PAIR_RESULTS_SQL),
+    "order_report": (runs.order_report, players.ORDERED_MATCH_MINUTES_SQL),
+    "season_data_audit": (runs.season_data_audit, audit.SEASON_DATA_AUDIT_SQL),
     "outcome_summary_display": (runs.outcome_summary_display, display.OUTCOME_SUMMARY_DISPLAY_SQL),
     "player_season_stats_display": (
         runs.player_season_stats_display,

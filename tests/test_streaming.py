@@ -2,12 +2,15 @@
 
 Each source table is split in row order into three files. A stream first
 sees only the first file of every table, is stopped, then the other files
-arrive and the stream is started again from its checkpoint. A third run with
-nothing new must not change the result.
+arrive and the stream is started again from its checkpoint. A third run, after
+a stop between writing the last batch and committing it, must count every row
+once.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +33,16 @@ def _split(spark, source: str, target: str, part: int) -> None:
         chunk.coalesce(1).write.mode("append").parquet(f"{target}/{name}.parquet")
 
 
+def _forget_last_commits(state: str) -> int:
+    """Puts every query back to where its last batch was written but not committed."""
+    folders = list(Path(state).glob("*/_checkpoint/commits"))
+    for folder in folders:
+        last = max((f for f in folder.iterdir() if f.name.isdigit()), key=lambda f: int(f.name))
+        last.unlink()
+        (folder / f".{last.name}.crc").unlink(missing_ok=True)
+    return len(folders)
+
+
 CASES = {
     "stream_outcome_summary": runs.outcome_summary,
     "stream_player_action_counts": runs.player_action_counts,
@@ -48,13 +61,14 @@ def test_stream_ends_equal_to_batch(spark, data_dir, tmp_path, name):
     job = getattr(streams, name)
     _split(spark, source, target, 0)
     first = job(spark, target, state, max_files_per_trigger=1)
-    assert first.count() >= 0
+    assert first.count() > 0
     _split(spark, source, target, 1)
     _split(spark, source, target, 2)
     final = job(spark, target, state, max_files_per_trigger=1)
     expected = CASES[name](spark, source)
     assert final.columns == expected.columns
     assert same_rows(rows_of(final), rows_of(expected)) is None
+    assert _forget_last_commits(state) > 0
     again = job(spark, target, state, max_files_per_trigger=1)
     assert same_rows(rows_of(again), rows_of(expected)) is None
 
