@@ -90,15 +90,19 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _address(value: Column, key: str) -> Column:
-    """Two numbers are shifted at a time, each within 0 to 255."""
+    """Two numbers are shifted at a time, each among those of 0 to 255 with as many digits."""
     parts = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     text = lambda pair: F.array_join(pair, ".")
+    within = lambda x, by, first, after: (x - first + by) % (after - first) + first
+    moved = lambda x, by: F.when(x < 10, within(x, by, 0, 10)).when(x < 100, within(x, by, 10, 100)).otherwise(
+        within(x, by, 100, 256)
+    )
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)),
         F.struct(F.slice(parts, 1, 2).alias("left"), F.slice(parts, 3, 2).alias("right")),
         lambda s, turn: F.struct(
             s["right"].alias("left"),
-            F.transform(s["left"], lambda x, i: (x + _byte(_digest(key, turn, text(s["right"])), i)) % 256).alias("right"),
+            F.transform(s["left"], lambda x, i: moved(x, _byte(_digest(key, turn, text(s["right"])), i))).alias("right"),
         ),
         lambda s: text(F.concat(s["left"], s["right"])),
     )

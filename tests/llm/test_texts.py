@@ -35,7 +35,7 @@ PRIVATE = {
     "pay 4111 1111 1111 1111 now": r"pay \d{4} \d{4} \d{4} \d{4} now",
     "pay 4111111111111111, now": r"pay \d{16}, now",
     "call +1 (017) 555-7713.": r"call \+1 \(\d{3}\) \d{3}-\d{4}\.",
-    "from 129.38.82.176": r"from \d+\.\d+\.\d+\.\d+",
+    "from 129.38.82.6": r"from \d{3}\.\d\d\.\d\d\.\d",
     "to jo.23@mail3.example.com": r"to [a-z]{2}\.\d\d@[a-z]{4}\d\.[a-z]{7}\.[a-z]{3}",
     "on 2024-02-29": r"on \d{4}-\d\d-\d\d",
     'token = "99168226c4d3cee7e953"': r'token = "[0-9a-z]{20}"',
@@ -63,6 +63,14 @@ def test_pseudonyms_of_different_values_differ(spark):
     assert days.select(pseudonyms.pseudonymised(F.col("day"), "key")).distinct().count() == days.count()
 
 
+def test_addresses_are_permuted_one_to_one(spark):
+    rows = spark.range(256).crossJoin(spark.range(0, 256, 5).toDF("n")).selectExpr("concat_ws('.', 10, id, n, 7) as text")
+    new = rows.select("text", pseudonyms.pseudonymised(F.col("text"), "key").alias("new"))
+    numbers = F.transform(F.split("new", r"\."), lambda x: x.cast("int"))
+    assert new.select("new").distinct().count() == rows.count()
+    assert new.where((F.length("new") != F.length("text")) | (F.array_max(numbers) > 255)).count() == 0
+
+
 def test_signatures_follow_content_and_order(spark):
     words = [f"w{i}" for i in range(300)]
     texts = [" ".join(words), " ".join(words[:270] + ["x"] * 30), " ".join(words[150:] + words[:150]), " ".join(words[::-1]), "", None]
