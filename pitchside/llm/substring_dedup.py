@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 WINDOW = 20
 PREFIX = 8
-# Text in one chunk of documents and in one group of suffixes, on average.
+# Text in one chunk of documents, on average: at least so much, and more for very large corpora.
 CHUNK_BYTES = 2 << 20
+BALANCE_BYTES = 32
 
 STRETCH = np.dtype([("anchor", "u8"), ("doc", "i8"), ("row", "u4"), ("first", "u4"), ("windows", "u4")])
 LOST = np.dtype([("row", "u4"), ("first", "u4"), ("after", "u4")])
@@ -102,11 +103,11 @@ class Chunk:
         return seen, [i for i in among.tolist() if seen.setdefault(self.stretch(i), i) != i]
 
 
-def _dealt(part: np.ndarray, groups: int, chunk: int, data: np.ndarray, texts: list[bytes] | None = None) -> pa.Table:
+def _dealt(part: np.ndarray, chunk: int, data: np.ndarray, texts: list[bytes] | None = None) -> pa.Table:
     """``data`` as one row for each part it belongs to."""
     order = np.argsort(part, kind="stable")
-    ends = np.searchsorted(part[order], np.arange(groups + 1))
-    rows = [(g, order[a:b]) for g, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
+    parts, starts = np.unique(part[order], return_index=True)
+    rows = list(zip(parts.tolist(), np.split(order, starts[1:]), strict=False))
     columns = {
         "part": pa.array([g for g, _ in rows], pa.int64()),
         "chunk": pa.array([chunk] * len(rows), pa.int64()),
@@ -158,10 +159,21 @@ def _repeated_windows(table: pa.Table) -> pa.Table:
     which, found["first"], found["after"] = np.array(lost, np.int64).reshape(-1, 3).T
     found["row"] = stretches["row"][which]
     chunks, part = np.unique(chunk[which], return_inverse=True)
-    dealt = _dealt(part, len(chunks), 0, found)
+    dealt = _dealt(part, 0, found)
     return pa.table({"chunk": pa.array(chunks, pa.int64()), "data": dealt["data"]})
 
 
+def chunk_bytes(corpus_bytes: int) -> int:
+    """Text in one chunk of a corpus of that size.
+
+    A passage that every document has is sent once by each chunk, and all of
+    them meet in one group. With chunks that grow as the square root of the
+    corpus, so does that group: at 100 TB, chunks have 57 MB and there are
+    fewer than two million.
+    """
+    return max(CHUNK_BYTES, math.isqrt(int(corpus_bytes) * BALANCE_BYTES))
+
+
 def remove_repeats(docs: DataFrame, key: Column, text: Column) -> DataFrame:
     """Each document without the words of repeated windows: (doc_id, text, n_words, n_removed).
 
@@ -171,7 +183,7 @@ def remove_repeats(docs: DataFrame, key: Column, text: Column) -> DataFrame:
     empty text gives an empty one. Windows are judged on the texts as given.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = max(1, math.ceil(size / CHUNK_BYTES))
+    chunks = max(1, math.ceil(size / chunk_bytes(size)))
     dealt = docs.select(
         key.cast("long").alias("doc_id"), text.alias("text"), F.pmod(F.xxhash64(key), F.lit(chunks)).alias("chunk")
     ).groupBy("chunk")
@@ -180,7 +192,7 @@ def remove_repeats(docs: DataFrame, key: Column, text: Column) -> DataFrame:
         """Every anchor of a chunk once, or twice if it occurs more often."""
         found, counts = np.unique(Chunk(table).stretches["anchor"], return_counts=True)
         found = np.r_[found, found[counts > 1]]
-        return _dealt(found % np.uint64(chunks), chunks, table["chunk"][0].as_py(), found)
+        return _dealt(found % np.uint64(chunks), table["chunk"][0].as_py(), found)
 
     def repeated(table: pa.Table) -> pa.Table:
         """For each chunk, those of its anchors that the corpus has more than once."""
@@ -193,11 +205,11 @@ def remove_repeats(docs: DataFrame, key: Column, text: Column) -> DataFrame:
     def suffixes(table: pa.Table, often: pa.Table) -> pa.Table:
         """The stretches of a chunk that may be repeated, each text once."""
         if not len(table):
-            return _dealt(np.empty(0, np.int64), 0, 0, np.empty(0, STRETCH), [])
+            return _dealt(np.empty(0, np.int64), 0, np.empty(0, STRETCH), [])
         chunk = Chunk(table)
         first, _ = chunk.first_and_repeats(np.flatnonzero(np.isin(chunk.stretches["anchor"], _joined(often, "u8"))))
         data = chunk.stretches[list(first.values())]
-        return _dealt(data["anchor"] % np.uint64(chunks), chunks, table["chunk"][0].as_py(), data, list(first))
+        return _dealt(data["anchor"] % np.uint64(chunks), table["chunk"][0].as_py(), data, list(first))
 
     def cut(table: pa.Table, lost: pa.Table) -> pa.Table:
         """The documents of a chunk without their repeated windows."""

@@ -45,12 +45,20 @@ def _without_repeats(rows: list[tuple[int, str | None]]) -> dict[int, tuple[str,
 @pytest.mark.parametrize("chunk_bytes", [200, 1 << 20])
 def test_repeated_windows_equal_brute_force(spark, monkeypatch, chunk_bytes):
     monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(substring_dedup, "BALANCE_BYTES", 0)
     rows = list(enumerate(_texts(3)))
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, chunk string")
     found = substring_dedup.remove_repeats(docs, F.col("doc_id"), F.col("text")).collect()
     assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in found} == _without_repeats(rows)
 
 
+def test_chunks_and_their_number_both_stay_small():
+    assert substring_dedup.chunk_bytes(10**9) == substring_dedup.CHUNK_BYTES
+    size = 100 * 10**12
+    assert substring_dedup.chunk_bytes(size) < 64 << 20
+    assert size / substring_dedup.chunk_bytes(size) < 2_000_000
+
+
 def test_repeats_in_an_empty_table_and_without_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert substring_dedup.remove_repeats(empty, F.col("doc_id"), F.col("text")).count() == 0
