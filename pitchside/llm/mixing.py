@@ -10,8 +10,8 @@ the number of documents.
 
 The sum runs over blocks of a source: blocks are counted first, each block
 gets the number of documents before it, and only documents of one block are
-sorted together. A source that holds most of the corpus is spread over
-thousands of blocks.
+sorted together. A source that holds most of the corpus is spread over tens
+of thousands of blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pitchside.llm.text import as_record
 MAX_REPEATS = 3
 # Blocks of one source: size classes, eight to each doubling of the size, times SPREAD.
 CLASSES_PER_DOUBLING = 8
-SPREAD = 64
+SPREAD = 1024
 # Offsets are multiples of 1 / STEPS, so adding them to whole copies is exact, from 3/8 up to 5/8.
 STEPS = 1 << 20
 
