@@ -1,8 +1,13 @@
 """Toxic passages by maximum-scoring segments.
 
-Every word stem has a score: the log-odds of meeting it in toxic rather than
-in clean documents, under a Dirichlet prior taken from all of them, kept where
-the evidence is clear. Any other word counts a little against toxicity. One
+Every word has a score: the log-odds of meeting it in toxic rather than in
+clean documents, under a Dirichlet prior taken from all of them, kept where
+the evidence is clear. Words are compared whole, in lower case and without
+punctuation around them. A word that the labelled documents don't settle takes
+the score of its longest stem that has one, and a stem has one only if it
+tells toxic from clean documents without the help of its most telling word: so
+"pathetic" says nothing about "paths", but many insults with one stem tell of
+the next. Any other word counts a little against toxicity. One
 scan over a text finds all its maximal segments of positive sum, and
 extreme-value statistics say how many segments as high a clean text of that
 length would have by chance. Segments that chance doesn't explain are
@@ -12,6 +17,8 @@ reported; the highest one decides the text's score.
 from __future__ import annotations
 
 import math
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +28,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.labelled import logistic, logistic_fit, training_sample
+from pitchside.llm.text import saved
 
-# Labelled documents learned from, at most, and stems kept, at most.
+# Labelled documents learned from, at most, and words and stems kept, at most.
 TRAINING_ROWS = 20_000
-MOST_STEMS = 20_000
-STEM_LETTERS = 4
+MOST_TERMS = 20_000
+# Letters of a word's stems, the longest first, and what marks them: no bare word ends in it.
+STEM_LETTERS = (8, 7, 6, 5, 4)
+STEM_MARK = "*"
+# Different words whose score is remembered while texts are read.
+REMEMBERED = 500_000
 # The prior: occurrences shared out as in all documents, and as many more for every
-# stem alike, so that a stem met once or twice stays near 0. Then the least evidence,
+# term alike, so that a term met once or twice stays near 0. Then the least evidence,
 # in standard deviations.
 PRIOR = 1000.0
 PRIOR_EACH = 0.5
@@ -40,9 +52,12 @@ BY_CHANCE = 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Stem scores, the decay rate of chance segments, and the curve that turns surprise into a score."""
+    """Scores of words and marked stems, the decay rate of chance segments, and the curve that turns surprise into a score.
 
-    stems: dict[str, float]
+    A word with score 0 is known to be harmless, whatever its stems say.
+    """
+
+    terms: dict[str, float]
     decay: float
     weights: tuple[float, ...]
 
@@ -75,16 +90,50 @@ def segments(scores: list[tuple[int, float]], length: int) -> list[tuple[int, in
     return [(first, after, high - low) for first, after, low, high, _ in found]
 
 
-def _scored(text: str | None, stems: dict[str, float]) -> tuple[list[tuple[int, float]], int]:
-    words = (text or "").lower().split()
-    return [(i, stems[w[:STEM_LETTERS]]) for i, w in enumerate(words) if w[:STEM_LETTERS] in stems], len(words)
+def bare(word: str) -> str:
+    """``word`` without the punctuation and symbols around it."""
+    if word.isalnum():
+        return word
+    inner = [i for i, letter in enumerate(word) if unicodedata.category(letter)[0] not in "PSC"]
+    return word[inner[0] : inner[-1] + 1] if inner else ""
+
+
+def stems(word: str) -> list[str]:
+    """The marked stems of a bare word, the longest first."""
+    return [word[:n] + STEM_MARK for n in STEM_LETTERS if len(word) >= n]
+
+
+class _Scores(dict[str, float]):
+    """Scores of words as they stand in lower-case text, looked up once each; 0 for none."""
+
+    def __init__(self, terms: dict[str, float]):
+        super().__init__()
+        self.terms = terms
 
+    def __missing__(self, word: str) -> float:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        term = bare(word)
+        self[word] = score = next((self.terms[t] for t in [term, *stems(term)] if t in self.terms), 0.0)
+        return score
 
-def _surprise(text: str | None, stems: dict[str, float], decay: float) -> tuple[float, list[tuple[int, int, float]]]:
+
+def _terms(text: str) -> list[dict[str, str]]:
+    """Every bare word and stem of a text once, a stem with its word if the text has only one such word."""
+    words = {bare(w) for w in text.lower().split()} - {""}
+    of_stem = defaultdict(list)
+    for word in words:
+        for stem in stems(word):
+            of_stem[stem].append(word)
+    only = [{"term": stem, "only": same[0] if len(same) == 1 else None} for stem, same in of_stem.items()]
+    return [{"term": word, "only": None} for word in words] + only
+
+
+def _surprise(text: str | None, scores: _Scores, decay: float) -> tuple[float, list[tuple[int, int, float]]]:
     """How little chance explains the best segment, as -ln of the number expected, and all significant segments."""
-    scores, length = _scored(text, stems)
-    found = segments(scores, length)
-    expected = lambda high: math.log(length + 1) - decay * high
+    words = (text or "").lower().split()
+    found = segments([(i, score) for i, w in enumerate(words) if (score := scores[w])], len(words))
+    expected = lambda high: math.log(len(words) + 1) - decay * high
     return (
         -expected(max((s for *_, s in found), default=0.0)),
         [segment for segment in found if expected(segment[2]) < math.log(BY_CHANCE)],
@@ -109,46 +158,62 @@ def _decay(scores: np.ndarray, shares: np.ndarray) -> float:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learns from (doc_id, text) and (doc_id, toxic), 1 for toxic; at most ``rows`` labelled documents.
 
-    Three quarters of them, by hash, give the stem scores and the rest fit the
-    curve. A stem counts once a document.
+    Three quarters of them, by hash, give the scores and the rest fit the
+    curve. A word or stem counts once a document.
     """
     sample = training_sample(docs, labels, "toxic", rows)
     quarter = F.pmod(F.xxhash64(F.lit("quarter"), "doc_id"), F.lit(4))
 
-    @F.pandas_udf("array<string>")
-    def stems_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list({w[:STEM_LETTERS] for w in t.lower().split()}))
+    @F.pandas_udf("array<struct<term:string,only:string>>")
+    def terms_of(texts: pd.Series) -> pd.Series:
+        return texts.map(_terms)
 
-    counts = (
-        sample.where(quarter > 0).select("label", F.explode(stems_of("text")).alias("stem"))
-        .groupBy("stem")
+    # What a stem's most telling word says alone is not counted for the stem.
+    alone = lambda column: F.coalesce(F.max_by(column, F.when(F.col("only").isNotNull(), F.struct("toxic", "only"))), F.lit(0))
+    counts = saved(
+        sample.where(quarter > 0).select("label", F.inline(terms_of("text")))
+        .groupBy("term", "only")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .groupBy("term")
+        .agg((F.sum("toxic") - alone("toxic")).alias("toxic"), (F.sum("clean") - alone("clean")).alias("clean"))
+        .where("toxic + clean > 0")
     )
-    total = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
-    toxic_total, clean_total, different = (float(x or 0) for x in total)
+    is_word = ~F.col("term").endswith(STEM_MARK)
+    total = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*"), F.sum(F.when(is_word, F.col("clean")))).first()
+    toxic_total, clean_total, different, clean_words = (float(x or 0) for x in total)
     prior = PRIOR_EACH + PRIOR * (F.col("toxic") + F.col("clean")) / max(1.0, toxic_total + clean_total)
     t, c = F.col("toxic") + prior, F.col("clean") + prior
     whole = PRIOR + PRIOR_EACH * different
     odds = F.log(t / (toxic_total + whole - t)) - F.log(c / (clean_total + whole - c))
+    judged = counts.select("term", "clean", odds.alias("odds"), (odds / F.sqrt(1 / t + 1 / c)).alias("deviations"))
     scored = (
-        counts.where("toxic > 0")
-        .select("stem", "clean", odds.alias("odds"), (odds / F.sqrt(1 / t + 1 / c)).alias("deviations"))
-        .where((F.col("deviations") > LEAST_DEVIATIONS) & (F.col("odds") > 0))
-        .orderBy(F.col("deviations").desc(), "stem")
-        .limit(MOST_STEMS)
+        judged.where((F.col("deviations") > LEAST_DEVIATIONS) & (F.col("odds") > 0))
+        .orderBy(F.col("deviations").desc(), "term")
+        .limit(MOST_TERMS)
         .toPandas()
     )
-    stems = dict(zip(scored["stem"], scored["odds"].astype(float), strict=True))
-    shares = (scored["clean"].to_numpy(float) + 0.5) / max(1.0, clean_total)
+    terms = dict(zip(scored["term"], scored["odds"].astype(float), strict=True))
+
+    @F.pandas_udf("boolean")
+    def has_scored_stem(words: pd.Series) -> pd.Series:
+        return words.map(lambda w: any(stem in terms for stem in stems(w))).astype(bool)
+
+    harmless = (
+        judged.where(is_word & (F.col("odds") <= 0)).where(has_scored_stem("term"))
+        .orderBy("deviations", "term").limit(MOST_TERMS).select("term").toPandas()
+    )
+    shares = (scored["clean"].to_numpy(float) + 0.5) / max(1.0, clean_words)
     decay = _decay(np.r_[scored["odds"].to_numpy(float), OTHER_WORD], np.r_[shares, max(0.0, 1 - shares.sum())])
+    terms |= dict.fromkeys(harmless["term"], 0.0)
 
     @F.pandas_udf("double")
     def surprise(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _surprise(t, stems, decay)[0]).astype(float)
+        scores = _Scores(terms)
+        return texts.map(lambda t: _surprise(t, scores, decay)[0]).astype(float)
 
     known = sample.where(quarter == 0).select("label", surprise("text").alias("surprise")).toPandas()
     weights = logistic_fit(known[["surprise"]].to_numpy(float), known["label"].to_numpy(float))
-    return ToxicityModel(stems, decay, tuple(weights.tolist()))
+    return ToxicityModel(terms, decay, tuple(weights.tolist()))
 
 
 def toxic_passages(text: Column, model: ToxicityModel) -> Column:
@@ -161,8 +226,9 @@ def toxic_passages(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("score double, passages array<struct<first:int,after:int,sum:double>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scores = _Scores(model.terms)
         for texts in batches:
-            found = [_surprise(t, model.stems, model.decay) for t in texts]
+            found = [_surprise(t, scores, model.decay) for t in texts]
             yield pd.DataFrame(
                 {
                     "score": logistic(np.array([s for s, _ in found], float).reshape(-1, 1), weights),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
@@ -105,6 +106,21 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
         assert (tested["predicted"] == tested["label"]).mean() > 0.95
 
 
+def test_whole_words_and_telling_stems_decide(spark):
+    # Texts and insults are made up for the test.
+    rng = random.Random(4)
+    plain = lambda: rng.choices([f"w{i}" for i in range(200)], k=40)
+    rows = [(i, " ".join([*plain(), "pathetic,", f"zorp{rng.choice('abcdefgh')}{rng.choice('rstuvw')}"] * (i % 4 == 0) + plain()), int(i % 4 == 0)) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs)
+    asked = ["(pathetic!", "zorpxyz", "paths", "path", "w7"]
+    texts = spark.createDataFrame([(w, f"w1 w2 {w} {w} {w} w3") for w in asked], "word string, text string")
+    found = texts.select("word", toxicity.toxic_passages(F.col("text"), model)["passages"].alias("passages")).collect()
+    assert {r["word"]: [(p["first"], p["after"]) for p in r["passages"]] for r in found} == {
+        "(pathetic!": [(2, 5)], "zorpxyz": [(2, 5)], "paths": [], "path": [], "w7": [],
+    }
+
+
 def test_training_sample_leaves_out_the_held_out_fold(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/odd/{t}.parquet") for t in ("documents", "labels"))
     sample = labelled.training_sample(docs, labels, "quality", 50)
