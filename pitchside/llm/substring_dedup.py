@@ -8,10 +8,15 @@ their first words, and each group gets a tree of its own.
 
 Only few suffixes take part. Of the PREFIX-word prefixes in a window, the one
 with the least hash is its anchor; equal windows have equal anchors, and
-neighbouring windows mostly share one. An anchor that occurs once in the
-corpus can't lie in a repeated window, so only the text around the others is
-sent to the trees, each stretch once from every chunk of documents, however
-many copies the chunk has.
+neighbouring windows mostly share one. Repeats within a chunk of documents are
+found there. An anchor that only one chunk has can't lie in a window of
+another, so only the text around the others is sent to the trees, and of that
+only stretches with a window that the chunk hasn't had before.
+
+Where a shared passage ends, its anchor stands in a different stretch in every
+document. The stretches of each anchor are therefore counted first, and those
+of a frequent one are divided by whole windows: equal windows still meet, and
+each chunk sends a window once.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 WINDOW = 20
@@ -31,6 +36,10 @@ PREFIX = 8
 # Text in one chunk of documents, on average: at least so much, and more for very large corpora.
 CHUNK_BYTES = 2 << 20
 BALANCE_BYTES = 32
+# Stretches of one anchor that may meet in one tree, to within a factor of two.
+MOST_TOGETHER = 1000
+# The lowest bits of an anchor are free for what is said about it.
+NOTE = np.uint64(15)
 
 STRETCH = np.dtype([("anchor", "u8"), ("doc", "i8"), ("row", "u4"), ("first", "u4"), ("windows", "u4")])
 LOST = np.dtype([("row", "u4"), ("first", "u4"), ("after", "u4")])
@@ -70,7 +79,8 @@ class Chunk:
         """Finds each window's anchor and joins neighbouring windows with the same one."""
         row = np.repeat(np.arange(len(self.sizes)), self.sizes)
         if len(row) < WINDOW:
-            self.stretches, self.word = np.empty(0, STRETCH), np.empty(0, np.int64)
+            self.stretches, self.window = np.empty(0, STRETCH), np.empty(0, np.int64)
+            self.hashes, self.begin = np.empty(0, np.uint64), np.empty(0, np.int64)
             return
         size = 1 << math.ceil(math.log2(len(letters) + 1))
         sums = np.r_[np.uint64(0), np.cumsum((letters + np.uint64(1)) * _powers(FACTOR, size)[: len(letters)])]
@@ -84,23 +94,60 @@ class Chunk:
         window = np.flatnonzero(row[: len(least)] == row[WINDOW - 1 :])
         anchor = window + least[window]
         first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(window) else window
-        self.word = window[first]
-        self.stretches = np.empty(len(first), STRETCH)
-        self.stretches["anchor"] = prefixes[anchor[first]]
-        self.stretches["row"] = row[self.word]
-        self.stretches["doc"] = self.order[row[self.word]]
-        self.stretches["first"] = self.word - self.offsets[row[self.word]]
-        self.stretches["windows"] = np.diff(np.r_[first, len(window)])
-
-    def stretch(self, i: int) -> bytes:
-        """The words of all windows of a stretch."""
-        word = self.word[i]
-        return self.text[self.starts[word] : self.ends[word + int(self.stretches["windows"][i]) + WINDOW - 2]]
-
-    def first_and_repeats(self, among: np.ndarray) -> tuple[dict[bytes, int], list[int]]:
-        """Of stretches ``among`` these: the first with each text, and all others."""
-        seen: dict[bytes, int] = {}
-        return seen, [i for i in among.tolist() if seen.setdefault(self.stretch(i), i) != i]
+        # Each window's first word and hash, and the number of each stretch's first window.
+        self.window, self.begin = window, first
+        self.hashes = np.zeros(len(window), np.uint64)
+        for i in [*range(0, WINDOW - PREFIX, PREFIX), WINDOW - PREFIX]:
+            self.hashes = self.hashes * np.uint64(FACTOR) + prefixes[window + i]
+        self.hashes = _mixed(self.hashes)
+        self.stretches = self._placed(first, prefixes[anchor[first]] & ~NOTE, np.diff(np.r_[first, len(window)]))
+
+    def _placed(self, first: np.ndarray, anchor: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
+        """Stretches that start with the windows numbered ``first``."""
+        word = self.window[first]
+        row = np.searchsorted(self.offsets, word, side="right") - 1
+        placed = np.empty(len(first), STRETCH)
+        placed["anchor"], placed["windows"] = anchor, windows
+        placed["row"], placed["doc"], placed["first"] = row, self.order[row], word - self.offsets[row]
+        return placed
+
+    def texts(self, first: np.ndarray, windows: np.ndarray | int = 1) -> list[bytes]:
+        """The words of so many windows from each of those numbered ``first`` on."""
+        word = self.window[first]
+        ends = self.ends[word + windows + (WINDOW - 2)]
+        return [self.text[a:b] for a, b in zip(self.starts[word].tolist(), ends.tolist(), strict=True)]
+
+    def anchor_counts(self) -> np.ndarray:
+        """Every anchor once, noting the binary digits of its number of different stretches."""
+        last = self.begin + self.stretches["windows"].astype(np.int64) - 1
+        # The first and the last window hold all words of a stretch.
+        _, different = np.unique(_mixed(self.hashes[self.begin] * np.uint64(FACTOR) + self.hashes[last]), return_index=True)
+        anchor, counts = np.unique(self.stretches["anchor"][different], return_counts=True)
+        return anchor | np.minimum(np.frexp(counts)[1], int(NOTE)).astype(np.uint64)
+
+    def repeats(self) -> np.ndarray:
+        """For each window, whether it starts earlier in the chunk."""
+        order = np.argsort(self.hashes, kind="stable")
+        hashes = self.hashes[order]
+        later = np.flatnonzero(np.r_[False, hashes[1:] == hashes[:-1]][: len(order)])
+        found = np.zeros(len(order), bool)
+        found[order[later]] = [a == b for a, b in zip(self.texts(order[later]), self.texts(order[later - 1]), strict=True)]
+        return found
+
+    def sent(self, often: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        """Stretches around the anchors ``often``, and single windows for those noted as frequent, with their texts."""
+        new = ~self.repeats()
+        anchor = self.stretches["anchor"]
+        frequent = np.isin(anchor, often[(often & NOTE) > 0] & ~NOTE)
+        whole = np.isin(anchor, often) & ~frequent
+        if len(new):
+            whole &= np.logical_or.reduceat(new, self.begin)
+        single = np.flatnonzero(np.repeat(frequent, self.stretches["windows"]) & new)
+        stretches = self.stretches[whole]
+        return (
+            np.r_[stretches, self._placed(single, self.hashes[single], 1)],
+            self.texts(self.begin[whole], stretches["windows"].astype(np.int64)) + self.texts(single),
+        )
 
 
 def _dealt(part: np.ndarray, chunk: int, data: np.ndarray, texts: list[bytes] | None = None) -> pa.Table:
@@ -166,7 +213,7 @@ def _repeated_windows(table: pa.Table) -> pa.Table:
 def chunk_bytes(corpus_bytes: int) -> int:
     """Text in one chunk of a corpus of that size.
 
-    A passage that every document has is sent once by each chunk, and all of
+    A window that every document has is sent once by each chunk, and all of
     them meet in one group. With chunks that grow as the square root of the
     corpus, so does that group: at 100 TB, chunks have 57 MB and there are
     fewer than two million.
@@ -174,51 +221,59 @@ def chunk_bytes(corpus_bytes: int) -> int:
     return max(CHUNK_BYTES, math.isqrt(int(corpus_bytes) * BALANCE_BYTES))
 
 
-def remove_repeats(docs: DataFrame, key: Column, text: Column) -> DataFrame:
-    """Each document without the words of repeated windows: (doc_id, text, n_words, n_removed).
-
-    ``key`` is a bigint; rows with a null key count as the last ones, and rows
-    with equal keys as different documents in order of their text. The text
-    comes back as its kept words with single spaces between them; a null or
-    empty text gives an empty one. Windows are judged on the texts as given.
-    """
+def _in_chunks(docs: DataFrame, key: Column, text: Column) -> tuple[GroupedData, int]:
+    """(doc_id, text) grouped by chunk, and the number of chunks."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = max(1, math.ceil(size / chunk_bytes(size)))
-    dealt = docs.select(
-        key.cast("long").alias("doc_id"), text.alias("text"), F.pmod(F.xxhash64(key), F.lit(chunks)).alias("chunk")
-    ).groupBy("chunk")
+    number = F.pmod(F.xxhash64(key), F.lit(chunks)).alias("chunk")
+    return docs.select(key.cast("long").alias("doc_id"), text.alias("text"), number).groupBy("chunk"), chunks
+
+
+def _divided(dealt: GroupedData, chunks: int, most: int) -> DataFrame:
+    """The stretches that other chunks may have too, by the part that builds their trees: (part, chunk, data, texts)."""
 
     def anchors(table: pa.Table) -> pa.Table:
-        """Every anchor of a chunk once, or twice if it occurs more often."""
-        found, counts = np.unique(Chunk(table).stretches["anchor"], return_counts=True)
-        found = np.r_[found, found[counts > 1]]
-        return _dealt(found % np.uint64(chunks), table["chunk"][0].as_py(), found)
-
-    def repeated(table: pa.Table) -> pa.Table:
-        """For each chunk, those of its anchors that the corpus has more than once."""
-        found, counts = np.unique(_joined(table, "u8"), return_counts=True)
-        often = found[counts > 1]
-        of_chunk = [np.frombuffer(d, "u8") for d in table["data"].to_pylist()]
-        kept = [np.intersect1d(a, often).tobytes() for a in of_chunk]
+        found = Chunk(table).anchor_counts()
+        return _dealt((found & ~NOTE) % np.uint64(chunks), table["chunk"][0].as_py(), found)
+
+    def shared(table: pa.Table) -> pa.Table:
+        """For each chunk, those of its anchors that others have too, noting the frequent ones."""
+        noted = _joined(table, "u8")
+        found, which, counts = np.unique(noted & ~NOTE, return_inverse=True, return_counts=True)
+        stretches = np.bincount(which, np.exp2((noted & NOTE).astype(float) - 1), len(found))
+        often = found[counts > 1] | (stretches > most)[counts > 1].astype(np.uint64)
+        of_chunk = [np.frombuffer(d, "u8") & ~NOTE for d in table["data"].to_pylist()]
+        kept = [often[np.isin(often & ~NOTE, a)].tobytes() for a in of_chunk]
         return pa.table({"chunk": table["chunk"], "data": pa.array(kept, pa.binary())})
 
-    def suffixes(table: pa.Table, often: pa.Table) -> pa.Table:
-        """The stretches of a chunk that may be repeated, each text once."""
+    def stretches(table: pa.Table, often: pa.Table) -> pa.Table:
         if not len(table):
             return _dealt(np.empty(0, np.int64), 0, np.empty(0, STRETCH), [])
-        chunk = Chunk(table)
-        first, _ = chunk.first_and_repeats(np.flatnonzero(np.isin(chunk.stretches["anchor"], _joined(often, "u8"))))
-        data = chunk.stretches[list(first.values())]
-        return _dealt(data["anchor"] % np.uint64(chunks), table["chunk"][0].as_py(), data, list(first))
+        data, texts = Chunk(table).sent(_joined(often, "u8"))
+        return _dealt(data["anchor"] % np.uint64(chunks), table["chunk"][0].as_py(), data, texts)
+
+    part = "part long, chunk long, data binary"
+    often = dealt.applyInArrow(anchors, part).groupBy("part").applyInArrow(shared, "chunk long, data binary")
+    return dealt.cogroup(often.groupBy("chunk")).applyInArrow(stretches, f"{part}, texts binary")
+
+
+def remove_repeats(docs: DataFrame, key: Column, text: Column) -> DataFrame:
+    """Each document without the words of repeated windows: (doc_id, text, n_words, n_removed).
+
+    ``key`` is a bigint; rows with a null key count as the last ones, and rows
+    with equal keys as different documents in order of their text. The text
+    comes back as its kept words with single spaces between them; a null or
+    empty text gives an empty one. Windows are judged on the texts as given.
+    """
+    dealt, chunks = _in_chunks(docs, key, text)
 
     def cut(table: pa.Table, lost: pa.Table) -> pa.Table:
         """The documents of a chunk without their repeated windows."""
         chunk = Chunk(table)
-        anchor, counts = np.unique(chunk.stretches["anchor"], return_counts=True)
-        _, copies = chunk.first_and_repeats(np.flatnonzero(np.isin(chunk.stretches["anchor"], anchor[counts > 1])))
+        copies = chunk.window[chunk.repeats()]
         ranges = _joined(lost, LOST)
-        starts = np.r_[chunk.offsets[ranges["row"]] + ranges["first"], chunk.word[copies]].astype(np.int64)
-        windows = np.r_[ranges["after"] - ranges["first"], chunk.stretches["windows"][copies]].astype(np.int64)
+        starts = np.r_[chunk.offsets[ranges["row"]] + ranges["first"], copies].astype(np.int64)
+        windows = np.r_[ranges["after"] - ranges["first"], np.ones(len(copies))].astype(np.int64)
         change = np.zeros(len(chunk.starts) + 1, np.int64)
         np.add.at(change, starts, 1)
         np.add.at(change, starts + windows + WINDOW - 1, -1)
@@ -232,10 +287,7 @@ def remove_repeats(docs: DataFrame, key: Column, text: Column) -> DataFrame:
             {"doc_id": chunk.ids, "text": pa.array(texts, pa.string()), "n_words": chunk.sizes, "n_removed": pa.array(counts, pa.int64())}
         )
 
-    part = "part long, chunk long, data binary"
-    often = dealt.applyInArrow(anchors, part).groupBy("part").applyInArrow(repeated, "chunk long, data binary")
-    sent = dealt.cogroup(often.groupBy("chunk")).applyInArrow(suffixes, f"{part}, texts binary")
-    lost = sent.groupBy("part").applyInArrow(_repeated_windows, "chunk long, data binary")
+    lost = _divided(dealt, chunks, MOST_TOGETHER).groupBy("part").applyInArrow(_repeated_windows, "chunk long, data binary")
     return dealt.cogroup(lost.groupBy("chunk")).applyInArrow(
         cut, "doc_id long, text string, n_words long, n_removed long"
     )

@@ -52,6 +52,28 @@ def test_repeated_windows_equal_brute_force(spark, monkeypatch, chunk_bytes):
     assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in found} == _without_repeats(rows)
 
 
+@pytest.mark.parametrize("most", [0, 4])
+def test_frequent_anchors_lose_no_repeats(spark, monkeypatch, most):
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", 900)
+    monkeypatch.setattr(substring_dedup, "BALANCE_BYTES", 0)
+    monkeypatch.setattr(substring_dedup, "MOST_TOGETHER", most)
+    rows = list(enumerate(_texts(8)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = substring_dedup.remove_repeats(docs, F.col("doc_id"), F.col("text")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in found} == _without_repeats(rows)
+
+
+def test_a_passage_in_different_documents_makes_no_large_tree(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", 100_000)
+    rows = [(i, " ".join([*(f"a{i}x{j}" for j in range(30)), PASSAGE, *(f"b{i}x{j}" for j in range(30))])) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    dealt, chunks = substring_dedup._in_chunks(docs, F.col("doc_id"), F.col("text"))
+    sent = substring_dedup._divided(dealt, chunks, 50).select("data").collect()
+    anchors = np.concatenate([np.frombuffer(r["data"], substring_dedup.STRETCH)["anchor"] for r in sent])
+    assert 1 < chunks < 50
+    assert 0 < np.unique(anchors, return_counts=True)[1].max() <= 100
+
+
 def test_chunks_and_their_number_both_stay_small():
     assert substring_dedup.chunk_bytes(10**9) == substring_dedup.CHUNK_BYTES
     size = 100 * 10**12
