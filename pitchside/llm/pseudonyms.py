@@ -29,7 +29,8 @@ ADDRESS = (
 )
 DATE = r"(?<![0-9A-Za-z-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9A-Za-z-])"
 CARD = r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])"
-ANY = "|".join([EMAIL, SECRET, PHONE, ADDRESS, DATE, CARD])
+# The first group holds a value that its keyword gave away, whatever it looks like.
+ANY = "|".join([EMAIL, f"({SECRET})", PHONE, ADDRESS, DATE, CARD])
 
 # Dates are numbered from the first day, and a number is a pair of digits to the base DATE_BASE.
 FIRST_DAY = "1840-01-01"
@@ -141,7 +142,11 @@ def pseudonymised(text: Column, key: str) -> Column:
     Keep ``key`` secret: who has it can find the values again. Texts without
     any such value, empty ones included, come back unchanged.
     """
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), 0), lambda value: _pseudonym(value, key))
+    found = F.zip_with(
+        F.regexp_extract_all(text, F.lit(ANY), 0),
+        F.regexp_extract_all(text, F.lit(ANY), 1),
+        lambda value, secret: F.when(secret != "", permuted(value, key)).otherwise(_pseudonym(value, key)),
+    )
     between = F.split(text, ANY, -1)
     whole = F.zip_with(between, found, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
     return F.when(text.rlike("[0-9@=:]"), F.array_join(whole, "")).otherwise(text)

@@ -40,6 +40,7 @@ PRIVATE = {
     "to jo.23@mail3.example.com": r"to [a-z]{2}\.\d\d@[a-z]{4}\d\.[a-z]{7}\.[a-z]{3}",
     "on 2024-02-29": r"on \d{4}-\d\d-\d\d",
     'token = "99168226c4d3cee7e953"': r'token = "[0-9a-z]{20}"',
+    "token=1234567812345678": r"token=\d{16}",
 }
 CLEAN = [None, "", "no data", "number 1234567812345678", "on 2024-02-30", "version 4.0.", "a: b = c"]
 
