@@ -1,6 +1,6 @@
 """Pseudonyms for personal data in texts, in the format of the data.
 
-Card numbers with a right check digit, phone numbers, network and e-mail
+Card and account numbers with right check digits, phone numbers, network and e-mail
 addresses, valid dates and keyed secrets are found in a text and permuted with
 a key: digits become digits, letters letters, and everything else stays. A
 card number stays a valid card number and a date a valid date. The permutation
@@ -21,16 +21,38 @@ ROUNDS = 4
 
 # Whole values only: no pattern starts or ends within a longer word or number.
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-SECRET = r"(?<=(?i:token|secret|password|passwd|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_+/-]{12,}+"
+# A password may be short and hold any sign; other short secrets need a digit, so that plain words stay.
+SECRET = (
+    r"(?<=(?i:password|passwd)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'<>,;]{3,127}[^\s\"'<>,;.!?)]"
+    r"|(?<=(?i:token|secret|password|passwd|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?)"
+    r"(?:[A-Za-z0-9_+/-]{12,}+|(?=[A-Za-z_+/-]{0,11}[0-9])[A-Za-z0-9_+/-]{6,}+)"
+)
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
 ADDRESS = (
     r"(?<![0-9A-Za-z.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
     r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9A-Za-z])"
 )
-DATE = r"(?<![0-9A-Za-z-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9A-Za-z-])"
-CARD = r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])"
+# A time after a date stays.
+DATE = r"(?<![0-9A-Za-z-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?=T[0-9]{2}:|(?![0-9A-Za-z-]))"
+YEAR_LAST = (
+    r"(?<![0-9A-Za-z./-])[0-3]?[0-9](?:\.[0-3]?[0-9]\.|/[0-3]?[0-9]/|-[0-3]?[0-9]-)(?:19|20)[0-9]{2}"
+    r"(?=T[0-9]{2}:|(?![0-9A-Za-z]|[./-][0-9]))"
+)
+CARD = (
+    r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])"
+)
+IBAN = (
+    r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+    r"| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?)(?![0-9A-Za-z])"
+)
+# With an area code in brackets, in groups of 3, 3 and 4, or with a leading 0 and 9 to 13 digits.
+NATIONAL = (
+    r"(?<![0-9A-Za-z+.-])(?:\([0-9]{2,5}\)[ .-]?[0-9]{3,4}(?:[ .-]?[0-9]{2,4}){1,2}"
+    r"|[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3} )[0-9]{4}"
+    r"|0(?=(?:[ /-]?[0-9]){8,12}(?![0-9]))[1-9][0-9]{0,3}(?:[ /-][0-9]{2,8}){1,5})(?![0-9A-Za-z]|[.-][0-9])"
+)
 # The first group holds a value that its keyword gave away, whatever it looks like.
-ANY = "|".join([EMAIL, f"({SECRET})", PHONE, ADDRESS, DATE, CARD])
+ANY = "|".join([EMAIL, f"({SECRET})", PHONE, ADDRESS, DATE, YEAR_LAST, IBAN, CARD, NATIONAL])
 
 # Dates are numbered from the first day, and a number is a pair of digits to the base DATE_BASE.
 FIRST_DAY = "1840-01-01"
@@ -81,13 +103,14 @@ def permuted(value: Column, key: str) -> Column:
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted, and the last is the one that makes the number valid again.
 
-    Groups of four stay groups of four, and a number gets the same digits with and without them.
+    Groups stay as they are, and a number gets the same digits with and without them.
     """
     digits, gap = F.regexp_replace(value, "[ -]", ""), F.regexp_extract(value, "[ -]", 0)
     body = permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     valid = lambda digit: F.call_function("luhn_check", F.concat(body, digit))
     number = F.concat(body, F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), valid)[0])
-    return F.when(gap == "", number).otherwise(F.regexp_replace(number, F.lit("(.{4})(?=.)"), F.concat(F.lit("$1"), gap)))
+    short = F.regexp_replace(number, F.lit("^(.{4})(.{6})"), F.concat(F.lit("$1"), gap, F.lit("$2"), gap))
+    return F.when(gap == "", number).when(F.length(number) < 16, short).otherwise(F.regexp_replace(number, F.lit("(.{4})(?=.)"), F.concat(F.lit("$1"), gap)))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -122,6 +145,37 @@ def _date(value: Column, key: str) -> Column:
     return F.date_add(F.lit(FIRST_DAY).cast("date"), day).cast("string")
 
 
+def _year_last(value: Column, key: str) -> Column:
+    """A date with two digits for day and month stays one, in the same order; others keep their digits' places only.
+
+    With slashes the month comes first if it can, otherwise the day.
+    """
+    first, second, year, gap = (F.substring(value, a, n) for a, n in ((1, 2), (4, 2), (7, 4), (3, 1)))
+    day_first = F.when(gap == "/", first > "12").otherwise(second <= "12")
+    day, month = F.when(day_first, first).otherwise(second), F.when(day_first, second).otherwise(first)
+    new = _date(F.concat_ws("-", year, month, day), key)
+    new_day, new_month = F.substring(new, 9, 2), F.substring(new, 6, 2)
+    ordered = F.when(day_first, F.concat(new_day, gap, new_month)).otherwise(F.concat(new_month, gap, new_day))
+    return F.when(F.length(value) < 10, permuted(value, key)).otherwise(F.concat(ordered, gap, F.substring(new, 1, 4)))
+
+
+def _rest(account: Column) -> Column:
+    """What an account number, its first four characters moved to the end, leaves when divided by 97."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    add = lambda rest, c: F.when(c <= "9", rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: add(rest, c).cast("int"))
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays, the account is permuted and gets its right check digits; null if they were wrong."""
+    account = F.regexp_replace(value, " ", "")
+    country, body = F.substring(account, 1, 2), permuted(F.substring(account, F.lit(5), F.length(account)), key)
+    check = F.lpad((98 - _rest(F.concat(country, F.lit("00"), body))).cast("string"), 2, "0")
+    number = F.concat(country, check, body)
+    spaced = F.when(value.contains(" "), F.regexp_replace(number, "(.{4})(?=.)", "$1 ")).otherwise(number)
+    return F.when(_rest(account) == 1, spaced)
+
+
 def _pseudonym(value: Column, key: str) -> Column:
     """What replaces a value that ANY has found; the value itself if it turns out invalid."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -131,6 +185,8 @@ def _pseudonym(value: Column, key: str) -> Column:
         .when(value.startswith("+") & whole(PHONE), F.concat(country, permuted(F.substring(value, F.length(country) + 1, F.length(value)), key)))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), F.coalesce(_date(value, key), value))
+        .when(whole(YEAR_LAST), F.coalesce(_year_last(value, key), value))
+        .when(whole(IBAN), F.coalesce(_iban(value, key), value))
         .when(whole(CARD), F.when(F.call_function("luhn_check", F.regexp_replace(value, "[ -]", "")), _card(value, key)).otherwise(value))
         .otherwise(permuted(value, key))
     )

@@ -41,8 +41,19 @@ PRIVATE = {
     "on 2024-02-29": r"on \d{4}-\d\d-\d\d",
     'token = "99168226c4d3cee7e953"': r'token = "[0-9a-z]{20}"',
     "token=1234567812345678": r"token=\d{16}",
+    "call (555) 123-4567": r"call \(\d{3}\) \d{3}-\d{4}",
+    "call 555-123-4567 or": r"call \d{3}-\d{3}-\d{4} or",
+    "call 030 12345678": r"call \d{3} \d{8}",
+    "born 31.12.1985.": r"born [0-3]\d\.[01]\d\.\d{4}\.",
+    "born 12/31/1985": r"born [01]\d/[0-3]\d/\d{4}",
+    "born 3/4/1985": r"born \d/\d/\d{4}",
+    "at 1985-12-31T10:00": r"at \d{4}-[01]\d-[0-3]\dT10:00",
+    "pay 3782 822463 10005": r"pay \d{4} \d{6} \d{5}",
+    "to DE89 3704 0044 0532 0130 00 EUR": r"to DE\d\d( \d{4}){4} \d\d EUR",
+    "to GB29NWBK60161331926819": r"to GB\d\d[A-Z]{4}\d{14}",
+    "password: hunter2": r"password: [a-z]{6}\d",
 }
-CLEAN = [None, "", "no data", "number 1234567812345678", "on 2024-02-30", "version 4.0.", "a: b = c"]
+CLEAN = [None, "", "no data", "number 1234567812345678", "on 2024-02-30", "version 4.0.", "a: b = c", "on 31.02.1985", "to DE88 3704 0044 0532 0130 00"]
 
 
 def test_private_data_keeps_its_format(spark):
@@ -53,6 +64,8 @@ def test_private_data_keeps_its_format(spark):
     for text, pattern in PRIVATE.items():
         assert new[text] != text and re.fullmatch(pattern, new[text])
     assert all(new[text] == text for text in CLEAN)
+    account = re.sub(r"to | EUR| ", "", new["to DE89 3704 0044 0532 0130 00 EUR"])
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
     digits = [re.sub(r"\D", "", new[t]) for t in list(PRIVATE)[:2]]
     assert digits[0] == digits[1]
     assert spark.sql(f"select luhn_check('{digits[0]}')").first()[0]
