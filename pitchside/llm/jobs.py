@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import bpe, mixing, pseudonyms, quality, sharding, simhash, substring_dedup, topk, toxicity
+from pitchside.llm import bpe, mixing, pitman_yor, pseudonyms, quality, sharding, simhash, substring_dedup, topk, toxicity
 from pitchside.llm.labelled import held_out
 from pitchside.llm.text import word_count
 
@@ -18,6 +18,8 @@ NEIGHBOURS = 10
 # Vectors are searched in whole steps of 1 / VECTOR_SCALE, for each hundredth id.
 VECTOR_SCALE = 1024
 QUERY_EVERY = 100
+# Of seven folds by checksum of the document's id, this one is kept to test the language model.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 7, 2
 # Names the pseudonyms' permutation; set PSEUDONYM_KEY to a secret of your own.
 DEFAULT_KEY = "pitchside"
 
@@ -126,3 +128,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "found.passages",
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a language model of all others but one fold, next to single words'."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS == LANGUAGE_HELD_OUT
+    scores = pitman_yor.score_texts(docs, F.col("doc_id"), F.col("text"), ~held_out)
+    return scores.select(
+        F.col("key").alias("doc_id"),
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
