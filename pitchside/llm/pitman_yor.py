@@ -40,8 +40,8 @@ from pyspark.sql import functions as F
 from pitchside.llm.text import shared_folder
 
 # Words in a chunk, and different words or pairs in a bucket, on average. Both must fit in a task's memory.
-CHUNK_WORDS = 6_000_000
-BUCKET_ENTRIES = 4_000_000
+CHUNK_WORDS = 2_500_000
+BUCKET_ENTRIES = 1_500_000
 # The model: discount and strength of the contexts' restaurants and of their parent.
 DISCOUNT, STRENGTH = 0.8, 1.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 1.0
@@ -133,8 +133,10 @@ class Pairs:
         lengths = np.array(row["lengths"])
         before = np.r_[np.int32(0), tokens[:-1]]
         before[np.r_[0, np.cumsum(lengths)[:-1]]] = np.searchsorted(self.words, np.uint64(xxhash.xxh64_intdigest(END)))
-        pairs, self.of_token = np.unique(before.astype(np.int64) * len(self.words) + tokens, return_inverse=True)
-        context, word = np.divmod(pairs, len(self.words))
+        pairs, self.of_token = np.unique(before * np.int64(len(self.words)) + tokens, return_inverse=True)
+        del before, tokens
+        context, word = (part.astype(np.int32) for part in np.divmod(pairs, len(self.words)))
+        del pairs
         wide = np.ones(len(self.words), np.uint64)
         for hashed, width in spread.items():
             at = np.searchsorted(self.words, np.uint64(hashed))
@@ -144,9 +146,10 @@ class Pairs:
         low = self.words & np.uint64(0xFFFFFFFF)
         bucket = (low[context] + low[word] % wide[context]) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
-        place = np.empty(len(order), np.int64)
+        place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
         self.of_token = place[self.of_token]
+        del place
         self.context, self.word = context[order], word[order]
         self.starts = np.searchsorted(bucket[order], np.arange(buckets + 1).astype(np.uint64))
         learned = np.repeat(np.array(row["learned"]), lengths)
@@ -207,11 +210,15 @@ def _seat_pairs(buckets: int, word_buckets: int):
         # Words have 64-bit hashes, and pairs a mix of both.
         mixed = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
         _, first, of_row = np.unique(mixed, return_index=True, return_inverse=True)
+        of_row = of_row.astype(np.int32)
         customers = _add_up(of_row, np.concatenate([unpack(m["fourth"]) for m in letters]), len(first)).astype(np.int64)
-        places, place = np.unique(context[first], return_inverse=True)
-        words, dish = np.unique(word[first], return_inverse=True)
+        letters = [m["sender"] for m in letters]
+        context, word = context[first], word[first]
+        del mixed, contexts, first
+        places, place = np.unique(context, return_inverse=True)
+        words, dish = np.unique(word, return_inverse=True)
         random = np.random.default_rng([SEED, number])
-        tables, total = np.minimum(customers, 1), np.zeros(len(first))
+        tables, total = np.minimum(customers, 1), np.zeros(len(customers))
         for sweep in range(SWEEPS):
             sent = _add_up(dish, tables, len(words))
             likely = (sent + 0.5) / (sent.sum() + 0.5 * len(words))
@@ -221,8 +228,8 @@ def _seat_pairs(buckets: int, word_buckets: int):
         total /= AVERAGED
         answers = np.split((customers - DISCOUNT * total).astype(np.float32)[of_row], np.cumsum(sizes)[:-1])
         sent = [
-            {"bucket": None, "sender": m["sender"], "first": pack(np.array([number], np.int32)), "second": pack(a)}
-            for m, a in zip(letters, answers, strict=True)
+            {"bucket": None, "sender": sender, "first": pack(np.array([number], np.int32)), "second": pack(a)}
+            for sender, a in zip(letters, answers, strict=True)
         ]
         # Tables per context, and customers per word for the parent, to the words' own buckets.
         for hashes, numbers, column in ((places, _add_up(place, total, len(places)), "third"), (words, _add_up(dish, total, len(words)), "fourth")):
@@ -267,7 +274,7 @@ def _seat_words(word_buckets: int):
         for m, i, j in zip(letters, starts, starts[1:], strict=False):
             if m["sender"] is not None:
                 at = of_row[i:j]
-                answer = {"second": pack(count[at].astype(np.int64)), "third": pack(opened[at]), "fourth": pack(known[at])}
+                answer = {"second": pack(count[at].astype(np.int64)), "third": pack(opened[at].astype(np.float32)), "fourth": pack(known[at].astype(np.float32))}
                 sent.append({"bucket": number, "sender": m["sender"], **answer})
         return pa.Table.from_pylist(sent, ARROW_MAIL)
 
