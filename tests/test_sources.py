@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchside.plans import dashboard
 from pitchside.plans import players as P
 from pitchside.schemas import MATCHES
-from pitchside.sources import sink, snapshot
+from pitchside.sources import sink, snapshot, versions
 from pitchside.sources.catalog import TableLoadError, load_catalog, read_table
 from pitchside.sources.jdbc import scan_jdbc, write_jdbc
 from tests import golden
@@ -65,7 +65,7 @@ def test_scan_jdbc_reads_every_row_once(spark, season_dir, lower, upper, parts):
 
 
 # Made-up text with the characters that break naive CSV writers.
-AWKWARD_NAMES = ['Ana, "la 9"', "Bea\nsecond line", "", "  Cris  ", "Dani \\ back"]
+AWKWARD_NAMES = ['Ana, "la 9"', "Bea\nsecond line", "", "  Cris  ", "Dani \\ back", "\\N"]
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
@@ -117,7 +117,7 @@ def test_dashboard_missing_table_fails_only_its_outputs(spark, tmp_path):
         "player_season_globals": 4,
         "season_kpis": 1,
     }
-    kpis = spark.read.parquet(f"{out}/season_kpis").collect()[0]
+    kpis = spark.read.parquet(sink.published(spark, out, "season_kpis")).collect()[0]
     assert (kpis.total_matches, kpis.avg_rpe) == (4, 6.5)
     # The run removes the work tables it wrote for outputs sharing a result.
     work = tmp_path / "out" / "_work"
@@ -131,9 +131,9 @@ def test_dashboard_rerun_replaces_each_output(spark, tmp_path):
     golden.write_season(spark, src, matches=golden.MATCHES[:2])
     run = dashboard.season_dashboard_run(spark, src, out)
     assert dict(run.written)["results_by_date"] == 2
-    assert spark.read.parquet(f"{out}/results_by_date").count() == 2
-    assert dict(run.written)["chart_series"] == spark.read.parquet(f"{out}/chart_series").count()
-    assert spark.read.parquet(f"{out}/training_outcome_detail").where(
+    assert spark.read.parquet(sink.published(spark, out, "results_by_date")).count() == 2
+    assert dict(run.written)["chart_series"] == spark.read.parquet(sink.published(spark, out, "chart_series")).count()
+    assert spark.read.parquet(sink.published(spark, out, "training_outcome_detail")).where(
         F.col("outcome").isNull()
     ).count() == 0
 
@@ -166,7 +166,7 @@ def test_unreadable_files_fail_their_table_only(spark, tmp_path):
     run = dashboard.season_dashboard_run(spark, root, str(tmp_path / "out"))
     assert dict(run.written)["player_season_globals"] == 4
     assert {"outcome_summary", "team_totals", "season_kpis"} <= set(run.errors)
-    stored = {r.output for r in spark.read.parquet(str(tmp_path / "out" / "_errors")).collect()}
+    stored = {r.output for r in spark.read.parquet(sink.published(spark, str(tmp_path / "out"), "_errors")).collect()}
     assert stored == set(run.errors)
 
 
@@ -179,15 +179,30 @@ def test_repaired_partition_is_read_with_its_new_schema(spark, tmp_path):
     assert read_table(spark, str(tmp_path), "teams").collect() == [(1, "Alpha")]
 
 
-def test_failed_output_leaves_the_earlier_one(spark, tmp_path):
+def test_readers_find_one_whole_output_wherever_a_run_stops(spark, tmp_path, monkeypatch):
     root = str(tmp_path)
     good = spark.range(5)
-    assert sink.publish(good, root, "numbers") == (f"{root}/numbers", 5)
+    shown = lambda: spark.read.parquet(sink.published(spark, root, "numbers")).count()
+    with pytest.raises(FileNotFoundError):
+        shown()
+    path, rows = sink.publish(good, root, "numbers")
+    assert (path, rows, shown()) == (sink.published(spark, root, "numbers"), 5, 5)
+    # Stopped while writing, before the mark, and within the mark.
     with pytest.raises(Exception, match="made to fail"):
         sink.publish(good.select(F.expr("if(id > 3, raise_error('made to fail'), id)").alias("id")), root, "numbers")
-    assert spark.read.parquet(f"{root}/numbers").count() == 5
+    assert shown() == 5
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versions, "complete", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sink.publish(good.limit(1), root, "numbers")
+    assert shown() == 5
+    unfinished = versions.versions(spark, f"{root}/numbers")[0]
+    (tmp_path / "numbers" / unfinished.path.rsplit("/", 1)[1] / versions.MARK).write_text('{"ro')
+    assert shown() == 5
     sink.publish(good.limit(2), root, "numbers")
-    assert spark.read.parquet(f"{root}/numbers").count() == 2
+    assert shown() == 2
+    # What was replaced can still be read by those who opened it.
+    assert spark.read.parquet(path).count() == 5
 
 
 def test_dashboard_from_snapshot_ignores_later_changes(spark, season_dir, tmp_path):
@@ -200,5 +215,5 @@ def test_dashboard_from_snapshot_ignores_later_changes(spark, season_dir, tmp_pa
     assert before["results_by_date"] == 4 and len(before) == 9
     renewed = dashboard.season_dashboard_from_snapshot(spark, *folders, max_age_seconds=-1)
     assert dict(renewed.written)["results_by_date"] == 1
-    minutes = spark.read.parquet(f"{folders[2]}/player_match_minutes")
+    minutes = spark.read.parquet(sink.published(spark, folders[2], "player_match_minutes"))
     assert minutes.count() == dict(renewed.written)["player_match_minutes"]
