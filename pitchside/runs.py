@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators.ordering import numbered
-from pitchside.plans import audit, dashboard, display
+from pitchside.plans import audit, dashboard, display, injuries, rivals
 from pitchside.plans import matches as M
 from pitchside.plans import players as P
 from pitchside.plans import season as S
@@ -106,6 +106,14 @@ def team_streaks(spark: SparkSession, root: str) -> DataFrame:
     return M.team_streaks(*_t(spark, root, "matches", "teams"))
 
 
+def goal_responses(spark: SparkSession, root: str) -> DataFrame:
+    return rivals.goal_responses(*_t(spark, root, "match_actions", "matches", "teams"))
+
+
+def opponent_misspellings(spark: SparkSession, root: str) -> DataFrame:
+    return rivals.opponent_misspellings(opponent_results_unicode(spark, root))
+
+
 # Players.
 
 
@@ -203,6 +211,20 @@ def team_training_effect(spark: SparkSession, root: str) -> DataFrame:
     return T.team_training_effect(*_t(spark, root, "attendance", "trainings", "callups", "matches"))
 
 
+# Injuries.
+
+
+def matches_to_injury(spark: SparkSession, root: str) -> DataFrame:
+    return injuries.matches_to_injury(*_t(spark, root, "players", "match_minutes", "match_actions", "matches"))
+
+
+def injuries_by_workload(spark: SparkSession, root: str) -> DataFrame:
+    tables = _Tables(spark, root)
+    return injuries.injuries_by_workload(
+        player_workload_ratio(spark, tables), *_t(spark, tables, "match_actions", "matches")
+    )
+
+
 # Season figures and charts.
 
 
