@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.plans.training import PLAYER_WORKLOAD_RATIO_SQL
 from pitchside.schemas import GUEST_PLAYER_ID
 
 INJURY_CODE = "lesion"
@@ -132,12 +133,11 @@ def injuries_by_workload(
     )
 
 
-# Over a view of the workload ratios, since these have a query of their own.
-INJURIES_BY_WORKLOAD_SQL = """
+INJURIES_BY_WORKLOAD_SQL = f"""
 with rated as (
   select player_id, training_date,
          case when ratio < 0.8 then 'low' when ratio <= 1.3 then 'usual' when ratio <= 1.5 then 'raised' else 'high' end as band
-  from ({workload}) where ratio is not null and player_id <> 100),
+  from ({PLAYER_WORKLOAD_RATIO_SQL}) where ratio is not null and player_id <> 100),
 judged as (
   select band, exists (
     select 1 from match_actions a join matches m on m.id = a.match_id

@@ -77,9 +77,8 @@ def single_error_pairs(names: DataFrame) -> DataFrame:
     pair that meets is a result, and each meets once.
     """
     (name,) = names.columns
-    place = lambda edited: F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))), lambda i: edited(i))
-    )
+    places = F.when(F.length(name) > 0, F.sequence(F.lit(1), F.length(name)))
+    place = lambda edited: F.array_distinct(F.transform(places, lambda i: edited(i)))
     before = lambda i: F.substring(name, F.lit(1), i - 1)
     rest = lambda i: F.substring(name, i, F.length(name))
     opened = names.select(F.col(name).alias("a"), F.explode(place(lambda i: F.concat(before(i), F.lit(ANY), rest(i + 1)))).alias("form"))

@@ -12,15 +12,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators.ordering import numbered
-from pitchside.plans import audit, dashboard, display, injuries, rivals
+from pitchside.plans import audit, dashboard, display, exertion, injuries, lineups, repair, rivals
 from pitchside.plans import matches as M
 from pitchside.plans import players as P
 from pitchside.plans import season as S
 from pitchside.plans import training as T
 from pitchside.schemas import SEASON_TABLES
 from pitchside.sources import catalog as catalog_src
-from pitchside.sources import sink, snapshot
+from pitchside.sources import changes, sink, snapshot
 from pitchside.sources.catalog import read_table
+from pitchside.streaming import alerts
 from pitchside.streaming import reports as streams
 
 
@@ -166,6 +167,18 @@ def player_pair_results(spark: SparkSession, root: str) -> DataFrame:
     return P.player_pair_results(*_t(spark, root, "match_minutes", "matches"))
 
 
+def player_goal_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Effects solved step by step; each step's tables are checkpointed in the shared folder."""
+    shared_folder(spark, "player_goal_effect", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return lineups.player_goal_effect(*_t(spark, root, "match_minutes", "matches"), save=lambda df: df.checkpoint())
+
+
+def winning_player_groups(spark: SparkSession, root: str) -> DataFrame:
+    return lineups.winning_player_groups(*_t(spark, root, "match_minutes", "matches"))
+
+
 def player_season_globals(spark: SparkSession, root: str) -> DataFrame:
     return P.player_season_globals(*_t(spark, root, "players", "match_minutes", "attendance"))
 
@@ -324,6 +337,22 @@ def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.snapshot_status(spark, snapshot.refresh(spark, root, folder))
 
 
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Takes a snapshot that stores only what changed since the last one."""
+    return changes.snapshot_changes(spark, root, shared_folder(spark, "snapshot_changes", root))
+
+
+def season_repair_run(spark: SparkSession, root: str) -> DataFrame:
+    return repair.season_repair_run(spark, root, shared_folder(spark, "season_repair_run", root))[1]
+
+
+def exertion_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the summaries of new days, then reports on all stored days."""
+    folder = shared_folder(spark, "exertion_percentiles", root)
+    exertion.store_new_days(*_t(spark, root, "attendance", "trainings"), folder)
+    return exertion.exertion_percentiles(exertion.stored_days(spark, folder))
+
+
 def season_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     out = shared_folder(spark, "season_dashboard_run", root)
     return dashboard.season_dashboard_run(spark, root, out).status(spark)
@@ -371,3 +400,7 @@ def stream_training_by_outcome(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_training_by_outcome(
         spark, root, shared_folder(spark, "stream_training_by_outcome", root)
     )
+
+
+def stream_absence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.stream_absence_alerts(spark, root, shared_folder(spark, "stream_absence_alerts", root))

@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from pitchside import runs
-from pitchside.plans import audit, display, matches, players, season, training
+from pitchside.plans import audit, display, injuries, matches, players, rivals, season, training
+from pitchside.streaming import alerts
 from tests.oracle import rows_of, run_sql, same_rows
 
 CASES = {
@@ -61,6 +62,10 @@ CASES = {
     "player_workload_ratio": (runs.player_workload_ratio, training.PLAYER_WORKLOAD_RATIO_SQL),
     "team_training_effect": (runs.team_training_effect, training.TEAM_TRAINING_EFFECT_SQL),
     "player_pair_results": (runs.player_pair_results, players.PLAYER_PAIR_RESULTS_SQL),
+    "matches_to_injury": (runs.matches_to_injury, injuries.MATCHES_TO_INJURY_SQL),
+    "injuries_by_workload": (runs.injuries_by_workload, injuries.INJURIES_BY_WORKLOAD_SQL),
+    "goal_responses": (runs.goal_responses, rivals.GOAL_RESPONSES_SQL),
+    "stream_absence_alerts": (runs.stream_absence_alerts, alerts.ABSENCE_ALERTS_SQL),
     "order_report": (runs.order_report, players.ORDERED_MATCH_MINUTES_SQL),
     "season_data_audit": (runs.season_data_audit, audit.SEASON_DATA_AUDIT_SQL),
     "outcome_summary_display": (runs.outcome_summary_display, display.OUTCOME_SUMMARY_DISPLAY_SQL),
