@@ -3,12 +3,13 @@
 Every word has a score: the log-odds of meeting it in toxic rather than in
 clean documents, under a Dirichlet prior taken from all of them, kept where
 the evidence is clear. Words are compared whole, in lower case and without
-punctuation around them. A word that the labelled documents don't settle takes
+punctuation around them. How often a word occurs counts, since insults rarely
+come alone, but whether the evidence is clear is judged by documents. A word that the labelled documents don't settle takes
 the score of its longest stem that has one, and a stem has one only if it
 tells toxic from clean documents without the help of its most telling word: so
 "pathetic" says nothing about "paths", but many insults with one stem tell of
-the next. Any other word counts a little against toxicity. One
-scan over a text finds all its maximal segments of positive sum, and
+the next. Any other word counts against toxicity as much as such words are rarer in
+toxic documents. One scan over a text finds all its maximal segments of positive sum, and
 extreme-value statistics say how many segments as high a clean text of that
 length would have by chance. Segments that chance doesn't explain are
 reported; the highest one decides the text's score.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,30 +44,31 @@ REMEMBERED = 500_000
 # in standard deviations.
 PRIOR = 1000.0
 PRIOR_EACH = 0.5
-LEAST_DEVIATIONS = 3.5
-# What a word without a score of its own adds.
-OTHER_WORD = -0.2
+LEAST_DEVIATIONS = 2.5
+# What a word without a score adds at most, so that segments end somewhere.
+OTHER_WORD = -0.001
 # Segments of which chance would give a clean text fewer than this are significant.
 BY_CHANCE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores of words and marked stems, the decay rate of chance segments, and the curve that turns surprise into a score.
+    """Scores of words and marked stems, and of any other word, the decay rate of chance segments, and the curve that turns surprise into a score.
 
     A word with score 0 is known to be harmless, whatever its stems say.
     """
 
     terms: dict[str, float]
+    other: float
     decay: float
     weights: tuple[float, ...]
 
 
-def segments(scores: list[tuple[int, float]], length: int) -> list[tuple[int, int, float]]:
+def segments(scores: list[tuple[int, float]], length: int, other: float) -> list[tuple[int, int, float]]:
     """All maximal segments of positive sum: (first word, word after the last, sum), from left to right.
 
     ``scores`` lists the positions and scores of words above 0; each of the
-    other words of the ``length`` adds OTHER_WORD. Takes time in proportion to
+    other words of the ``length`` adds ``other``. Takes time in proportion to
     the number of words listed.
     """
     # First word, word after the last, sum before it, sum up to its end, and the
@@ -74,7 +76,7 @@ def segments(scores: list[tuple[int, float]], length: int) -> list[tuple[int, in
     found: list[tuple[int, int, float, float, int]] = []
     total, place = 0.0, 0
     for at, score in scores:
-        total += (at - place) * OTHER_WORD
+        total += (at - place) * other
         first, low, high = at, total, total + score
         total, place = high, at + 1
         j = len(found) - 1
@@ -118,21 +120,24 @@ class _Scores(dict[str, float]):
         return score
 
 
-def _terms(text: str) -> list[dict[str, str]]:
-    """Every bare word and stem of a text once, a stem with its word if the text has only one such word."""
-    words = {bare(w) for w in text.lower().split()} - {""}
+def _terms(text: str) -> list[dict[str, str | int | None]]:
+    """Every bare word and stem of a text with its occurrences, a stem with its word if the text has only one such word."""
+    words = Counter(map(bare, text.lower().split()))
+    del words[""]
     of_stem = defaultdict(list)
     for word in words:
         for stem in stems(word):
             of_stem[stem].append(word)
-    only = [{"term": stem, "only": same[0] if len(same) == 1 else None} for stem, same in of_stem.items()]
-    return [{"term": word, "only": None} for word in words] + only
+    found = [{"term": word, "only": None, "times": times} for word, times in words.items()]
+    for stem, same in of_stem.items():
+        found.append({"term": stem, "only": same[0] if len(same) == 1 else None, "times": sum(words[w] for w in same)})
+    return found
 
 
-def _surprise(text: str | None, scores: _Scores, decay: float) -> tuple[float, list[tuple[int, int, float]]]:
+def _surprise(text: str | None, scores: _Scores, other: float, decay: float) -> tuple[float, list[tuple[int, int, float]]]:
     """How little chance explains the best segment, as -ln of the number expected, and all significant segments."""
     words = (text or "").lower().split()
-    found = segments([(i, score) for i, w in enumerate(words) if (score := scores[w])], len(words))
+    found = segments([(i, score) for i, w in enumerate(words) if (score := scores[w])], len(words), other)
     expected = lambda high: math.log(len(words) + 1) - decay * high
     return (
         -expected(max((s for *_, s in found), default=0.0)),
@@ -164,28 +169,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     sample = training_sample(docs, labels, "toxic", rows)
     quarter = F.pmod(F.xxhash64(F.lit("quarter"), "doc_id"), F.lit(4))
 
-    @F.pandas_udf("array<struct<term:string,only:string>>")
+    @F.pandas_udf("array<struct<term:string,only:string,times:long>>")
     def terms_of(texts: pd.Series) -> pd.Series:
         return texts.map(_terms)
 
     # What a stem's most telling word says alone is not counted for the stem.
+    learned = sample.where(quarter > 0)
+    sums = {
+        "toxic": F.col("label"), "clean": 1 - F.col("label"),
+        "toxic_times": F.col("label") * F.col("times"), "clean_times": (1 - F.col("label")) * F.col("times"),
+    }
     alone = lambda column: F.coalesce(F.max_by(column, F.when(F.col("only").isNotNull(), F.struct("toxic", "only"))), F.lit(0))
     counts = saved(
-        sample.where(quarter > 0).select("label", F.inline(terms_of("text")))
+        learned.select("label", F.inline(terms_of("text")))
         .groupBy("term", "only")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
         .groupBy("term")
-        .agg((F.sum("toxic") - alone("toxic")).alias("toxic"), (F.sum("clean") - alone("clean")).alias("clean"))
+        .agg(*[(F.sum(name) - alone(name)).alias(name) for name in sums])
         .where("toxic + clean > 0")
     )
     is_word = ~F.col("term").endswith(STEM_MARK)
-    total = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*"), F.sum(F.when(is_word, F.col("clean")))).first()
-    toxic_total, clean_total, different, clean_words = (float(x or 0) for x in total)
-    prior = PRIOR_EACH + PRIOR * (F.col("toxic") + F.col("clean")) / max(1.0, toxic_total + clean_total)
-    t, c = F.col("toxic") + prior, F.col("clean") + prior
-    whole = PRIOR + PRIOR_EACH * different
-    odds = F.log(t / (toxic_total + whole - t)) - F.log(c / (clean_total + whole - c))
-    judged = counts.select("term", "clean", odds.alias("odds"), (odds / F.sqrt(1 / t + 1 / c)).alias("deviations"))
+    different = counts.count()
+
+    def log_odds(toxic: str, clean: str) -> tuple[Column, Column]:
+        """A term's log-odds under the prior, and the same in standard deviations."""
+        words = counts.where(is_word).agg(F.sum(toxic), F.sum(clean)).first()
+        toxic_total, clean_total = (float(n or 0) for n in words)
+        prior = PRIOR_EACH + PRIOR * (F.col(toxic) + F.col(clean)) / max(1.0, toxic_total + clean_total)
+        t, c, whole = F.col(toxic) + prior, F.col(clean) + prior, PRIOR + PRIOR_EACH * different
+        odds = F.log(t / (toxic_total + whole)) - F.log(c / (clean_total + whole))
+        return odds, odds / F.sqrt(1 / t + 1 / c)
+
+    by_document, by_word = log_odds("toxic", "clean"), log_odds("toxic_times", "clean_times")
+    judged = counts.select("term", by_word[0].alias("odds"), by_document[0].alias("document_odds"), by_document[1].alias("deviations"))
     scored = (
         judged.where((F.col("deviations") > LEAST_DEVIATIONS) & (F.col("odds") > 0))
         .orderBy(F.col("deviations").desc(), "term")
@@ -199,21 +215,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         return words.map(lambda w: any(stem in terms for stem in stems(w))).astype(bool)
 
     harmless = (
-        judged.where(is_word & (F.col("odds") <= 0)).where(has_scored_stem("term"))
+        judged.where(is_word & (F.col("document_odds") <= 0)).where(has_scored_stem("term"))
         .orderBy("deviations", "term").limit(MOST_TERMS).select("term").toPandas()
     )
-    shares = (scored["clean"].to_numpy(float) + 0.5) / max(1.0, clean_words)
-    decay = _decay(np.r_[scored["odds"].to_numpy(float), OTHER_WORD], np.r_[shares, max(0.0, 1 - shares.sum())])
     terms |= dict.fromkeys(harmless["term"], 0.0)
 
+    @F.pandas_udf("array<double>")
+    def scores_of(texts: pd.Series) -> pd.Series:
+        scores = _Scores(terms)
+        return texts.map(lambda text: [scores[word] for word in text.lower().split()])
+
+    # How often each score occurs in toxic and in clean texts; 0 stands for all other words.
+    met = learned.select("label", F.explode(scores_of("text")).alias("score")).groupBy("score").agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    ).toPandas()
+    plain = met["score"] == 0
+    toxic_other, clean_other = ((met[side][plain].sum() + 1) / (met[side].sum() + 1) for side in ("toxic", "clean"))
+    other = min(OTHER_WORD, math.log(toxic_other / clean_other))
+    decay = _decay(np.where(plain, other, met["score"]).astype(float), (met["clean"] / max(1, met["clean"].sum())).to_numpy(float))
+
     @F.pandas_udf("double")
     def surprise(texts: pd.Series) -> pd.Series:
         scores = _Scores(terms)
-        return texts.map(lambda t: _surprise(t, scores, decay)[0]).astype(float)
+        return texts.map(lambda t: _surprise(t, scores, other, decay)[0]).astype(float)
 
     known = sample.where(quarter == 0).select("label", surprise("text").alias("surprise")).toPandas()
     weights = logistic_fit(known[["surprise"]].to_numpy(float), known["label"].to_numpy(float))
-    return ToxicityModel(terms, decay, tuple(weights.tolist()))
+    return ToxicityModel(terms, other, decay, tuple(weights.tolist()))
 
 
 def toxic_passages(text: Column, model: ToxicityModel) -> Column:
@@ -228,7 +256,7 @@ def toxic_passages(text: Column, model: ToxicityModel) -> Column:
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = _Scores(model.terms)
         for texts in batches:
-            found = [_surprise(t, scores, model.decay) for t in texts]
+            found = [_surprise(t, scores, model.other, model.decay) for t in texts]
             yield pd.DataFrame(
                 {
                     "score": logistic(np.array([s for s, _ in found], float).reshape(-1, 1), weights),

@@ -108,7 +108,7 @@ def test_signatures_follow_content_and_order(spark):
     ],
 )
 def test_segments(scores, length, expected):
-    assert [(a, b, round(s, 6)) for a, b, s in toxicity.segments(scores, length)] == expected
+    assert [(a, b, round(s, 6)) for a, b, s in toxicity.segments(scores, length, -0.2)] == expected
 
 
 def test_classifiers_on_held_out_documents(spark, data_dir):
@@ -117,7 +117,10 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
         scored = job(spark, f"{data_dir}/sf0.1")
         tested = scored.where("held_out").join(labels, "doc_id").select("predicted", F.col(label).alias("label")).toPandas()
         assert len(tested) > 500
-        assert (tested["predicted"] == tested["label"]).mean() > 0.95
+        assert (tested["predicted"] == tested["label"]).mean() > 0.97
+        found, meant = tested["predicted"] == 1, tested["label"] == 1
+        assert (found & meant).sum() > 0.88 * meant.sum()
+        assert (found & meant).sum() > 0.97 * found.sum()
 
 
 def test_whole_words_and_telling_stems_decide(spark):
