@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm import bpe, mixing, pitman_yor, pseudonyms, quality, sharding, simhash, substring_dedup, topk, toxicity
 from pitchside.llm.labelled import held_out
-from pitchside.llm.text import word_count
+from pitchside.llm.text import shared_folder, word_count
 
 # Scores from which on a document counts as good, and as toxic.
 GOOD_FROM = 0.3
@@ -20,8 +21,8 @@ VECTOR_SCALE = 1024
 QUERY_EVERY = 100
 # Of seven folds by checksum of the document's id, this one is kept to test the language model.
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 7, 2
-# Names the pseudonyms' permutation; set PSEUDONYM_KEY to a secret of your own.
-DEFAULT_KEY = "pitchside"
+# Where the pseudonyms' key is kept if PSEUDONYM_KEY sets none.
+KEY_FILE = "pseudonym-key"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +33,22 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
-def pseudonym_key() -> str:
-    return os.environ.get("PSEUDONYM_KEY", DEFAULT_KEY)
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret in PSEUDONYM_KEY, else one drawn at random once and kept in the shared folder."""
+    if os.environ.get("PSEUDONYM_KEY"):
+        return os.environ["PSEUDONYM_KEY"]
+    folder = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{KEY_FILE}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        stream = files.create(path, False)
+        stream.write(bytearray(secrets.token_hex(32).encode()))
+        stream.close()
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def vocabulary() -> bpe.BytePairs:
@@ -68,7 +83,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every text with personal data under pseudonyms, and whether it had any."""
     docs = _documents(spark, folder)
-    changed = docs.select("doc_id", F.col("text").alias("given"), pseudonyms.pseudonymised(F.col("text"), pseudonym_key()).alias("text"))
+    changed = docs.select("doc_id", F.col("text").alias("given"), pseudonyms.pseudonymised(F.col("text"), pseudonym_key(spark)).alias("text"))
     return changed.select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("given"))).alias("changed"))
 
 

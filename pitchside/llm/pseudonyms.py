@@ -1,11 +1,13 @@
 """Pseudonyms for personal data in texts, in the format of the data.
 
-Card and account numbers with right check digits, phone numbers, network and e-mail
-addresses, valid dates and keyed secrets are found in a text and permuted with
+Card and account numbers with right check digits, phone and social security numbers,
+network and e-mail addresses, valid dates and keyed secrets are found in a text and permuted with
 a key: digits become digits, letters letters, and everything else stays. A
 card number stays a valid card number and a date a valid date. The permutation
 depends on the value and the key alone, so equal values get equal pseudonyms
-in all documents, and different ones stay different.
+in all documents, and different ones stay different. What is only a way of writing
+doesn't count: a phone number gets the same digits with other separators or without
+its country code, an e-mail address the same letters in capitals.
 
 The permutation is a Feistel cipher: a value is cut in halves, and in each
 round one half is shifted, character by character, by a keyed digest of the
@@ -23,17 +25,26 @@ ROUNDS = 4
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 # A password may be short and hold any sign; other short secrets need a digit, so that plain words stay.
 SECRET = (
-    r"(?<=(?i:password|passwd)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'<>,;]{3,127}[^\s\"'<>,;.!?)]"
+    r"(?<=(?i:password|passwd)\s{0,2}[=:]\s{0,2}[\"']?)[^\s\"'<>,;]{3,}[^\s\"'<>,;.!?)]"
     r"|(?<=(?i:token|secret|password|passwd|api[_-]?key)\s{0,2}[=:]\s{0,2}[\"']?)"
     r"(?:[A-Za-z0-9_+/-]{12,}+|(?=[A-Za-z_+/-]{0,11}[0-9])[A-Za-z0-9_+/-]{6,}+)"
+    r"|(?<=(?i:bearer)\s{1,2})(?=[A-Za-z._~+/-]{0,40}[0-9])[A-Za-z0-9._~+/-]{15,}[A-Za-z0-9_~+/-]={0,2}"
 )
-PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
+PHONE = r"(?:\+|(?<![0-9A-Za-z+.,-])00(?=[1-9]))[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
 ADDRESS = (
     r"(?<![0-9A-Za-z.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
     r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9A-Za-z])"
 )
+# In eight groups, or fewer around a double colon with at least two before it.
+LONG_ADDRESS = (
+    r"(?<![0-9A-Za-z:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![0-9A-Za-z:])"
+)
 # A time after a date stays.
-DATE = r"(?<![0-9A-Za-z-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?=T[0-9]{2}:|(?![0-9A-Za-z-]))"
+DATE = r"(?<![0-9A-Za-z/.-])(?:19|20)[0-9]{2}(?:-[01][0-9]-|/[01][0-9]/|\.[01][0-9]\.)[0-3][0-9](?=T[0-9]{2}:|(?![0-9A-Za-z/-]))"
+MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+WRITTEN_DATE = rf"(?<![0-9A-Za-z])(?:[1-3]?[0-9] {MONTH}|{MONTH} [1-3]?[0-9],) (?:19|20)[0-9]{{2}}(?![0-9A-Za-z])"
+SOCIAL_SECURITY = r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z-])"
 YEAR_LAST = (
     r"(?<![0-9A-Za-z./-])[0-3]?[0-9](?:\.[0-3]?[0-9]\.|/[0-3]?[0-9]/|-[0-3]?[0-9]-)(?:19|20)[0-9]{2}"
     r"(?=T[0-9]{2}:|(?![0-9A-Za-z]|[./-][0-9]))"
@@ -52,7 +63,10 @@ NATIONAL = (
     r"|0(?=(?:[ /-]?[0-9]){8,12}(?![0-9]))[1-9][0-9]{0,3}(?:[ /-][0-9]{2,8}){1,5})(?![0-9A-Za-z]|[.-][0-9])"
 )
 # The first group holds a value that its keyword gave away, whatever it looks like.
-ANY = "|".join([EMAIL, f"({SECRET})", PHONE, ADDRESS, DATE, YEAR_LAST, IBAN, CARD, NATIONAL])
+ANY = "|".join([EMAIL, f"({SECRET})", PHONE, ADDRESS, LONG_ADDRESS, DATE, WRITTEN_DATE, YEAR_LAST, SOCIAL_SECURITY, IBAN, CARD, NATIONAL])
+
+# Telephone country codes: two of one digit, those of two, and otherwise three digits.
+COUNTRY = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 
 # Dates are numbered from the first day, and a number is a pair of digits to the base DATE_BASE.
 FIRST_DAY = "1840-01-01"
@@ -68,11 +82,13 @@ def _byte(digest: Column, i: Column) -> Column:
     return F.conv(F.substring(digest, (i % 32) * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
 
-def _shifted(text: Column, digest: Column) -> Column:
-    """``text`` with each ASCII digit and letter moved on within its kind."""
+def _shifted(text: Column, digest: Column, hexadecimal: bool = False) -> Column:
+    """``text`` with each ASCII digit and letter moved on within its kind, or each hexadecimal digit among those."""
 
     def moved(char: Column, i: Column) -> Column:
         code, by = F.ascii(char), _byte(digest, i)
+        if hexadecimal:
+            return F.when(char == ":", char).otherwise(F.lower(F.hex((F.conv(char, 16, 10).cast("int") + by) % 16)))
         within = lambda first, size: F.char((code - ord(first) + by) % size + ord(first))
         return (
             F.when(char.between("0", "9"), within("0", 10))
@@ -84,7 +100,7 @@ def _shifted(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), moved), "")
 
 
-def permuted(value: Column, key: str) -> Column:
+def permuted(value: Column, key: str, hexadecimal: bool = False) -> Column:
     """A value with its digits and letters permuted, whatever else it holds left in place."""
     half = F.floor(F.length(value) / 2).cast("int")
     halves = F.struct(
@@ -94,12 +110,30 @@ def permuted(value: Column, key: str) -> Column:
         F.sequence(F.lit(1), F.lit(ROUNDS)),
         halves,
         lambda s, turn: F.struct(
-            s["right"].alias("left"), _shifted(s["left"], _digest(key, turn, s["right"])).alias("right")
+            s["right"].alias("left"), _shifted(s["left"], _digest(key, turn, s["right"]), hexadecimal).alias("right")
         ),
         lambda s: F.concat(s["left"], s["right"]),
     )
 
 
+def _phone(value: Column, key: str) -> Column:
+    """The digits after country code and leading zeros are permuted, and put where digits were."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    abroad = value.startswith("+") | digits.startswith("00")
+    kept = F.when(abroad, F.regexp_extract(digits, f"^(?:00)?(?:{COUNTRY})", 0)).otherwise(F.regexp_extract(digits, "^0*", 0))
+    new = F.concat(kept, permuted(F.substring(digits, F.length(kept) + 1, F.length(digits)), key))
+    place = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^0-9]", ""))
+    return F.array_join(
+        F.transform(F.split(value, ""), lambda c, i: F.when(c.between("0", "9"), F.substring(new, place(i), F.lit(1))).otherwise(c)), ""
+    )
+
+
+def _email(value: Column, key: str) -> Column:
+    """Capitals and small letters get the same letters, each in its own case."""
+    new = F.split(permuted(F.lower(value), key), "")
+    return F.array_join(F.zip_with(F.split(value, ""), new, lambda c, n: F.when(c == F.lower(c), n).otherwise(F.upper(n))), "")
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted, and the last is the one that makes the number valid again.
 
@@ -145,6 +179,16 @@ def _date(value: Column, key: str) -> Column:
     return F.date_add(F.lit(FIRST_DAY).cast("date"), day).cast("string")
 
 
+def _year_first(value: Column, key: str) -> Column:
+    return F.replace(_date(F.translate(value, "/.", "--"), key), F.lit("-"), F.substring(value, 5, 1))
+
+
+def _written_date(value: Column, key: str) -> Column:
+    layout = F.when(value.rlike("^[0-9]"), "d MMMM yyyy").otherwise("MMMM d, yyyy")
+    day = _date(F.date_format(F.try_to_timestamp(value, layout), "yyyy-MM-dd"), key).cast("date")
+    return F.when(value.rlike("^[0-9]"), F.date_format(day, "d MMMM yyyy")).otherwise(F.date_format(day, "MMMM d, yyyy"))
+
+
 def _year_last(value: Column, key: str) -> Column:
     """A date with two digits for day and month stays one, in the same order; others keep their digits' places only.
 
@@ -179,12 +223,13 @@ def _iban(value: Column, key: str) -> Column:
 def _pseudonym(value: Column, key: str) -> Column:
     """What replaces a value that ANY has found; the value itself if it turns out invalid."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
     return (
-        F.when(value.contains("@"), permuted(value, key))
-        .when(value.startswith("+") & whole(PHONE), F.concat(country, permuted(F.substring(value, F.length(country) + 1, F.length(value)), key)))
+        F.when(value.contains("@"), _email(value, key))
+        .when(whole(PHONE) | whole(NATIONAL), _phone(value, key))
+        .when(whole(LONG_ADDRESS), permuted(F.lower(value), key, hexadecimal=True))
         .when(whole(ADDRESS), _address(value, key))
-        .when(whole(DATE), F.coalesce(_date(value, key), value))
+        .when(whole(DATE), F.coalesce(_year_first(value, key), value))
+        .when(whole(WRITTEN_DATE), F.coalesce(_written_date(value, key), value))
         .when(whole(YEAR_LAST), F.coalesce(_year_last(value, key), value))
         .when(whole(IBAN), F.coalesce(_iban(value, key), value))
         .when(whole(CARD), F.when(F.call_function("luhn_check", F.regexp_replace(value, "[ -]", "")), _card(value, key)).otherwise(value))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,15 @@ PRIVATE = {
     "to DE89 3704 0044 0532 0130 00 EUR": r"to DE\d\d( \d{4}){4} \d\d EUR",
     "to GB29NWBK60161331926819": r"to GB\d\d[A-Z]{4}\d{14}",
     "password: hunter2": r"password: [a-z]{6}\d",
+    "password: " + "aB3$" * 50: r"password: ([a-z][A-Z]\d\$){50}",
+    "number 123-45-6789": r"number \d{3}-\d\d-\d{4}",
+    "call 0049 30 12345678": r"call 0049 \d\d \d{8}",
+    "born 1985/12/31": r"born \d{4}/[01]\d/[0-3]\d",
+    "born 31 December 1985": r"born \d\d? [A-Z][a-z]+ \d{4}",
+    "born May 3, 1985": r"born [A-Z][a-z]+ \d\d?, \d{4}",
+    "Bearer abcdefgh12345678.xyz_9": r"Bearer [a-z]{8}\d{8}\.[a-z]{3}_\d",
+    "at 2001:db8:0:0:8:800:200c:417a": r"at [0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]:[0-9a-f]:[0-9a-f]:[0-9a-f]{3}:[0-9a-f]{4}:[0-9a-f]{4}",
+    "at fe80:1::2f": r"at [0-9a-f]{4}:[0-9a-f]::[0-9a-f]{2}",
 }
 CLEAN = [None, "", "no data", "number 1234567812345678", "on 2024-02-30", "version 4.0.", "a: b = c", "on 31.02.1985", "to DE88 3704 0044 0532 0130 00"]
 
@@ -71,6 +81,23 @@ def test_private_data_keeps_its_format(spark):
     assert spark.sql(f"select luhn_check('{digits[0]}')").first()[0]
 
 
+def test_equal_values_stay_linked_however_they_are_written(spark):
+    # Made-up numbers and addresses.
+    same = [
+        ["+1 555 123 4567", "+15551234567", "+1 (555) 123-4567", "001 555 123 4567", "(555) 123-4567", "555-123-4567"],
+        ["+49 30 12345678", "0049 30 12345678", "030 12345678"],
+        ["Jo.Doe@Example.com", "jo.doe@example.com", "JO.DOE@EXAMPLE.COM"],
+        ["1985-12-31", "1985/12/31", "31 December 1985", "December 31, 1985", "31.12.1985"],
+    ]
+    rows = spark.createDataFrame([(i, t) for i, group in enumerate(same) for t in group], "i int, text string")
+    new = {r["text"]: r["new"] for r in rows.select("text", pseudonyms.pseudonymised(F.col("text"), "key").alias("new")).collect()}
+    assert len({re.sub(r"\D", "", new[t])[-10:] for t in same[0]}) == 1
+    assert len({re.sub(r"\D", "", new[t])[-10:] for t in same[1]}) == 1
+    assert len({new[t].lower() for t in same[2]}) == 1 and new[same[2][0]] != same[2][0]
+    read = [datetime.strptime(new[t], form) for t, form in zip(same[3], ["%Y-%m-%d", "%Y/%m/%d", "%d %B %Y", "%B %d, %Y", "%d.%m.%Y"], strict=True)]
+    assert len(set(read)) == 1
+
+
 def test_pseudonyms_of_different_values_differ(spark):
     days = spark.sql("select explode(sequence(date'1990-01-01', date'2000-12-31')) as day").select(
         F.col("day").cast("string").alias("day")
