@@ -24,15 +24,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the least id of each group of near-duplicates, and rows without an id."""
+    """Keeps the document with the least id of each group of near-duplicates, and rows without an id.
+
+    Rows that share an id, or have none, are compared by text, so that repeated rows
+    stay once. Only such rows are shuffled with their texts.
+    """
     groups = simhash.near_duplicates(docs, F.col("doc_id"), F.col("text"))
     others = groups.where("key <> component").select(F.col("key").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    once = kept.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    several = kept.where("doc_id is null").union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns))
+    return once.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts personal data under pseudonyms; ``n_chars`` stays right, as formats keep their length."""
-    return docs.withColumn("text", pseudonyms.pseudonymised(F.col("text"), jobs.pseudonym_key()))
+    return docs.withColumn("text", pseudonyms.pseudonymised(F.col("text"), jobs.pseudonym_key(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
