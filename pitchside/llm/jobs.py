@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +89,13 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document, with its size and checksum. Shards differ by one document at most."""
+    """Writes all documents in shuffled shards and lists what the files hold: shard, slot, size and checksum.
+
+    The shards are in a new folder of the shared folder; their document counts differ by one at most.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    placed = sharding.shuffle_into_shards(_documents(spark, folder), F.col("doc_id"), size)
+    shuffled = sharding.shuffle_into_shards(_documents(spark, folder), F.col("doc_id"), size)
+    placed = sharding.write_shards(shuffled, f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}")
     text = F.coalesce("record.text", F.lit(""))
     return placed.select(
         "record.doc_id",

@@ -3,10 +3,11 @@
 Every document expects the same number of copies as the others of its source:
 the source's target divided by its size. The expected copies are summed along
 the source, one random offset per source is added, and a document is emitted
-once for every whole number that its step of the sum crosses. Documents are
-taken in order of size, the longest first, and the offset is drawn from the
-middle of its range, so the words taken come close to the target and not only
-the number of documents.
+once for every whole number that its step of the sum crosses. A random half of
+the documents comes first, in order of rising size, then the other half in order
+of falling size. So neighbours are alike in size, what one side of the longest
+documents takes too much the other side tends to take too little, and the words
+taken come close to the target, not only the number of documents.
 
 The sum runs over blocks of a source: blocks are counted first, each block
 gets the number of documents before it, and only documents of one block are
@@ -25,8 +26,9 @@ from pitchside.llm.text import as_record
 MAX_REPEATS = 3
 # Blocks of one source: size classes, eight to each doubling of the size, times SPREAD.
 CLASSES_PER_DOUBLING = 8
+MOST_CLASSES = 64 * CLASSES_PER_DOUBLING
 SPREAD = 1024
-# Offsets are multiples of 1 / STEPS, so adding them to whole copies is exact, from 3/8 up to 5/8.
+# Offsets are multiples of 1 / STEPS from 0 up to 1, so adding them to whole copies is exact.
 STEPS = 1 << 20
 
 
@@ -75,9 +77,11 @@ def mix_sources(docs: DataFrame, source: Column, size: Column, order: Column, se
         source.isNull().alias("is_null"),
         size.cast("long").alias("size"),
         order.alias("order"),
-    ).select(
-        "*",
-        (-F.floor(F.log2(F.col("size") + 1.0) * CLASSES_PER_DOUBLING)).cast("int").alias("size_class"),
+        (F.pmod(F.xxhash64(F.lit(seed), F.lit("half"), order), F.lit(2)) == 0).alias("rising"),
+    ).withColumn("number", F.floor(F.log2(F.col("size") + 1.0) * CLASSES_PER_DOUBLING)).select(
+        *["record", "source", "is_null", "size", "order"],
+        F.when(F.col("rising"), F.col("size")).otherwise(-F.col("size")).alias("turn"),
+        F.when(F.col("rising"), F.col("number") - MOST_CLASSES).otherwise(MOST_CLASSES - F.col("number")).cast("int").alias("size_class"),
         F.pmod(F.xxhash64(F.lit(seed), "order"), F.lit(SPREAD)).cast("int").alias("spread"),
     )
     blocks = rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.sum("size").alias("block_size"))
@@ -90,9 +94,8 @@ def mix_sources(docs: DataFrame, source: Column, size: Column, order: Column, se
         source_targets(sources), ["source", "is_null"]
     )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "source", "is_null"), F.lit(STEPS // 4))
-    offset = (drawn + 3 * STEPS // 8) / float(STEPS)
-    place = F.col("start") + F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("size").desc(), "order"))
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source", "is_null"), F.lit(STEPS)) / float(STEPS)
+    place = F.col("start") + F.row_number().over(Window.partitionBy(*keys).orderBy("turn", "order"))
     return (
         rows.join(starts, keys)
         .select("record", "size", "source_size", "target", rate.alias("rate"), offset.alias("offset"), place.alias("place"))

@@ -4,7 +4,8 @@ The first pass scatters documents over buckets by a seeded hash; a bucket
 fits in memory. The second shuffles each bucket: its documents are numbered in
 a fixed order, and a Fisher-Yates shuffle of those numbers gives each its new
 place. Buckets follow one another, and the row of places is cut into shards
-whose row counts are at most one apart.
+whose row counts are at most one apart. Each task writes the buckets that it
+has shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pitchside.llm.text import as_record
 BUCKET_BYTES = 4 << 20
 # Buckets whose numbers one task shuffles.
 BUCKETS_PER_TASK = 16
+# Buckets whose row counts are added up together, before those of all such groups are.
+BUCKETS_PER_SUM = 4096
 
 
 def shuffle_into_shards(
@@ -40,11 +43,17 @@ def shuffle_into_shards(
     scattered = docs.select(as_record(docs).alias("record"), key.alias("key"), bucket.alias("bucket"))
 
     counts = docs.select(bucket.alias("bucket")).groupBy("bucket").agg(F.count("*").alias("rows"))
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("group", F.floor(F.col("bucket") / BUCKETS_PER_SUM))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    within = F.sum("rows").over(before(Window.partitionBy("group").orderBy("bucket")))
+    groups = counts.groupBy("group").agg(F.sum("rows").alias("rows")).select(
+        "group", F.coalesce(F.sum("rows").over(before(Window.orderBy("group"))), F.lit(0)).alias("first")
+    )
     # shuffle() draws from one random sequence per partition: a fixed number of
     # partitions in a fixed order makes a repeated task draw the same numbers.
     places = (
-        counts.select("bucket", "rows", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+        counts.withColumn("start", F.coalesce(within, F.lit(0))).join(groups, "group")
+        .select("bucket", "rows", (F.col("first") + F.col("start")).alias("start"))
         .repartition(math.ceil(buckets / BUCKETS_PER_TASK), "bucket")
         .sortWithinPartitions("bucket")
         .select("bucket", "start", F.shuffle(F.sequence(F.lit(0), F.col("rows") - 1), seed).alias("places"))
@@ -64,12 +73,11 @@ def shuffle_into_shards(
     )
 
 
-def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Writes the result of ``shuffle_into_shards`` as one folder per shard, each file sorted by slot."""
-    (
-        shuffled.select("record.*", F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
-        .repartitionByRange("_shard", "_slot")
-        .sortWithinPartitions("_shard", "_slot")
-        .write.partitionBy("_shard")
-        .parquet(path)
-    )
+def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
+    """Writes the result of ``shuffle_into_shards`` as one folder per shard and returns what the files hold.
+
+    A file's rows are in order of their slots. Each row keeps its slot, so that a
+    shard can be read in order from all its files.
+    """
+    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path).select(shuffled.columns)

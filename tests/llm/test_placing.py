@@ -37,6 +37,37 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0), F.col("source"), F.col("size"), F.col("doc_id")).count() == 0
 
 
+def test_every_document_of_a_low_rate_source_can_be_taken(spark):
+    """Two hundred sources alike, each with its own offset and a rate of a quarter."""
+    sizes = {0: [4 * n for n in range(1, 9)], 1: list(range(1, 9)), 2: list(range(1, 9))}
+    rows = [(1000 * s + n, f"{s:03}", n) for s in range(600) for n in sizes[s % 3]]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken = Counter()
+    for r in mixing.mix_sources(docs, F.col("source"), F.col("size"), F.col("doc_id")).where("copies > 0").collect():
+        if int(r["record"]["source"]) % 3 == 0:
+            assert abs(r["target"] * 4 - r["source_size"]) < 1e-6
+            taken[r["size"]] += 1
+    assert set(taken) == set(sizes[0]) and min(taken.values()) > 25
+
+
+def test_written_shards_hold_what_was_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKETS_PER_SUM", 3)
+    long = "long text " * 100_000
+    rows = [(i, None if i % 9 == 0 else long if i == 5 else f"t{i}", i % 3) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard long")
+    shuffled = sharding.shuffle_into_shards(docs, F.col("doc_id"), F.lit(100), bucket_bytes=1000)
+    written = sharding.write_shards(shuffled, str(tmp_path / "shards"))
+    assert written.dtypes == shuffled.dtypes
+    found = written.collect()
+    assert Counter(tuple(r["record"]) for r in found) == Counter(rows)
+    assert sorted(found, key=str) == sorted(shuffled.collect(), key=str)
+    assert sorted((r["shard"], r["slot"]) for r in found) == [(s, n) for s in range(8) for n in range(63 if s % 2 == 0 else 62)]
+    # Neighbours in the input end up far apart.
+    near = sum(abs(a["record"]["doc_id"] - b["record"]["doc_id"]) < 5 for a, b in zip(found, found[1:], strict=False))
+    assert near < 30
+    assert sharding.write_shards(shuffled.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_shards_hold_every_row_once(spark):
     rows = [(i if i % 50 else None, f"t{i % 7}", i) for i in range(1003)] + [(4, "t", 4)] * 20
     docs = spark.createDataFrame(rows, "doc_id long, text string, slot long")
