@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ MOST_TERMS = 20_000
 # Letters of a word's stems, the longest first, and what marks them: no bare word ends in it.
 STEM_LETTERS = (8, 7, 6, 5, 4)
 STEM_MARK = "*"
+# Labelled texts whose terms are added up before they are sent on.
+TEXTS_TOGETHER = 50
 # Different words whose score is remembered while texts are read.
 REMEMBERED = 500_000
 # The prior: occurrences shared out as in all documents, and as many more for every
@@ -134,6 +137,24 @@ def _terms(text: str) -> list[dict[str, str | int | None]]:
     return found
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic and clean texts with each term, and its occurrences in both, added up over a few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_TOGETHER):
+            sums: dict[tuple[str, str | None], list[int]] = defaultdict(lambda: [0] * 4)
+            labels, texts = (column.to_pylist() for column in batch.slice(start, TEXTS_TOGETHER).columns)
+            for label, text in zip(labels, texts, strict=True):
+                side = 0 if label else 1
+                for found in _terms(text):
+                    both = sums[found["term"], found["only"]]
+                    both[side] += 1
+                    both[side + 2] += found["times"]
+            terms, only = zip(*sums, strict=True) if sums else ((), ())
+            numbers = [pa.array(column, pa.int64()) for column in (zip(*sums.values(), strict=True) if sums else [()] * 4)]
+            names = ["term", "only", "toxic", "clean", "toxic_times", "clean_times"]
+            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(only, pa.string()), *numbers], names)
+
+
 def _surprise(text: str | None, scores: _Scores, other: float, decay: float) -> tuple[float, list[tuple[int, int, float]]]:
     """How little chance explains the best segment, as -ln of the number expected, and all significant segments."""
     words = (text or "").lower().split()
@@ -169,21 +190,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     sample = training_sample(docs, labels, "toxic", rows)
     quarter = F.pmod(F.xxhash64(F.lit("quarter"), "doc_id"), F.lit(4))
 
-    @F.pandas_udf("array<struct<term:string,only:string,times:long>>")
-    def terms_of(texts: pd.Series) -> pd.Series:
-        return texts.map(_terms)
-
-    # What a stem's most telling word says alone is not counted for the stem.
     learned = sample.where(quarter > 0)
-    sums = {
-        "toxic": F.col("label"), "clean": 1 - F.col("label"),
-        "toxic_times": F.col("label") * F.col("times"), "clean_times": (1 - F.col("label")) * F.col("times"),
-    }
+    sums = ["toxic", "clean", "toxic_times", "clean_times"]
+    # What a stem's most telling word says alone is not counted for the stem.
     alone = lambda column: F.coalesce(F.max_by(column, F.when(F.col("only").isNotNull(), F.struct("toxic", "only"))), F.lit(0))
     counts = saved(
-        learned.select("label", F.inline(terms_of("text")))
+        learned.select("label", "text").mapInArrow(_count_terms, f"term string, only string, {', '.join(f'{s} long' for s in sums)}")
         .groupBy("term", "only")
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .agg(*[F.sum(name).alias(name) for name in sums])
         .groupBy("term")
         .agg(*[(F.sum(name) - alone(name)).alias(name) for name in sums])
         .where("toxic + clean > 0")
@@ -220,14 +234,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     )
     terms |= dict.fromkeys(harmless["term"], 0.0)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<struct<score:double,times:long>>")
     def scores_of(texts: pd.Series) -> pd.Series:
         scores = _Scores(terms)
-        return texts.map(lambda text: [scores[word] for word in text.lower().split()])
+        met = lambda text: Counter(map(scores.__getitem__, text.lower().split()))
+        return texts.map(lambda text: [{"score": score, "times": times} for score, times in met(text).items()])
 
     # How often each score occurs in toxic and in clean texts; 0 stands for all other words.
-    met = learned.select("label", F.explode(scores_of("text")).alias("score")).groupBy("score").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    met = learned.select("label", F.inline(scores_of("text"))).groupBy("score").agg(
+        F.sum(F.col("label") * F.col("times")).alias("toxic"), F.sum((1 - F.col("label")) * F.col("times")).alias("clean")
     ).toPandas()
     plain = met["score"] == 0
     toxic_other, clean_other = ((met[side][plain].sum() + 1) / (met[side].sum() + 1) for side in ("toxic", "clean"))
