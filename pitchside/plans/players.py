@@ -9,7 +9,9 @@ side shuffled for the joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions import classify_outcome, fill_zero, minutes_share, percent_autoscale
@@ -80,10 +82,16 @@ PART_COLUMNS = ["callups", "rating_sum", "rated", "total_minutes", "matches_play
 
 
 def season_parts(
-    callups: DataFrame, match_minutes: DataFrame, match_actions: DataFrame
+    callups: DataFrame,
+    match_minutes: DataFrame,
+    match_actions: DataFrame,
+    keys: Sequence[str] = ("player_id",),
 ) -> DataFrame:
     """Per player, the additive pieces of the season table, in one aggregation.
 
+    With more ``keys``, which all three tables must have, the pieces are per
+    combination of these.
+
     The rows of the three fact tables are projected onto one shape and
     aggregated together by player: call-ups (repeats and null match ids
     count), rating sum and count, minutes over stints with a match id, the
@@ -101,7 +109,7 @@ def season_parts(
         return F.when(F.col("action") == F.lit(code), one).otherwise(zero)
 
     c = callups.select(
-        "player_id",
+        *keys,
         one.alias("callups"),
         F.col("rating").alias("rating_sum"),
         F.when(F.col("rating").isNotNull(), one).otherwise(zero).alias("rated"),
@@ -110,7 +118,7 @@ def season_parts(
         *[long_null.alias(m) for m in ACTION_MEASURES],
     )
     m = match_minutes.where(F.col("match_id").isNotNull()).select(
-        "player_id",
+        *keys,
         long_null.alias("callups"),
         F.lit(None).cast("double").alias("rating_sum"),
         long_null.alias("rated"),
@@ -118,8 +126,8 @@ def season_parts(
         F.col("match_id").alias("played_match"),
         *[long_null.alias(x) for x in ACTION_MEASURES],
     )
-    a = counted_actions(match_actions).select(
-        "player_id",
+    a = match_actions.select(
+        *keys,
         long_null.alias("callups"),
         F.lit(None).cast("double").alias("rating_sum"),
         long_null.alias("rated"),
@@ -129,7 +137,7 @@ def season_parts(
     )
     return grouped(
         c.unionByName(m).unionByName(a),
-        ["player_id"],
+        keys,
         F.sum("callups").alias("callups"),
         F.sum("rating_sum").alias("rating_sum"),
         F.sum("rated").alias("rated"),
@@ -178,7 +186,7 @@ def player_season_stats(
     n_matches = matches.agg(F.count_distinct("id").alias("__n_matches"))
     return season_stats_from_parts(
         players,
-        season_parts(callups, match_minutes, match_actions),
+        season_parts(callups, match_minutes, counted_actions(match_actions)),
         n_matches,
         require_callup=require_callup,
         match_length=match_length,
@@ -202,7 +210,11 @@ def season_stats_from_parts(
     wide = _roster(players, "name", "alias", "shirt_number", "position").join(
         parts, "player_id", "left"
     )
-    wide = join_scalar(wide, n_matches)
+    return join_scalar(wide, n_matches).select(*_season_columns(require_callup, match_length))
+
+
+def _season_columns(require_callup: bool, match_length: int) -> list[Column]:
+    """The season table's columns from the roster's, the parts' and ``__n_matches``."""
     has_callup = F.col("callups").isNotNull() if require_callup else F.lit(True)
 
     def measure(value, zero):
@@ -210,12 +222,12 @@ def season_stats_from_parts(
 
     total_minutes = F.coalesce(F.col("total_minutes"), F.lit(0)).cast("bigint")
     avg_rating = F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated"))
-    return wide.select(
-        "player_id",
-        "name",
-        "alias",
+    return [
+        F.col("player_id"),
+        F.col("name"),
+        F.col("alias"),
         fill_zero("shirt_number").cast("int").alias("shirt_number"),
-        "position",
+        F.col("position"),
         measure(total_minutes, 0).cast("bigint").alias("total_minutes"),
         measure(
             minutes_share(total_minutes, F.col("__n_matches"), match_length), 0.0
@@ -224,6 +236,33 @@ def season_stats_from_parts(
         measure(avg_rating, 0.0).cast("double").alias("avg_rating"),
         fill_zero("callups").cast("bigint").alias("callups"),
         measure(F.col("matches_played"), 0).cast("bigint").alias("matches_played"),
+    ]
+
+
+def team_season_stats(
+    players: DataFrame,
+    match_minutes: DataFrame,
+    match_actions: DataFrame,
+    callups: DataFrame,
+    matches: DataFrame,
+    match_length: int = MATCH_MINUTES_LENGTH,
+) -> DataFrame:
+    """The season table of each team: team_id and the columns of ``player_season_stats``.
+
+    Only what belongs to a team's matches counts for it. A team's players are
+    those with a call-up, a stint or an event of any kind in them, so someone
+    who helped out elsewhere is in both tables.
+    """
+    owned = matches.where(F.col("team_id").isNotNull() & F.col("id").isNotNull()).select(
+        F.col("id").alias("match_id"), "team_id"
+    ).distinct()
+    facts = (t.join(owned, "match_id") for t in (callups, match_minutes, match_actions))
+    n_matches = owned.groupBy("team_id").agg(F.count(F.lit(1)).alias("__n_matches"))
+    return (
+        season_parts(*facts, keys=("team_id", "player_id"))
+        .join(n_matches, "team_id")
+        .join(_roster(players, "name", "alias", "shirt_number", "position"), "player_id")
+        .select("team_id", *_season_columns(True, match_length))
     )
 
 

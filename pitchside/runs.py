@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators.ordering import numbered
-from pitchside.plans import audit, dashboard, display, exertion, injuries, lineups, repair, rivals
+from pitchside.plans import audit, dashboard, display, exertion, injuries, lineups, repair, rivals, team_pages
 from pitchside.plans import matches as M
 from pitchside.plans import players as P
 from pitchside.plans import season as S
@@ -365,6 +365,14 @@ def season_dashboard_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.season_dashboard_from_snapshot(spark, root, snapshots, out).status(spark)
 
 
+def team_pages_run(spark: SparkSession, root: str) -> DataFrame:
+    """Writes a season page for every team and returns the rows of each of its outputs."""
+    tables = _t(spark, root, "teams", "players", "matches", "callups", "match_actions", "match_minutes")
+    pages = team_pages.team_pages(*tables)
+    path = team_pages.write_team_pages(pages, shared_folder(spark, "team_pages_run", root))
+    return team_pages.written_rows(tables[2], path, list(pages))
+
+
 # Streaming jobs: each keeps its checkpoints and state in the shared folder.
 
 

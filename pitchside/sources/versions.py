@@ -80,6 +80,12 @@ def complete(spark: SparkSession, path: str, facts: dict) -> None:
     stream.close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder ``path``."""
+    where, files = _files(spark, path)
+    return files.exists(where)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path``."""
     where, files = _files(spark, path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from pitchside import runs
-from pitchside.plans import audit, display, injuries, matches, players, rivals, season, training
+from pitchside.plans import audit, display, injuries, matches, players, rivals, season, team_pages, training
 from pitchside.streaming import alerts
 from tests.oracle import rows_of, run_sql, same_rows
 
@@ -68,6 +68,7 @@ CASES = {
     "stream_absence_alerts": (runs.stream_absence_alerts, alerts.ABSENCE_ALERTS_SQL),
     "order_report": (runs.order_report, players.ORDERED_MATCH_MINUTES_SQL),
     "season_data_audit": (runs.season_data_audit, audit.SEASON_DATA_AUDIT_SQL),
+    "team_pages_run": (runs.team_pages_run, team_pages.TEAM_PAGE_ROWS_SQL),
     "outcome_summary_display": (runs.outcome_summary_display, display.OUTCOME_SUMMARY_DISPLAY_SQL),
     "player_season_stats_display": (
         runs.player_season_stats_display,
