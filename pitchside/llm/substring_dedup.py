@@ -4,19 +4,21 @@ A passage is repeated if a window of WINDOW words starts earlier in the same
 document or in one with a smaller id. Such windows are the deep nodes of a
 suffix tree over all texts: suffixes that share their first WINDOW words meet
 there. One tree over a corpus fits in no memory, so suffixes are divided by
-their first words, and each group gets a tree of its own.
+prefixes, as long as it takes for a group to fit, and each group gets a tree of
+its own.
 
-Only few suffixes take part. Of the PREFIX-word prefixes in a window, the one
+Only few suffixes take part. Of the prefixes of one length in a window, the one
 with the least hash is its anchor; equal windows have equal anchors, and
 neighbouring windows mostly share one. Repeats within a chunk of documents are
 found there. An anchor that only one chunk has can't lie in a window of
 another, so only the text around the others is sent to the trees, and of that
 only stretches with a window that the chunk hasn't had before.
 
-Where a shared passage ends, its anchor stands in a different stretch in every
-document. The stretches of each anchor are therefore counted first, and those
-of a frequent one are divided by whole windows: equal windows still meet, and
-each chunk sends a window once.
+A common phrase, or the end of a shared passage, stands in a different stretch
+in every document. The stretches of each anchor are therefore counted first,
+for all PREFIXES. Windows whose anchor has too many are divided by their anchor
+of the next length, and in the end by all their words: equal windows still
+meet, and each chunk sends a whole window once.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 WINDOW = 20
-PREFIX = 8
+# Words in a prefix, from the shortest on. The longest prefix is a whole window.
+PREFIXES = (8, 14)
 # Text in one chunk of documents, on average: at least so much, and more for very large corpora.
 CHUNK_BYTES = 2 << 20
 BALANCE_BYTES = 32
@@ -56,6 +59,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _prefixes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of so many words from each word on, but for the last ones."""
+    count = len(words) - length + 1
+    found = np.zeros(count, np.uint64)
+    for i in range(length):
+        found = found * np.uint64(FACTOR) + words[i : i + count]
+    return _mixed(found)
+
+
 class Chunk:
     """The words of some documents in a row, and the stretches of text around their anchors.
 
@@ -76,31 +88,33 @@ class Chunk:
         self._anchors(letters)
 
     def _anchors(self, letters: np.ndarray) -> None:
-        """Finds each window's anchor and joins neighbouring windows with the same one."""
+        """Finds each window's anchors and joins neighbouring windows with the same ones.
+
+        ``levels`` has, for each length of prefixes, the stretches and the number
+        of each one's first window. Stretches of a longer prefix lie within those
+        of the shorter ones.
+        """
         row = np.repeat(np.arange(len(self.sizes)), self.sizes)
         if len(row) < WINDOW:
-            self.stretches, self.window = np.empty(0, STRETCH), np.empty(0, np.int64)
-            self.hashes, self.begin = np.empty(0, np.uint64), np.empty(0, np.int64)
+            self.window, self.hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
+            self.levels = [(np.empty(0, np.int64), np.empty(0, STRETCH))]
             return
         size = 1 << math.ceil(math.log2(len(letters) + 1))
         sums = np.r_[np.uint64(0), np.cumsum((letters + np.uint64(1)) * _powers(FACTOR, size)[: len(letters)])]
         words = _mixed((sums[self.ends] - sums[self.starts]) * _powers(INVERSE, size)[self.starts])
-        count = len(words) - PREFIX + 1
-        prefixes = np.zeros(count, np.uint64)
-        for i in range(PREFIX):
-            prefixes = prefixes * np.uint64(FACTOR) + words[i : i + count]
-        prefixes = _mixed(prefixes)
-        least = np.lib.stride_tricks.sliding_window_view(prefixes, WINDOW - PREFIX + 1).argmin(axis=1)
-        window = np.flatnonzero(row[: len(least)] == row[WINDOW - 1 :])
-        anchor = window + least[window]
-        first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]) if len(window) else window
-        # Each window's first word and hash, and the number of each stretch's first window.
-        self.window, self.begin = window, first
-        self.hashes = np.zeros(len(window), np.uint64)
-        for i in [*range(0, WINDOW - PREFIX, PREFIX), WINDOW - PREFIX]:
-            self.hashes = self.hashes * np.uint64(FACTOR) + prefixes[window + i]
-        self.hashes = _mixed(self.hashes)
-        self.stretches = self._placed(first, prefixes[anchor[first]] & ~NOTE, np.diff(np.r_[first, len(window)]))
+        # Each window's first word and hash.
+        self.window = window = np.flatnonzero(row[: len(row) - WINDOW + 1] == row[WINDOW - 1 :])
+        self.hashes = _prefixes(words, WINDOW)[window]
+        self.levels = []
+        new = np.arange(len(window)) == 0
+        for length in PREFIXES:
+            prefixes = _prefixes(words, length)
+            least = np.lib.stride_tricks.sliding_window_view(prefixes, WINDOW - length + 1).argmin(axis=1)
+            anchor = window + least[window]
+            new[1:] |= anchor[1:] != anchor[:-1]
+            first = np.flatnonzero(new)
+            windows = np.diff(np.r_[first, len(window)])
+            self.levels.append((first, self._placed(first, prefixes[anchor[first]] & ~NOTE, windows)))
 
     def _placed(self, first: np.ndarray, anchor: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
         """Stretches that start with the windows numbered ``first``."""
@@ -119,10 +133,13 @@ class Chunk:
 
     def anchor_counts(self) -> np.ndarray:
         """Every anchor once, noting the binary digits of its number of different stretches."""
-        last = self.begin + self.stretches["windows"].astype(np.int64) - 1
-        # The first and the last window hold all words of a stretch.
-        _, different = np.unique(_mixed(self.hashes[self.begin] * np.uint64(FACTOR) + self.hashes[last]), return_index=True)
-        anchor, counts = np.unique(self.stretches["anchor"][different], return_counts=True)
+        anchors = []
+        for first, stretches in self.levels:
+            last = first + stretches["windows"].astype(np.int64) - 1
+            # The first and the last window hold all words of a stretch.
+            ends = _mixed(self.hashes[first] * np.uint64(FACTOR) + self.hashes[last])
+            anchors.append(stretches["anchor"][np.unique(ends, return_index=True)[1]])
+        anchor, counts = np.unique(np.concatenate(anchors), return_counts=True)
         return anchor | np.minimum(np.frexp(counts)[1], int(NOTE)).astype(np.uint64)
 
     def repeats(self) -> np.ndarray:
@@ -135,19 +152,23 @@ class Chunk:
         return found
 
     def sent(self, often: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        """Stretches around the anchors ``often``, and single windows for those noted as frequent, with their texts."""
+        """Stretches around the anchors ``often``, with their texts.
+
+        Each window goes by its shortest prefix that isn't noted as frequent, or
+        else alone, by all its words.
+        """
         new = ~self.repeats()
-        anchor = self.stretches["anchor"]
-        frequent = np.isin(anchor, often[(often & NOTE) > 0] & ~NOTE)
-        whole = np.isin(anchor, often) & ~frequent
-        if len(new):
-            whole &= np.logical_or.reduceat(new, self.begin)
-        single = np.flatnonzero(np.repeat(frequent, self.stretches["windows"]) & new)
-        stretches = self.stretches[whole]
-        return (
-            np.r_[stretches, self._placed(single, self.hashes[single], 1)],
-            self.texts(self.begin[whole], stretches["windows"].astype(np.int64)) + self.texts(single),
-        )
+        frequent = often[(often & NOTE) > 0] & ~NOTE
+        left = np.ones(len(new), bool)
+        sent, texts = [], []
+        for first, stretches in self.levels if len(new) else []:
+            divided = np.isin(stretches["anchor"], frequent)
+            whole = np.isin(stretches["anchor"], often) & ~divided & left[first] & np.logical_or.reduceat(new, first)
+            sent.append(stretches[whole])
+            texts += self.texts(first[whole], stretches["windows"][whole].astype(np.int64))
+            left &= np.repeat(divided, stretches["windows"])
+        single = np.flatnonzero(left & new)
+        return np.concatenate([*sent, self._placed(single, self.hashes[single], 1)]), texts + self.texts(single)
 
 
 def _dealt(part: np.ndarray, chunk: int, data: np.ndarray, texts: list[bytes] | None = None) -> pa.Table:

@@ -74,6 +74,26 @@ def test_a_passage_in_different_documents_makes_no_large_tree(spark, monkeypatch
     assert 0 < np.unique(anchors, return_counts=True)[1].max() <= 100
 
 
+def test_prefixes_grow_until_their_group_is_small(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", 20_000)
+    # Made-up texts: a passage that two have, a phrase with different words around it, and one passage in all of them.
+    phrase = " ".join(f"q{j}" for j in range(9))
+    rows = []
+    for i in range(400):
+        own = [" ".join(f"{name}{i // 2}x{j}" for j in range(25)) for name in "abc"]
+        rows.append((i, f"z{i} {own[0]} y{i} {own[1]} {phrase} {own[2]} x{i} {PASSAGE} w{i} v{i}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    dealt, chunks = substring_dedup._in_chunks(docs, F.col("doc_id"), F.col("text"))
+    sent = substring_dedup._divided(dealt, chunks, 50).select("data").collect()
+    anchors = np.concatenate([np.frombuffer(r["data"], substring_dedup.STRETCH)["anchor"] for r in sent])
+    whole = substring_dedup.Chunk(docs.toArrow())
+    by_length = [np.isin(anchors, stretches["anchor"]).sum() for _, stretches in whole.levels]
+    by_length.append(np.isin(anchors, whole.hashes).sum())
+    assert len(by_length) == 3 and min(by_length) > 0 and sum(by_length) == len(anchors)
+    found = substring_dedup.remove_repeats(docs, F.col("doc_id"), F.col("text")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in found} == _without_repeats(rows)
+
+
 def test_chunks_and_their_number_both_stay_small():
     assert substring_dedup.chunk_bytes(10**9) == substring_dedup.CHUNK_BYTES
     size = 100 * 10**12
