@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,15 @@ def as_record(df: DataFrame) -> Column:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as ``spark.checkpoint.dir`` names it.
 
-    A session without one, as on a single machine, gets a temporary folder.
+    On a single machine, a session without one gets a temporary folder. On a
+    cluster that is an error, as executors would write where others can't read.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not re.match(r"local(\[|$)", context.master):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="corpus-"))
     return context.getCheckpointDir()
 
 
