@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from pitchside.llm.text import saved
 
 SLICES = 2
+# A query's highest parts that are scored in full for its floor, for each result wanted.
+# More of them raise the floor, and fewer vectors reach their share of it.
+LISTED = 16
 # Vectors and queries in one block.
 BLOCK = 8192
 # Queries compared with a block of vectors at once.
@@ -150,7 +153,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     # First phase: the highest parts of each slice, over all blocks, and a floor from their full scores.
     lists = compared(wanted.withColumn("share", F.lit(0.0)), _highest(k + 1))
     top = Window.partitionBy("query").orderBy(F.col("part").desc(), "entry")
-    first = lists.withColumn("n", F.row_number().over(top)).where(F.col("n") <= SLICES * (k + 1))
+    first = lists.withColumn("n", F.row_number().over(top)).where(F.col("n") <= LISTED * (k + 1))
     floor = (
         scored(first.select("query", "entry").distinct())
         .withColumn("rank", F.row_number().over(best))
