@@ -12,14 +12,25 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators.ordering import numbered
-from pitchside.plans import audit, dashboard, display, exertion, injuries, lineups, repair, rivals, team_pages
+from pitchside.plans import (
+    audit,
+    control_totals,
+    dashboard,
+    display,
+    exertion,
+    injuries,
+    lineups,
+    repair,
+    rivals,
+    team_pages,
+)
 from pitchside.plans import matches as M
 from pitchside.plans import players as P
 from pitchside.plans import season as S
 from pitchside.plans import training as T
 from pitchside.schemas import SEASON_TABLES
 from pitchside.sources import catalog as catalog_src
-from pitchside.sources import changes, sink, snapshot
+from pitchside.sources import changes, sink, snapshot, versions
 from pitchside.sources.catalog import read_table
 from pitchside.streaming import alerts
 from pitchside.streaming import reports as streams
@@ -365,6 +376,25 @@ def season_dashboard_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.season_dashboard_from_snapshot(spark, root, snapshots, out).status(spark)
 
 
+def page_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Compares the season page that ``season_dashboard_run`` published with the tables; publishes one if there is none."""
+    out = shared_folder(spark, "season_dashboard_run", root)
+    if any(versions.latest(spark, f"{out}/{name}") is None for name in control_totals.FIGURES):
+        dashboard.season_dashboard_run(spark, root, out)
+    page = {name: spark.read.parquet(sink.published(spark, out, name)) for name in control_totals.FIGURES}
+    tables = _Tables(spark, root)
+    reports = {
+        "outcome_summary": outcome_summary(spark, tables),
+        "player_season_stats": player_season_stats(spark, tables),
+        "team_totals": team_totals(spark, tables),
+        "player_match_minutes": player_match_minutes(spark, tables),
+        "results_by_date": results_by_date(spark, tables),
+        "training_outcome_detail": training_outcome_detail(spark, tables),
+        "player_season_globals": player_season_globals(spark, tables),
+    }
+    return control_totals.control_totals(page, reports)
+
+
 def team_pages_run(spark: SparkSession, root: str) -> DataFrame:
     """Writes a season page for every team and returns the rows of each of its outputs."""
     tables = _t(spark, root, "teams", "players", "matches", "callups", "match_actions", "match_minutes")
