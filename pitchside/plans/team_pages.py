@@ -1,17 +1,18 @@
 """A season page for every team, with figures taken over that team's matches only.
 
-All teams' pages are computed together, one job per output, and each team's
-rows are written to a folder of their own, ``<output>/team=<id>``. So the
-number of jobs doesn't grow with the number of teams, and one page is read
-without listing the others. All pages of a run are one version, which is put
-in use when it is whole.
+All teams' pages are computed together, one job per output. A file for every
+team would take longer to create than to fill, so some hundred teams share a
+folder, ``<output>/shelf=<number>``. Its files are sorted by team and cut into
+small pages with their lowest and highest team, so that one team's page is read
+without the others. All pages of a run are one version, which is put in use
+when it is whole.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +24,14 @@ from pitchside.schemas import MATCH_LABELS
 from pitchside.sources import versions
 
 TEAM = "team"
+SHELF = "shelf"
+TEAMS_PER_SHELF = 256
+# Parquet keeps the lowest and highest value of so many rows, and readers skip those without the team.
+ROWS_PER_PAGE = 1000
+
+
+def _shelf(team: Column, shelves: int) -> Column:
+    return F.pmod(F.xxhash64(team.cast("bigint")), F.lit(shelves))
 
 
 def team_pages(
@@ -55,19 +64,22 @@ def team_pages(
 def write_team_pages(pages: dict[str, DataFrame], out_root: str) -> str:
     """Writes all pages as a new version under ``out_root`` and puts it in use; returns its folder.
 
-    Rows are gathered by team before writing, so that a page is a few files and
-    not one from every task; a very large team is divided among several tasks.
+    Rows are gathered by shelf before writing, so that a shelf is a few files and
+    not one from every task; a very large one is divided among several tasks.
     """
     spark = next(iter(pages.values())).sparkSession
     path = versions.begin(spark, out_root.rstrip("/"))
+    shelves = pages["team_totals"].select(TEAM).distinct().count() // TEAMS_PER_SHELF + 1
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, rows = item
-        rows.hint("rebalance", TEAM).write.partitionBy(TEAM).parquet(f"{path}/{name}")
+        shelved = rows.withColumn(SHELF, _shelf(F.col(TEAM), shelves)).hint("rebalance", SHELF)
+        writer = shelved.sortWithinPartitions(SHELF, TEAM).write.partitionBy(SHELF)
+        writer.option("parquet.page.row.count.limit", str(ROWS_PER_PAGE)).parquet(f"{path}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(pages)) as pool:
         list(pool.map(write, pages.items()))
-    versions.complete(spark, path, {name: rows.drop(TEAM).schema.jsonValue() for name, rows in pages.items()})
+    versions.complete(spark, path, {SHELF: shelves} | {name: rows.schema.jsonValue() for name, rows in pages.items()})
     return path
 
 
@@ -77,8 +89,10 @@ def read_team_page(spark: SparkSession, out_root: str, team_id: int, output: str
     if version is None:
         raise FileNotFoundError(f"no team pages under {out_root}")
     schema = T.StructType.fromJson(version.facts[output])
-    path = f"{version.path}/{output}/{TEAM}={team_id}"
-    return spark.read.schema(schema).parquet(path) if versions.exists(spark, path) else spark.createDataFrame([], schema)
+    shelf = spark.range(1).select(_shelf(F.lit(team_id), version.facts[SHELF])).first()[0]
+    path = f"{version.path}/{output}/{SHELF}={shelf}"
+    rows = spark.read.schema(schema).parquet(path) if versions.exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.where(F.col(TEAM) == team_id).drop(TEAM)
 
 
 def written_rows(matches: DataFrame, path: str, outputs: list[str]) -> DataFrame:

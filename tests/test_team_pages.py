@@ -73,3 +73,12 @@ def test_an_event_of_any_kind_puts_a_player_on_the_page(spark, tmp_path):
     card = spark.createDataFrame([(player.id, "roja", match.id, 5, None)], actions.schema)
     stats = P.team_season_stats(players, minutes.limit(0), card, callups.limit(0), matches).collect()
     assert [(r.team_id, r.player_id, r.callups, r.goals) for r in stats] == [(match.team_id, player.id, 0, 0)]
+
+
+def test_teams_share_folders(spark, tmp_path):
+    root = golden.write_season(spark, str(tmp_path / "s"))
+    tables = [read_table(spark, root, t) for t in TABLES]
+    assert tables[2].where("team_id is not null").select("team_id").distinct().count() > 1
+    path = team_pages.write_team_pages(team_pages.team_pages(*tables), str(tmp_path / "pages"))
+    folders = [p.name for p in (tmp_path / "pages").glob("*/results_by_date/*") if p.is_dir()]
+    assert path and folders == ["shelf=0"]
