@@ -14,21 +14,68 @@ from pitchside.schemas import MATCH_MINUTES_LENGTH
 
 # Players solved together in a step; larger teams are divided.
 BLOCK_PLAYERS = 64
+# Teams with more players, or more rows of players in matches, keep all their players in the common solution.
+TEAM_PLAYERS = 256
+TEAM_ROWS = 100_000
 # The solution is taken once what is left of the equations is this small a part of them.
 PRECISION = 1e-11
 MOST_STEPS = 200
 
+# An equation of match ``id``, or of player ``id`` if it gives an own player's effect: one row without a player, and
+# one for each player whose effect is in it with the factor ``share``. ``base`` is the factor of the common base.
+EQUATIONS = "own boolean, id long, player_id long, share double, base double, difference double"
+
+
+def _without_own_players(rows: pa.Table, squad: pa.Table, penalty: float) -> pa.Table:
+    """A team's matches as equations of the players who are in several teams, and the effects of its own players.
+
+    Orthogonal elimination: the squares that remain have the same smallest total.
+    """
+    several, people = squad["several"].to_numpy(), squad["member"].to_numpy()
+    people = np.concatenate([people[~several], people[several]])
+    own, n = len(people) - several.sum(), len(people)
+    order = np.argsort(people)
+    player = order[np.searchsorted(people, rows["player_id"].to_numpy(), sorter=order)]
+    matches, first, match = np.unique(rows["match_id"].to_numpy(), return_index=True, return_inverse=True)
+    squares = np.zeros((len(matches) + own, n + 2))
+    squares[match, player] = rows["share"].to_numpy()
+    squares[: len(matches), n] = 1
+    squares[: len(matches), n + 1] = rows["difference"].to_numpy()[first]
+    squares[len(matches) + np.arange(own), np.arange(own)] = np.sqrt(penalty)
+    solved = np.linalg.qr(squares, mode="r")
+
+    def table(of_players: bool, ids: np.ndarray, factors: np.ndarray) -> pa.Table:
+        at, other = np.nonzero(factors[:, :-2])
+        row = np.concatenate([np.arange(len(factors)), at])
+        alone = np.arange(len(row)) < len(factors)
+        none = np.zeros(len(factors), dtype=int)
+        return pa.table(
+            {
+                "own": np.full(len(row), of_players),
+                "id": ids[row],
+                "player_id": pa.array(np.concatenate([none, people[own:][other]]), pa.int64(), mask=alone),
+                "share": np.concatenate([none, factors[at, other]]),
+                "base": factors[row, -2],
+                "difference": factors[row, -1],
+            }
+        )
+
+    # No more equations are left than there are matches, so each takes the id of one.
+    left = table(False, matches, solved[own : n + 1, own:])
+    return pa.concat_tables([left, table(True, people[:own], np.linalg.solve(solved[:own, :own], solved[:own, own:]))])
+
 
 def _block_inverses(shares: DataFrame, teams: DataFrame, penalty: float) -> DataFrame:
     """(player_id, other_id, weight): for each block of players, the inverse of their own equations.
 
-    A player belongs to the team played for most. Blocks only speed up the
-    solution, whatever they are.
+    ``shares`` are factors of players in the equations of matches. A player
+    belongs to the team played for most. Blocks only speed up the solution,
+    whatever they are.
     """
     home = (
         shares.join(teams.select("match_id", F.xxhash64("team_id").alias("team")), "match_id")
         .groupBy("player_id", "team")
-        .agg(F.sum("share").alias("share"))
+        .agg(F.sum(F.col("share") * F.col("share")).alias("share"))
         .groupBy("player_id")
         .agg(F.max_by("team", F.struct("share", "team")).alias("team"))
     )
@@ -61,10 +108,15 @@ def player_goal_effect(
     A ridge regression: differences are explained by a common base and by each
     player's effect times the share of the match that the player was on the
     pitch; ``penalty`` times the squared effects keeps rarely seen players near
-    0. It has one row per match and one unknown per player, so its equations are
-    never written out. The conjugate gradient method needs only sums over a
-    match's players and over a player's matches, two aggregations a step, and
-    takes few steps, as each team's players are first solved among themselves.
+    0. It has one row per match and one unknown per player.
+
+    Most players are in one team only. Each team's matches are first turned into
+    a few equations of the players it shares with other teams, so that only those
+    players are solved together. That is done by the conjugate gradient method,
+    which needs two aggregations of these equations a step, and takes few steps, as
+    players of one team are first solved among themselves. The other players'
+    effects follow from the solution. Matches without a team, and those of teams
+    too large for one task, keep all their players.
     ``save`` writes a table and reads it back, so that no step repeats earlier ones.
     """
     scored = matches.where(F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()).select(
@@ -75,19 +127,45 @@ def player_goal_effect(
         match_minutes.where(F.col("player_id").isNotNull())
         .groupBy("player_id", "match_id")
         .agg(F.greatest(F.lit(0.0), F.least(F.lit(1.0), minutes)).alias("share"))
-        .join(scored.select("match_id"), "match_id")
+        .join(scored, "match_id")
+    )
+    squads = save(shares.groupBy("team_id", "player_id").agg(F.count("*").alias("matches")))
+    if not squads.head(1):
+        return squads.sparkSession.createDataFrame([], "player_id long, matches long, effect double")
+    played = squads.groupBy("player_id").agg(F.sum("matches").alias("matches"), (F.count("*") > 1).alias("several"))
+    small = (
+        squads.where(F.col("team_id").isNotNull())
+        .groupBy("team_id")
+        .agg(F.count("*").alias("players"), F.sum("matches").alias("rows"))
+        .where((F.col("players") <= TEAM_PLAYERS) & (F.col("rows") <= TEAM_ROWS))
+        .select("team_id")
+    )
+    members = squads.join(small, "team_id", "left_semi").join(played, "player_id")
+    members = members.select(F.col("team_id").alias("team"), F.col("player_id").alias("member"), "several")
+    fewer = (
+        shares.join(small, "team_id", "left_semi")
+        .groupBy("team_id")
+        .cogroup(members.groupBy("team"))
+        .applyInArrow(lambda rows, squad: _without_own_players(rows, squad, penalty), EQUATIONS)
+    )
+    whole = shares.join(small, "team_id", "left_anti").select(
+        F.lit(False).alias("own"), F.col("match_id").alias("id"), "player_id", "share", F.lit(1.0).alias("base"), "difference"
+    )
+    alone = whole.withColumn("player_id", F.lit(None).cast("long")).withColumn("share", F.lit(0.0)).distinct()
+    equations = save(fewer.unionByName(whole).unionByName(alone))
+
+    shared = equations.where(~F.col("own") & F.col("player_id").isNotNull()).select("id", "player_id", "share", "base", "difference")
+    base, difference = F.col("base"), F.col("difference")
+    bases, based_difference = (
+        equations.where(~F.col("own") & F.col("player_id").isNull()).agg(F.sum(base * base), F.sum(base * difference)).first()
+    )
+
+    def total(product: str) -> F.Column:
+        return F.coalesce(F.sum(F.expr(product)), F.lit(0.0))
+
+    inverses = save(
+        _block_inverses(shared.select(F.col("id").alias("match_id"), "player_id", "share"), scored.select("match_id", "team_id"), penalty)
     )
-    counted = save(scored.join(shares, "match_id", "left_semi"))
-    if not counted.head(1):
-        return counted.sparkSession.createDataFrame([], "player_id long, matches long, effect double")
-    inverses = save(_block_inverses(shares, counted.select("match_id", "team_id"), penalty))
-
-    def per_player(values: DataFrame) -> DataFrame:
-        """Sum over a player's matches of share times the match's value, the values' mean taken off first."""
-        mean = values.agg(F.avg("value")).first()[0]
-        return (
-            shares.join(values, "match_id").groupBy("player_id").agg(F.sum(F.col("share") * (F.col("value") - F.lit(mean))).alias("value"))
-        )
 
     def among_blocks(left: DataFrame) -> DataFrame:
         return (
@@ -96,31 +174,37 @@ def player_goal_effect(
             .agg(F.sum(F.col("weight") * F.col("left")).alias("near"))
         )
 
-    differences = per_player(counted.select("match_id", F.col("difference").alias("value")))
-    state = differences.select("player_id", F.lit(0.0).alias("effect"), F.col("value").alias("left"))
-    state = state.join(among_blocks(state), "player_id")
-    state = save(state.select("player_id", "effect", "left", F.col("near").alias("way"), "near"))
-    sums = F.sum(F.col("left") * F.col("near")), F.sum(F.col("left") * F.col("left"))
-    fit, size = state.agg(*sums).first()
+    state = shared.groupBy("player_id").agg(
+        F.sum(F.col("share") * base).alias("based"),
+        F.lit(0.0).alias("effect"),
+        F.sum(F.col("share") * (difference - based_difference / bases * base)).alias("left"),
+    )
+    state = save(state.join(among_blocks(state), "player_id").withColumnRenamed("near", "way"))
+    fit, size, based_way = state.agg(total("left * way"), total("left * left"), total("way * based")).first()
     start = size
     for _ in range(MOST_STEPS):
         if size <= start * PRECISION**2:
             break
-        along = save(shares.join(state.select("player_id", "way"), "player_id").groupBy("match_id").agg(F.sum(F.col("share") * F.col("way")).alias("value")))
-        pushed = save(
-            state.join(per_player(along), "player_id").withColumn("push", F.col("value") + penalty * F.col("way")).drop("value", "near")
-        )
+        along = shared.join(state.select("player_id", "way"), "player_id").groupBy("id").agg(F.sum(F.col("share") * F.col("way")).alias("value"))
+        back = shared.join(along, "id").groupBy("player_id").agg(F.sum(F.col("share") * F.col("value")).alias("value"))
+        push = F.col("value") - based_way / bases * F.col("based") + penalty * F.col("way")
+        pushed = save(state.join(back, "player_id").withColumn("push", push).drop("value"))
         step = fit / pushed.agg(F.sum(F.col("way") * F.col("push"))).first()[0]
         moved = pushed.select(
-            "player_id", "way", (F.col("effect") + step * F.col("way")).alias("effect"), (F.col("left") - step * F.col("push")).alias("left")
+            "player_id", "based", (F.col("effect") + step * F.col("way")).alias("effect"), (F.col("left") - step * F.col("push")).alias("left"), "way"
         )
         moved = save(moved.join(among_blocks(moved), "player_id"))
-        earlier, (fit, size) = fit, moved.agg(*sums).first()
-        state = moved.withColumn("way", F.col("near") + (fit / earlier) * F.col("way"))
+        earlier, (fit, size, based_near) = fit, moved.agg(total("left * near"), total("left * left"), total("near * based")).first()
+        state = moved.withColumn("way", F.col("near") + fit / earlier * F.col("way")).drop("near")
+        based_way = based_near + fit / earlier * based_way
     else:
         raise ArithmeticError(f"no solution after {MOST_STEPS} steps")
-    played = shares.groupBy("player_id").agg(F.count("*").alias("matches"))
-    return played.join(state, "player_id").select("player_id", "matches", "effect")
+    common = (based_difference - state.agg(total("effect * based")).first()[0]) / bases
+    effects = state.select("player_id", "effect")
+    part = F.when(F.col("player_id").isNull(), difference - common * base).otherwise(-F.col("share") * F.coalesce("effect", F.lit(0.0)))
+    own = equations.where("own").join(effects, "player_id", "left").groupBy(F.col("id").alias("player_id")).agg(F.sum(part).alias("effect"))
+    # Who never had a minute in a match is in no equation, and adds nothing.
+    return played.join(effects.unionByName(own), "player_id", "left").select("player_id", "matches", F.coalesce("effect", F.lit(0.0)).alias("effect"))
 
 
 def closed_groups(matches: list[tuple[bool, list[int]]], least_players: int, least_wins: int) -> Iterator[tuple[list[int], int, int]]:

@@ -48,6 +48,16 @@ def test_player_effects_solve_the_equations(season, monkeypatch, block):
     assert np.allclose([r.effect for r in found], effects[:-1], rtol=1e-6)
 
 
+def test_players_of_one_team_only_need_no_common_solution(spark):
+    """Two invented teams without a player in common: no table is written for any step."""
+    matches = spark.createDataFrame([(m, m % 2, None, m % 5, m % 3, None) for m in range(12)], MATCHES)
+    minutes = spark.createDataFrame([(m % 2 * 10 + (m + k) % 4, m, 20 + 10 * k) for m in range(12) for k in range(3)], MATCH_MINUTES)
+    saved = []
+    found = lineups.player_goal_effect(minutes, matches, save=lambda df: saved.append(df) or df.localCheckpoint()).collect()
+    assert len(found) == 8 and all(r.effect for r in found)
+    assert len(saved) == 5
+
+
 def test_no_scored_match_gives_no_effect(season):
     assert lineups.player_goal_effect(season[2], season[3].limit(0), save=lambda df: df.checkpoint()).collect() == []
 
