@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.operators.joins import dealt_by
 from pitchside.plans.training import PLAYER_WORKLOAD_RATIO_SQL
 from pitchside.schemas import GUEST_PLAYER_ID
 
@@ -120,7 +121,8 @@ def injuries_by_workload(
         .withColumn("injured", F.lit(1))
     )
     counted = (
-        rated.join(injured, ["player_id", "training_date"], "left")
+        dealt_by(rated, "player_id", "training_date")
+        .join(injured, ["player_id", "training_date"], "left")
         .groupBy("band")
         .agg(F.count("*").alias("player_days"), F.count("injured").alias("injured_days"))
     )

@@ -7,8 +7,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.plans import control_totals, training
-from pitchside.schemas import ATTENDANCE, CALLUPS, GUEST_PLAYER_ID, MATCHES, PLAYERS, TRAININGS
+from pitchside.plans import control_totals, injuries, training
+from pitchside.schemas import ATTENDANCE, CALLUPS, GUEST_PLAYER_ID, MATCH_ACTIONS, MATCHES, PLAYERS, TRAININGS
 from pitchside.streaming.alerts import absence_alerts
 
 DAY = datetime.date(2024, 3, 1)
@@ -60,6 +60,19 @@ def test_attendance_is_not_merged_into_few_tasks(season, report):
     assert "REPARTITION_BY_NUM" in report(*season)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rated_days_are_not_merged_into_few_tasks(spark):
+    days = [(1, DAY, 0.5), (1, DAY + datetime.timedelta(9), 0.6), (2, DAY, 1.0)]
+    report = injuries.injuries_by_workload(
+        spark.createDataFrame(days, "player_id bigint, training_date date, ratio double"),
+        spark.createDataFrame([(1, "lesion", 7, 3, datetime.datetime(2024, 3, 3))], MATCH_ACTIONS),
+        spark.createDataFrame([(7, 1, DAY + datetime.timedelta(2), 1, 0, None)], MATCHES),
+    )
+    assert {r.band: (r.player_days, r.injured_days) for r in report.collect()} == {
+        "low": (2, 1), "usual": (1, 0), "raised": (0, 0), "high": (0, 0)
+    }
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_equal_rows_are_counted_before_their_figures_are_added_up(spark):
     table = spark.createDataFrame([("1.50",), ("1.50",), ("nan",)], "minutes string")
     totals = control_totals._totals(table, {"minutes": control_totals.cast_double("minutes")}, "page")
