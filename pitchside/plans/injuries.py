@@ -94,15 +94,17 @@ from steps s
 
 
 def injuries_by_workload(
-    workload: DataFrame, match_actions: DataFrame, matches: DataFrame, days: int = 7
+    workload: DataFrame, match_actions: DataFrame, matches: DataFrame, days: int = 7, tasks: int | None = None
 ) -> DataFrame:
     """How often players get injured within ``days`` days after training, by the band of their workload ratio.
 
     ``workload`` is the report of workload ratios per player and training day;
     days without a ratio and the guest placeholder are left out. All four
     bands have a row. Each injury is sent to the days before it, so that it
-    meets them by equality.
+    meets them by equality. ``tasks`` share the rated days: as many as the
+    session has shuffle partitions, if not given.
     """
+    tasks = tasks or int(workload.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ratio = F.col("ratio")
     band = (
         F.when(ratio < LOW_BELOW, BANDS[0]).when(ratio <= USUAL_TO, BANDS[1]).when(ratio <= RAISED_TO, BANDS[2]).otherwise(BANDS[3])
@@ -121,7 +123,7 @@ def injuries_by_workload(
         .withColumn("injured", F.lit(1))
     )
     counted = (
-        dealt_by(rated, "player_id", "training_date")
+        dealt_by(rated, tasks, "player_id", "training_date")
         .join(injured, ["player_id", "training_date"], "left")
         .groupBy("band")
         .agg(F.count("*").alias("player_days"), F.count("injured").alias("injured_days"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.joins import dealt_by
+from pitchside.operators.joins import dealt_by, tasks_for
 from pitchside.sources import sink, versions
 from pitchside.streaming.changelog import Changelog, read_stream, run_to_end
 
@@ -24,14 +24,18 @@ def absence_alerts(attended: DataFrame, sessions: DataFrame, days: int) -> DataF
 
     Time has passed when a session of any players is dated later.
     """
-    came = dealt_by(attended, "training_id").join(sessions.where(F.col("training_date").isNotNull()), "training_id")
-    dates = dealt_by(came.select("player_id", F.col("training_date").alias("last_attended")), "player_id", "last_attended").distinct()
+    tasks = tasks_for(attended)
+    came = dealt_by(attended, tasks, "training_id").join(sessions.where(F.col("training_date").isNotNull()), "training_id")
+    dates = dealt_by(
+        came.select("player_id", F.col("training_date").alias("last_attended")), tasks, "player_id", "last_attended"
+    ).distinct()
     following = F.lead("last_attended").over(Window.partitionBy("player_id").orderBy("last_attended"))
     now = sessions.agg(F.max("training_date").alias("now"))
     alert_date = F.date_add("last_attended", days)
     # The one row of ``now`` is broadcast.
     return (
-        dates.select("player_id", "last_attended", alert_date.alias("alert_date"), following.alias("following"))
+        dealt_by(dates, tasks, "player_id")
+        .select("player_id", "last_attended", alert_date.alias("alert_date"), following.alias("following"))
         .join(F.broadcast(now), F.col("alert_date") < F.col("now"))
         .where(F.col("following").isNull() | (F.col("following") > F.col("alert_date")))
         .select(*ALERT)

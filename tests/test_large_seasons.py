@@ -78,3 +78,21 @@ def test_equal_rows_are_counted_before_their_figures_are_added_up(spark):
     totals = control_totals._totals(table, {"minutes": control_totals.cast_double("minutes")}, "page")
     assert [(r.measure, r.page_rows, float(r.page_total)) for r in totals.collect()] == [("minutes", 3, 3.0)]
     assert "keys=[minutes" in totals._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda a, t, m, c, p: training.training_by_outcome(a, t, m, c, p),
+        lambda a, t, m, c, p: training.player_training_by_outcome(a, t, m, c, p),
+        lambda a, t, m, c, p: training.player_workload_ratio(a, t),
+        lambda a, t, m, c, p: absence_alerts(a, t.withColumnRenamed("id", "training_id"), 14),
+    ],
+    ids=["training_by_outcome", "player_training_by_outcome", "player_workload_ratio", "absence_alerts"],
+)
+def test_longer_tables_are_dealt_to_more_tasks(season, report, monkeypatch):
+    monkeypatch.setattr("pitchside.operators.joins.ROWS_PER_TASK", 2)
+    plan = report(*season)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert dealt
+    assert all(", 30), REPARTITION_BY_NUM" in line for line in dealt)
