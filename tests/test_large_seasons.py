@@ -83,12 +83,13 @@ def test_equal_rows_are_counted_before_their_figures_are_added_up(spark):
 @pytest.mark.parametrize(
     "report",
     [
+        lambda a, t, m, c, p: training.training_outcome_detail(a, t, m, c, p),
         lambda a, t, m, c, p: training.training_by_outcome(a, t, m, c, p),
         lambda a, t, m, c, p: training.player_training_by_outcome(a, t, m, c, p),
         lambda a, t, m, c, p: training.player_workload_ratio(a, t),
         lambda a, t, m, c, p: absence_alerts(a, t.withColumnRenamed("id", "training_id"), 14),
     ],
-    ids=["training_by_outcome", "player_training_by_outcome", "player_workload_ratio", "absence_alerts"],
+    ids=["training_outcome_detail", "training_by_outcome", "player_training_by_outcome", "player_workload_ratio", "absence_alerts"],
 )
 def test_longer_tables_are_dealt_to_more_tasks(season, report, monkeypatch):
     monkeypatch.setattr("pitchside.operators.joins.ROWS_PER_TASK", 2)
