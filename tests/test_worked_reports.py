@@ -13,6 +13,7 @@ from pitchside.plans import audit
 from pitchside.plans import matches as M
 from pitchside.plans import players as P
 from pitchside.plans import training as T
+from pitchside.sources.sink import published
 from tests import golden
 from tests.golden import d
 from tests.oracle import rows_of, same_rows
@@ -181,9 +182,9 @@ def test_audit_counts_and_sets_aside(spark, tmp_path):
         ("trainings", "training_date", "missing", 1),
     ]
     # The match without a team also lacks a score, and is set aside once.
-    aside = spark.read.parquet(str(tmp_path / "matches")).collect()
+    aside = spark.read.parquet(published(spark, str(tmp_path), "matches")).collect()
     assert [(row.id, len(row.failed)) for row in aside] == [(13, 2)]
-    assert spark.read.parquet(str(tmp_path / "match_actions")).count() == 5
+    assert spark.read.parquet(published(spark, str(tmp_path), "match_actions")).count() == 5
 
 
 def test_places_run_on_across_files(spark, tmp_path):
